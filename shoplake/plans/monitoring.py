@@ -26,3 +26,16 @@ def freshness_status(spark: SparkSession, data_dir: str, check_times: list | Non
 def stale_layers(spark: SparkSession, data_dir: str, checked_at: str = DEFAULT_GATE_TIME) -> DataFrame:
     """The layers that are STALE at ``checked_at`` (empty when all are fresh enough)."""
     return freshness.stale_layers(freshness_status(spark, data_dir, [checked_at]))
+
+
+def freshness_monitor_job(spark: SparkSession, data_dir: str, checked_at: str = "2026-06-10T00:00:00Z") -> DataFrame:
+    """Record Bronze and basic Silver freshness at ``checked_at`` in a history table, then gate.
+
+    Raises when a layer is STALE (after recording it); returns the recorded rows.
+    """
+    from shoplake.plans.jobs import freshness_monitor
+    from shoplake.session import new_work_dir
+
+    bronze = inputs.bronze(spark, data_dir)
+    warehouse = new_work_dir(spark, "freshness-monitor")
+    return freshness_monitor(spark, warehouse, bronze, clean.silver_basic(bronze), checked_at)
