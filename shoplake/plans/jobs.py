@@ -115,7 +115,7 @@ def run_strict_job(
     ingest.ingest_landing(
         spark, landing_dir, raw_dir, os.path.join(warehouse, "_checkpoints", "raw_ingest"), arrivals=arrivals
     )
-    pipeline = StrictSilverStream(os.path.join(warehouse, "strict"))
+    pipeline = StrictSilverStream(os.path.join(warehouse, "strict"), survivor="content")
     pipeline.run(spark, sinks.stream_of(spark, raw_dir, ingest.bronze_schema_with()))
     silver = pipeline.silver_table(spark)
     for name, build in GOLD_TABLES.items():

@@ -8,7 +8,9 @@ Two checkpointed streaming stages, run in table order as a declarative pipeline
 2. **Silver stage** (stateful): the passing rows are grouped by ``event_id`` in a
    streaming aggregation whose state - kept in the checkpoint across batches and
    restarts, with no time horizon - holds each id's first-arriving copy (earliest
-   ``landed_at``, then landing file, then the row's own values). Each batch emits the
+   ``landed_at``, then landing file, then the row's own values; or, with
+   ``survivor="content"``, the batch survivor order of basic Silver within the
+   first batch that sees the id). Each batch emits the
    ids it touched; an id is *new* when its first copy arrived after everything in
    earlier batches (tracked by a per-batch high-water mark of arrival), so a copy
    arriving later - even after a restart - never adds a second row. The six Silver
@@ -84,8 +86,17 @@ def observe_rules(df: DataFrame, rules: list[tuple[str, str, str]], name: str):
 class StrictSilverStream:
     """Folders of one incremental strict-Silver pipeline under a root folder."""
 
-    def __init__(self, root: str, bronze_rules: dict[str, str] = BRONZE_RULES, silver_rules: dict[str, str] = SILVER_RULES):
+    def __init__(
+        self,
+        root: str,
+        bronze_rules: dict[str, str] = BRONZE_RULES,
+        silver_rules: dict[str, str] = SILVER_RULES,
+        survivor: str = "arrival",
+    ):
+        if survivor not in ("arrival", "content"):
+            raise ValueError("survivor must be 'arrival' or 'content'")
         self.root = root
+        self.survivor = survivor
         self.bronze_rules = bronze_rules
         self.silver_rules = silver_rules
         self.valid_bronze = os.path.join(root, "bronze_valid")
@@ -118,12 +129,12 @@ class StrictSilverStream:
         """Deduplicate by first arrival with checkpointed state; apply the Silver rules."""
         stream = with_parsed_event_time(sinks.stream_of(spark, self.valid_bronze, BRONZE_SCHEMA))
         arrival = F.struct(F.col("landed_at"), F.col("landing_file"))
-        ordering = F.struct(
-            arrival.alias("_arrival"),
-            *survivor_order(["event_ts"] + _TIE_BREAK),
-            *[F.col(c).alias(f"_v_{c}") for c in EVENT_FIELDS if c != "event_id"],
+        content = survivor_order(["event_ts"] + _TIE_BREAK)
+        keys = [arrival.alias("_arrival"), *content] if self.survivor == "arrival" else [*content, arrival.alias("_arrival")]
+        ordering = F.struct(*keys, *[F.col(c).alias(f"_v_{c}") for c in EVENT_FIELDS if c != "event_id"])
+        state = stream.groupBy("event_id").agg(
+            F.min(ordering).alias("first"), F.min(arrival).alias("seen"), F.max(arrival).alias("last")
         )
-        state = stream.groupBy("event_id").agg(F.min(ordering).alias("first"), F.max(arrival).alias("last"))
         rules = [(name, "silver", pred) for name, pred in self.silver_rules.items()]
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -140,7 +151,7 @@ class StrictSilverStream:
                     F.lit(mark.landed_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("landed_at"),
                     F.lit(mark.landing_file).alias("landing_file"),
                 )
-                new = watched.filter(F.col("first._arrival") > after)
+                new = watched.filter(F.col("seen") > after)
             survivors = new.select(
                 "event_id", *[F.col(f"first._v_{c}").alias(c) for c in EVENT_FIELDS if c != "event_id"]
             )
