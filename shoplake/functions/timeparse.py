@@ -15,22 +15,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-ISO_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def parse_event_time(text: Column) -> Column:
-    """Parse event-time text to a UTC ``TIMESTAMP_NTZ``; invalid text gives null."""
-    local = F.regexp_extract(text, ISO_EVENT_TIME, 1)
-    zone = F.regexp_extract(text, ISO_EVENT_TIME, 3)
-    wall = F.when(text.rlike(ISO_EVENT_TIME), local).try_cast("timestamp_ntz")
-    offset_hours = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(F.substring(zone, 2, 2).cast("int"))
-    offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(F.substring(zone, 5, 2).cast("int"))
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    valid_offset = (offset_hours <= 18) & (offset_minutes <= 59)
-    shift = -sign * (offset_hours * 60 + offset_minutes)
-    return F.when(valid_offset, F.timestamp_add("MINUTE", shift, wall))
+    """Parse event-time text to a UTC ``TIMESTAMP_NTZ``; invalid text gives null.
+
+    Text of the accepted form gets an explicit ``Z`` when it has no zone, is cast to
+    an instant (invalid calendar or clock fields give null), and the instant is
+    turned into UTC wall time through its epoch microseconds.
+    """
+    zoned = F.when(text.rlike(HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    instant = F.when(text.rlike(ISO_EVENT_TIME), zoned).try_cast("timestamp")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_NTZ))
 
 
 def as_event_time(df_col_type, column: Column) -> Column:
@@ -65,5 +65,5 @@ def utc_date(ts: Column) -> Column:
 
 
 def to_utc_ntz(ts: Column) -> Column:
-    """Turn an instant (``TIMESTAMP``) into UTC wall time (``TIMESTAMP_NTZ``)."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """Turn an instant (``TIMESTAMP``) into UTC wall time (``TIMESTAMP_NTZ``), whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(EPOCH_NTZ))

@@ -46,14 +46,14 @@ def dedupe_events(bronze: DataFrame, keys: tuple[str, ...] = ("event_id",), with
     the number of rows of the survivor's group.
     """
     parsed = with_parsed_event_time(bronze)
-    order_cols = ["event_ts"] + _TIE_BREAK
-    payload = [c for c in EVENT_FIELDS if c not in keys]
-    ordering = F.struct(*survivor_order(order_cols), *[F.col(c).alias(f"_v_{c}") for c in payload])
+    order_cols = [c for c in ["event_ts"] + _TIE_BREAK if c not in keys]
+    # The sort keys are the event columns themselves, so the winning struct is also the row.
+    ordering = F.struct(*survivor_order(order_cols))
     aggs = [F.min(ordering).alias("_survivor")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     grouped = parsed.groupBy(*keys).agg(*aggs)
-    cols = [F.col(c) if c in keys else F.col(f"_survivor._v_{c}").alias(c) for c in EVENT_FIELDS]
+    cols = [F.col(c) if c in keys else F.col(f"_survivor._key_{c}").alias(c) for c in EVENT_FIELDS]
     if with_copies:
         cols.append(F.col("copies"))
     return grouped.select(*cols)

@@ -26,7 +26,6 @@ from shoplake.operators.clean import survivor_order
 from shoplake.schema import EVENT_FIELDS, EVENT_TYPES, SILVER_RULES
 
 _ORDER_COLS = ["event_ts"] + [f for f in EVENT_FIELDS if f not in ("event_id", "event_ts")]
-_PAYLOAD = [f for f in EVENT_FIELDS if f != "event_id"]
 
 
 def survivor_changes(bronze: DataFrame, arrival: str) -> DataFrame:
@@ -42,8 +41,7 @@ def survivor_changes(bronze: DataFrame, arrival: str) -> DataFrame:
     parsed = parsed.withColumn("_basic_ok", basic_filter_condition()).withColumn(
         "_strict_ok", F.col("event_id").isNotNull() & strict_condition()
     )
-    payload = _PAYLOAD + ["_basic_ok", "_strict_ok"]
-    ordering = F.struct(*survivor_order(_ORDER_COLS), *[F.col(c).alias(f"_v_{c}") for c in payload])
+    ordering = F.struct(*survivor_order(_ORDER_COLS), F.col("_basic_ok").alias("_v__basic_ok"), F.col("_strict_ok").alias("_v__strict_ok"))
     best = parsed.groupBy("event_id", F.col(arrival).alias("arrival")).agg(F.min(ordering).alias("best"))
     by_id = Window.partitionBy("event_id").orderBy("arrival")
     running = best.withColumn(
@@ -68,7 +66,8 @@ def strict_condition():
 
 
 def _field(s: str, name: str):
-    return F.col(f"{s}._v_{name}")
+    prefix = "_v_" if name.startswith("_") else "_key_"
+    return F.col(f"{s}.{prefix}{name}")
 
 
 def basic_valid(s: str):

@@ -131,7 +131,7 @@ class StrictSilverStream:
         arrival = F.struct(F.col("landed_at"), F.col("landing_file"))
         content = survivor_order(["event_ts"] + _TIE_BREAK)
         keys = [arrival.alias("_arrival"), *content] if self.survivor == "arrival" else [*content, arrival.alias("_arrival")]
-        ordering = F.struct(*keys, *[F.col(c).alias(f"_v_{c}") for c in EVENT_FIELDS if c != "event_id"])
+        ordering = F.struct(*keys)
         state = stream.groupBy("event_id").agg(
             F.min(ordering).alias("first"), F.min(arrival).alias("seen"), F.max(arrival).alias("last")
         )
@@ -153,7 +153,7 @@ class StrictSilverStream:
                 )
                 new = watched.filter(F.col("seen") > after)
             survivors = new.select(
-                "event_id", *[F.col(f"first._v_{c}").alias(c) for c in EVENT_FIELDS if c != "event_id"]
+                "event_id", *[F.col(f"first._key_{c}").alias(c) for c in EVENT_FIELDS if c != "event_id"]
             )
             observed, counts = observe_rules(survivors, rules, f"silver_rules_{batch_id}")
             kept = observed
