@@ -121,3 +121,10 @@ def approx_amount_quantiles_by_country(spark: SparkSession, data_dir: str) -> Da
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavily carted products from a bounded-memory summary (basic Silver)."""
     return approx.approx_top_products(inputs.silver_basic(spark, data_dir))
+
+
+def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user probability of ordering from browsing and carting behaviour (basic Silver)."""
+    from shoplake.operators import propensity
+
+    return propensity.conversion_propensity(inputs.silver_basic(spark, data_dir))
