@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+"""Independent SQL (DuckDB dialect) stating what the batch jobs return.
 
 Each constant is one standalone query over views named like the input tables
 (``landed_events``, ``record_batches`` ...). They restate the rules declaratively -
@@ -250,7 +250,7 @@ FROM r GROUP BY shard_id"""
 
 
 def all_sql() -> dict[str, str]:
-    """Reference SQL by job name."""
+    """The SQL statement of each job, by job name."""
     return {
         "parse_event_times": PARSE_EVENT_TIMES,
         "dedupe_events": DEDUPE_EVENTS,

@@ -1,4 +1,4 @@
-"""Every batch job equals its independent reference SQL on the sample and odd tables."""
+"""Every batch job equals its independent SQL statement on the sample and odd tables."""
 
 from __future__ import annotations
 
@@ -50,6 +50,6 @@ DATASETS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, name, dataset):
+def test_job_matches_sql_statement(spark, data_root, name, dataset):
     data_dir = os.path.join(data_root, dataset)
     assert_same(JOBS[name](spark, data_dir), data_dir, oracles.all_sql()[name])
