@@ -14,7 +14,9 @@ from shoplake.session import read_input
 
 @pytest.fixture(scope="module")
 def silver(spark, data_root):
-    return clean.silver_basic(read_input(spark, os.path.join(data_root, "sf0.01"), "landed_events")).cache()
+    df = clean.silver_basic(read_input(spark, os.path.join(data_root, "sf0.01"), "landed_events")).cache()
+    yield df
+    df.unpersist()
 
 
 def test_distinct_users_within_five_percent(silver):

@@ -35,6 +35,7 @@ def test_daily_runs_match_rebuild_per_day(spark, data_root, dataset):
             assert row.revenue != row.revenue
         else:
             assert row.revenue == expected_rev
+    bronze.unpersist()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -56,3 +57,4 @@ def test_freshness_history_matches_rebuild_per_check(spark, data_root, dataset):
             expected.hours_since_last_event,
             expected.status,
         ), c
+    bronze.unpersist()

@@ -15,6 +15,7 @@ def plan(df) -> str:
 
 
 def test_kpi_plans(spark, data_root):
+    spark.catalog.clearCache()
     bronze = read_input(spark, os.path.join(data_root, "sf0.001"), "landed_events")
     silver = clean.silver_basic(bronze)
     conv = plan(kpis.user_conversion(silver))
@@ -24,6 +25,7 @@ def test_kpi_plans(spark, data_root):
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
+    spark.catalog.clearCache()
     bronze = read_input(spark, os.path.join(data_root, "sf0.001"), "landed_events")
     df = bronze.filter(F.col("event_type") == "order_created").select("country", "amount")
     text = df._jdf.queryExecution().executedPlan().toString()
