@@ -17,6 +17,7 @@ from shoplake.operators import clean, freshness, kpis
 from shoplake.schema import BRONZE_TABLE, SILVER_TABLE
 from shoplake.sources import tables
 from shoplake.streaming import ingest, sinks
+from shoplake.streaming.landing import RecordLanding
 from shoplake.streaming.silver import StrictSilverStream
 
 log = logging.getLogger(__name__)
@@ -124,3 +125,14 @@ def run_strict_job(
     tables.describe_layer(spark, warehouse, "strict.bronze_valid", "Bronze rows with an event id", "bronze")
     tables.describe_layer(spark, warehouse, "strict.silver", "strict Silver events", "silver")
     return pipeline.rule_counts(spark)
+
+
+def run_stream_ingest(spark: SparkSession, batches_stream: DataFrame, root: str) -> DataFrame:
+    """The stream job: land delivered record batches as files, then ingest them into a
+    stream-fed Bronze table kept apart from the batch one. Both steps are checkpointed
+    streams; returns the stream-fed Bronze rows."""
+    landing = RecordLanding(os.path.join(root, "records"))
+    landing.run(spark, batches_stream)
+    bronze_dir = os.path.join(root, "stream_bronze")
+    ingest.ingest_landing(spark, landing.landing_dir, bronze_dir, os.path.join(root, "_checkpoints", "stream_ingest"))
+    return ingest.read_bronze(spark, bronze_dir)

@@ -23,13 +23,16 @@ def test_read_landing_lines(spark):
         '{"event_id": "e3", "event_ty',
         '{"event_id": "e4"} trailing',
         '{"event_id": "e5", "amount": 3}',
+        '{"event_id": "e6", "amount": "NaN", "user_id": {"id": 1}, "country": [1]}',
     ]
     listing = spark.createDataFrame(
         [(PATH, i + 1, line, T) for i, line in enumerate(lines)],
         "file_path string, line_no int, line string, file_modified_at timestamp_ntz",
     )
     rows = {r.line_no: r for r in read_landing_lines(listing).collect()}
-    assert 3 not in rows and len(rows) == 9
+    assert 3 not in rows and len(rows) == 10
+    assert rows[11].event_id == "e6" and rows[11].amount is None
+    assert rows[11].user_id is None and rows[11].country is None
     assert rows[1].user_id == "1479" and rows[1].amount is None and rows[1].country == "ÖS"
     assert rows[2].amount != rows[2].amount and rows[2].event_type == "true"
     for n in (4, 5, 6, 7, 8, 9):
@@ -38,4 +41,4 @@ def test_read_landing_lines(spark):
     assert rows[1].landing_date == "2026-03-02" and rows[1].landed_at == T and rows[1].landing_file == PATH
     bronze = spark.createDataFrame([("other.json",)], "landing_file string")
     pending = pending_landing_files(listing, bronze).first()
-    assert (pending.lines, pending.blank_lines, pending.object_lines) == (10, 1, 4)
+    assert (pending.lines, pending.blank_lines, pending.object_lines) == (11, 1, 5)
