@@ -3,20 +3,29 @@
 Tables are Parquet datasets addressed by path. Each layer is a folder under a
 warehouse root (``<root>/bronze/events``, ``<root>/gold/top_products`` ...), so a
 ``layer.table`` name maps to a path and "create the namespace" means creating its
-folder. Table descriptions and tiers are kept in a small JSON properties file next
-to the data, as a catalog would keep them.
+folder.
+
+An overwrite never deletes: it writes a new version folder (``v<time>-<id>``) and
+readers take the newest version whose write completed (Spark's ``_SUCCESS``
+marker), so a reader never sees a half-written table and a failed overwrite leaves
+the previous version current. Appends add files. Table descriptions and tiers are
+kept as small JSON property files next to the data, newest first, as a catalog
+would keep them.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-PROPERTIES_FILE = "_table_properties.json"
+PROPERTIES_DIR = "_properties"
+VERSION_PREFIX = "v"
 
 
 def layer_path(root: str, table: str) -> str:
@@ -25,19 +34,36 @@ def layer_path(root: str, table: str) -> str:
     return os.path.join(root, layer, name)
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completed version folder of a table, or None for an unversioned table."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    names = [
+        st.getPath().getName()
+        for st in fs.listStatus(jpath)
+        if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)
+    ]
+    done = [n for n in names if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, n + "/_SUCCESS"))]
+    return max(done) if done else None
+
+
 def read_table(spark: SparkSession, root: str, table: str, merge_schema: bool = False) -> DataFrame:
-    """A snapshot of a layer table; ``merge_schema`` reads every file's columns."""
+    """A snapshot of a layer table (its current version); ``merge_schema`` reads every file's columns."""
+    path = layer_path(root, table)
+    version = current_version(spark, path)
     reader = spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    return reader.parquet(layer_path(root, table))
+    return reader.parquet(os.path.join(path, version) if version else path)
 
 
 def overwrite_table(df: DataFrame, root: str, table: str) -> str:
-    """Replace a table's rows and schema, creating the layer's folder if needed."""
+    """Replace a table's rows and schema with a new version, creating the layer's folder if needed."""
     path = layer_path(root, table)
-    _make_dirs(os.path.dirname(path))
-    df.write.mode("overwrite").parquet(path)
+    _make_dirs(path)
+    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(os.path.join(path, version))
     return path
 
 
@@ -69,10 +95,27 @@ def append_evolving(spark: SparkSession, df: DataFrame, root: str, table: str) -
 def describe_layer(spark: SparkSession, root: str, table: str, comment: str, tier: str) -> dict:
     """Tag a table with a description and its quality tier (bronze, silver, gold)."""
     props = {"comment": comment, "quality": tier, "table": table}
-    _write_text(spark, os.path.join(layer_path(root, table), PROPERTIES_FILE), json.dumps(props))
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+    _write_text(spark, os.path.join(layer_path(root, table), PROPERTIES_DIR, name), json.dumps(props))
     return props
 
 
+def table_properties(spark: SparkSession, root: str, table: str) -> dict | None:
+    """The latest description and tier of a table (None when never described)."""
+    fs, jpath = _hadoop_fs(spark, os.path.join(layer_path(root, table), PROPERTIES_DIR))
+    if not fs.exists(jpath):
+        return None
+    latest = max(fs.listStatus(jpath), key=lambda st: st.getPath().getName())
+    stream = fs.open(latest.getPath())
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
+
+
 def align_to(df: DataFrame, schema: StructType) -> DataFrame:
     """Project ``df`` onto ``schema``: missing columns become typed nulls."""
     cols = [
@@ -101,7 +144,7 @@ def _make_dirs(path: str) -> None:
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

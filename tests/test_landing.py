@@ -42,3 +42,15 @@ def test_read_landing_lines(spark):
     bronze = spark.createDataFrame([("other.json",)], "landing_file string")
     pending = pending_landing_files(listing, bronze).first()
     assert (pending.lines, pending.blank_lines, pending.object_lines) == (11, 1, 5)
+
+
+def test_overwrite_keeps_versions_and_reads_the_latest(spark, tmp_path):
+    from shoplake.sources import tables
+
+    root = str(tmp_path)
+    tables.overwrite_table(spark.range(3), root, "gold.t")
+    tables.overwrite_table(spark.range(5), root, "gold.t")
+    assert tables.read_table(spark, root, "gold.t").count() == 5
+    tables.describe_layer(spark, root, "gold.t", "first", "gold")
+    tables.describe_layer(spark, root, "gold.t", "second", "gold")
+    assert tables.table_properties(spark, root, "gold.t")["comment"] == "second"
