@@ -190,3 +190,50 @@ def daily_conversion(silver: DataFrame) -> DataFrame:
     return per_day.withColumn(
         "conversion_pct", truncate_ratio(F.col("converted_users") * 100, F.col("active_users"))
     )
+
+
+def repeat_purchase_rate(silver: DataFrame) -> DataFrame:
+    """Per country: buyers, buyers who ordered on two or more UTC event days, and their share.
+
+    Orders are order events with an id. A user buying in several countries counts in
+    each. Two grouped passes (per buyer-day, then per buyer) replace a distinct count.
+    """
+    orders = silver.filter(_is("order_created") & F.col("event_id").isNotNull())
+    days = orders.groupBy("country", "user_id", utc_date(F.col("event_ts")).alias("d")).agg(F.lit(1).alias("_one"))
+    per_buyer = days.groupBy("country", "user_id").agg(F.count(F.lit(1)).alias("days"))
+    per_country = per_buyer.groupBy("country").agg(
+        F.count(F.lit(1)).cast("long").alias("buyers"),
+        F.count_if(F.col("days") >= 2).cast("long").alias("repeat_buyers"),
+    )
+    return per_country.withColumn("repeat_pct", percent(F.col("repeat_buyers"), F.col("buyers")))
+
+
+def session_funnel(silver: DataFrame) -> DataFrame:
+    """Per device type: sessions, and how many of them viewed, carted and ordered, with shares.
+
+    A session counts under every device type it shows; rows without a session are left out.
+    """
+    per_session = (
+        silver.filter(F.col("session_id").isNotNull())
+        .groupBy("device_type", "session_id")
+        .agg(
+            F.max(_is("page_view").cast("int")).alias("v"),
+            F.max(_is("add_to_cart").cast("int")).alias("c"),
+            F.max(_is("order_created").cast("int")).alias("o"),
+        )
+    )
+    funnel = per_session.groupBy("device_type").agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.sum("v").cast("long").alias("viewed"),
+        F.sum("c").cast("long").alias("carted"),
+        F.sum("o").cast("long").alias("ordered"),
+    )
+    return funnel.select(
+        "device_type",
+        "sessions",
+        "viewed",
+        "carted",
+        "ordered",
+        percent(F.col("carted"), F.col("sessions")).alias("cart_pct"),
+        percent(F.col("ordered"), F.col("sessions")).alias("order_pct"),
+    )

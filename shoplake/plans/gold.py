@@ -128,3 +128,13 @@ def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplake.operators import propensity
 
     return propensity.conversion_propensity(inputs.silver_basic(spark, data_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and repeat buyers (orders on two or more days) per country (basic Silver)."""
+    return kpis.repeat_purchase_rate(inputs.silver_basic(spark, data_dir))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that viewed, carted and ordered, per device type (basic Silver)."""
+    return kpis.session_funnel(inputs.silver_basic(spark, data_dir))

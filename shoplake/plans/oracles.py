@@ -249,6 +249,22 @@ SELECT shard_id, count(DISTINCT batch_id)::BIGINT AS batches, count(*)::BIGINT A
 FROM r GROUP BY shard_id"""
 
 
+REPEAT_PURCHASE_RATE = f"""{_SILVERS},
+b AS (SELECT country, user_id, count(DISTINCT CAST(event_ts AS DATE)) AS days FROM basic
+      WHERE event_type = 'order_created' AND event_id IS NOT NULL GROUP BY country, user_id)
+SELECT country, count(*)::BIGINT AS buyers, count(*) FILTER (WHERE days >= 2)::BIGINT AS repeat_buyers,
+  {_pct('count(*) FILTER (WHERE days >= 2)', 'count(*)')} AS repeat_pct
+FROM b GROUP BY country"""
+
+SESSION_FUNNEL = f"""{_SILVERS},
+s AS (SELECT device_type, session_id, bool_or(event_type = 'page_view')::INT AS v,
+             bool_or(event_type = 'add_to_cart')::INT AS c, bool_or(event_type = 'order_created')::INT AS o
+      FROM basic WHERE session_id IS NOT NULL GROUP BY device_type, session_id)
+SELECT device_type, count(*)::BIGINT AS sessions, sum(v)::BIGINT AS viewed, sum(c)::BIGINT AS carted,
+  sum(o)::BIGINT AS ordered, {_pct('sum(c)', 'count(*)')} AS cart_pct, {_pct('sum(o)', 'count(*)')} AS order_pct
+FROM s GROUP BY device_type"""
+
+
 def all_sql() -> dict[str, str]:
     """The SQL statement of each job, by job name."""
     return {
@@ -285,4 +301,6 @@ def all_sql() -> dict[str, str]:
         "freshness_status": FRESHNESS_STATUS,
         "record_delivery_dedupe": RECORD_DELIVERY_DEDUPE,
         "delivery_latency_by_shard": DELIVERY_LATENCY_BY_SHARD,
+        "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
+        "session_funnel": SESSION_FUNNEL,
     }

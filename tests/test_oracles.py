@@ -39,6 +39,8 @@ JOBS = {
     "device_share_by_country": gold.device_share_by_country,
     "top_products_by_country": gold.top_products_by_country,
     "daily_conversion": gold.daily_conversion,
+    "repeat_purchase_rate": gold.repeat_purchase_rate,
+    "session_funnel": gold.session_funnel,
     "layer_stats": monitoring.layer_stats,
     "freshness_status": monitoring.freshness_status,
     "record_delivery_dedupe": records.record_delivery_dedupe,
