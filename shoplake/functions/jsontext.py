@@ -1,14 +1,18 @@
-"""Strict JSON text checks, as an Arrow-batched pandas UDF.
-
-Spark's JSON readers are lenient in ways that matter for quarantining bad records:
-they accept trailing text after a value (``{"a": 1} x``), and the variant parser
-rejects the bare ``NaN`` / ``Infinity`` tokens that event producers emit and that
-this pipeline treats as numbers. This helper gives the exact answer for one text:
-is it exactly one JSON value (RFC 8259 plus the non-finite number tokens, with
-surrounding white space allowed), and if so what kind, re-serialised on one line.
-
-It is the only per-row Python in the pipeline and does nothing else; decoding,
-field extraction and every business rule stay in built-in Spark expressions.
+"""Strict JSON text checks: built-in expressions first, Python only for the rare rest.
+
+Quarantining bad records needs an exact answer to "is this text exactly one JSON
+value?" (RFC 8259, plus the bare ``NaN`` / ``Infinity`` tokens producers emit, with
+surrounding white space allowed). Spark's own parsers each miss one side: they
+accept trailing text after a value (``{"a": 1} x``), and the variant parser
+rejects ``NaN`` and duplicate keys.
+
+The fast path stays in the JVM. A text is one valid value when ``try_parse_json``
+accepts it and two wrappings of it parse as exactly one element: ``[text]`` as an
+array of length 1 and ``{"k": text}`` as an object with one key. Trailing content
+cannot pass both, because after the value the next character would have to close
+the array and the object at once. Only texts that fail the fast path - non-finite
+number tokens, duplicate keys, or genuinely invalid text, all rare - go to an
+Arrow-batched pandas UDF around Python's JSON parser, which decides them exactly.
 """
 
 from __future__ import annotations
@@ -63,16 +67,54 @@ def _json_check_udf(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kind", "text", "types"])
 
 
-def json_check(text: Column) -> Column:
+_FIELD_TYPE_NAMES = [
+    ("STRING", "string"),
+    ("BOOLEAN", "boolean"),
+    ("VOID", "null"),
+    ("OBJECT", "object"),
+    ("ARRAY", "array"),
+]
+
+
+def _variant_type(value: Column) -> Column:
+    """JSON type name of a variant value (null when the value is absent)."""
+    schema = F.schema_of_variant(value)
+    out = F.when(value.isNull(), F.lit(None).cast("string"))
+    for prefix, name in _FIELD_TYPE_NAMES:
+        out = out.when(schema.startswith(prefix), F.lit(name))
+    return out.otherwise(F.lit("number"))
+
+
+def json_check(text: Column, fields: list[str] | None = None) -> Column:
     """Struct ``(kind, text, types)`` for one JSON text.
 
     ``kind`` is ``object``, ``value`` (any other JSON value) or ``invalid``, null for
-    null input. ``text`` is the value re-serialised on one line (non-ASCII kept,
-    non-finite numbers as bare ``NaN`` / ``Infinity``). For an object, ``types`` is a
-    JSON map from each top-level field to its JSON type (``string``, ``number``,
-    ``boolean``, ``null``, ``object``, ``array``); duplicate keys keep the last value.
+    null input. ``text`` is the value on one line. ``types`` is a JSON map from
+    top-level fields to their JSON type (``string``, ``number``, ``boolean``,
+    ``null``, ``object``, ``array``); on the built-in path it covers ``fields``
+    (default: the event fields).
     """
-    return _json_check_udf(text)
+    from shoplake.schema import EVENT_FIELDS
+
+    fields = fields or EVENT_FIELDS
+    variant = F.try_parse_json(text)
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))) == 1
+    fast = variant.isNotNull() & F.coalesce(in_array & in_object, F.lit(False))
+    slow = _json_check_udf(F.when(~fast, text))
+    is_object = F.schema_of_variant(variant).startswith("OBJECT")
+    entries = [
+        F.struct(F.lit(f).alias("k"), _variant_type(F.try_variant_get(variant, f"$.{f}", "variant")).alias("t"))
+        for f in fields
+    ]
+    types = F.to_json(F.map_from_entries(F.filter(F.array(*entries), lambda e: e["t"].isNotNull())))
+    return F.struct(
+        F.when(fast, F.when(is_object, F.lit("object")).otherwise(F.lit("value")))
+        .otherwise(slow["kind"])
+        .alias("kind"),
+        F.when(fast, F.regexp_replace(text, "[\r\n]", " ")).otherwise(slow["text"]).alias("text"),
+        F.when(fast, F.when(is_object, types)).otherwise(slow["types"]).alias("types"),
+    )
 
 
 def field_types(check: Column) -> Column:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoplake.functions.jsontext import _check_one, json_check
 from shoplake.functions.timeparse import parse_event_time
 from shoplake.operators import clean, kpis, quality
 from shoplake.schema import BRONZE_RULES, EVENT_SCHEMA, SILVER_RULES
@@ -102,3 +104,33 @@ def test_cleaning_laws(spark, rows):
     n = bronze.count()
     for r in quality.expectation_report(bronze.withColumn("event_ts", parse_event_time(F.col("event_ts"))), rules).collect():
         assert r.passed + r.failed == n
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**20, 10**20) | st.floats(allow_nan=True) | st.text(max_size=5),
+    lambda children: st.lists(children, max_size=3) | st.dictionaries(st.sampled_from(["event_id", "amount", "a"]), children, max_size=3),
+    max_leaves=6,
+)
+json_texts = st.one_of(
+    st.builds(json.dumps, json_values),
+    st.builds(lambda v, junk: json.dumps(v) + junk, json_values, st.sampled_from([" x", "]", "}", ",1", " ", "\n", "]]", "},{}"])),
+    st.builds(lambda v: '{"a": 1, "a": ' + json.dumps(v) + "}", json_values),
+    st.text(max_size=10),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(json_texts, min_size=1, max_size=40))
+def test_json_check_fast_path_agrees_with_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(json_check(F.col("t")).alias("c")).collect()
+    for text, row in zip(texts, got):
+        kind, line, types = _check_one(text)
+        assert row.c.kind == kind, text
+        if kind != "invalid":
+            assert json.dumps(json.loads(row.c.text), sort_keys=True) == json.dumps(json.loads(line), sort_keys=True)
+        if kind == "object":
+            fast, slow = json.loads(row.c.types), json.loads(types)
+            assert {k: v for k, v in slow.items() if k in ("event_id", "amount")} == {
+                k: v for k, v in fast.items() if k in ("event_id", "amount")
+            }, text
