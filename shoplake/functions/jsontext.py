@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -61,12 +61,16 @@ def _check_one(text):
     return ("value", line, None)
 
 
-@F.pandas_udf(JSON_CHECK_TYPE)
-def _json_check_udf(texts: pd.Series) -> pd.DataFrame:
+def _check_batch(texts: pd.Series) -> pd.DataFrame:
     rows = [_check_one(t) for t in texts]
     return pd.DataFrame(rows, columns=["kind", "text", "types"])
 
 
+# Marked non-deterministic only so that the optimizer evaluates it once, where it is
+# placed, instead of copying it into filters pushed below its projection.
+_json_check_udf = F.pandas_udf(_check_batch, JSON_CHECK_TYPE).asNondeterministic()
+
+
 _FIELD_TYPE_NAMES = [
     ("STRING", "string"),
     ("BOOLEAN", "boolean"),
@@ -85,14 +89,53 @@ def _variant_type(value: Column) -> Column:
     return out.otherwise(F.lit("number"))
 
 
-def json_check(text: Column, fields: list[str] | None = None) -> Column:
-    """Struct ``(kind, text, types)`` for one JSON text.
+def with_json_check(df: DataFrame, text: str, out: str, fields: list[str] | None = None) -> DataFrame:
+    """Add column ``out``: struct ``(kind, text, types)`` checking the JSON text in ``text``.
 
     ``kind`` is ``object``, ``value`` (any other JSON value) or ``invalid``, null for
     null input. ``text`` is the value on one line. ``types`` is a JSON map from
     top-level fields to their JSON type (``string``, ``number``, ``boolean``,
     ``null``, ``object``, ``array``); on the built-in path it covers ``fields``
     (default: the event fields).
+
+    The parsed value and the fast-path verdict are separate projections, so each
+    text is parsed once however many fields are inspected.
+    """
+    from shoplake.schema import EVENT_FIELDS
+
+    fields = fields or EVENT_FIELDS
+    src = F.col(text)
+    staged = df.withColumn("_json_v", F.try_parse_json(src))
+    in_array = F.json_array_length(F.concat(F.lit("["), src, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), src, F.lit("}")))) == 1
+    staged = staged.withColumn(
+        "_json_fast", F.col("_json_v").isNotNull() & F.coalesce(in_array & in_object, F.lit(False))
+    )
+    staged = staged.withColumn("_json_slow", _json_check_udf(F.when(~F.col("_json_fast"), src)))
+    variant = F.col("_json_v")
+    fast = F.col("_json_fast")
+    slow = F.col("_json_slow")
+    is_object = F.schema_of_variant(variant).startswith("OBJECT")
+    entries = [
+        F.struct(F.lit(f).alias("k"), _variant_type(F.try_variant_get(variant, f"$.{f}", "variant")).alias("t"))
+        for f in fields
+    ]
+    types = F.to_json(F.map_from_entries(F.filter(F.array(*entries), lambda e: e["t"].isNotNull())))
+    checked = F.struct(
+        F.when(fast, F.when(is_object, F.lit("object")).otherwise(F.lit("value")))
+        .otherwise(slow["kind"])
+        .alias("kind"),
+        F.when(fast, F.regexp_replace(src, "[\\r\\n]", " ")).otherwise(slow["text"]).alias("text"),
+        F.when(fast, F.when(is_object, types)).otherwise(slow["types"]).alias("types"),
+    )
+    return staged.withColumn(out, checked).drop("_json_v", "_json_fast", "_json_slow")
+
+
+def json_check(text: Column, fields: list[str] | None = None) -> Column:
+    """The strict JSON check of one text column, as a single expression.
+
+    Convenient for small inputs; :func:`with_json_check` is the form to use on large
+    DataFrames, as it parses each text once.
     """
     from shoplake.schema import EVENT_FIELDS
 
@@ -112,7 +155,7 @@ def json_check(text: Column, fields: list[str] | None = None) -> Column:
         F.when(fast, F.when(is_object, F.lit("object")).otherwise(F.lit("value")))
         .otherwise(slow["kind"])
         .alias("kind"),
-        F.when(fast, F.regexp_replace(text, "[\r\n]", " ")).otherwise(slow["text"]).alias("text"),
+        F.when(fast, F.regexp_replace(text, "[\\r\\n]", " ")).otherwise(slow["text"]).alias("text"),
         F.when(fast, F.when(is_object, types)).otherwise(slow["types"]).alias("types"),
     )
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.jsontext import json_check
+from shoplake.functions.jsontext import with_json_check
 from shoplake.schema import EVENT_FIELDS
 
 STRICT_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
@@ -75,7 +75,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(raw.cast("string"))
     staged = records.withColumn("_b64_ok", b64_ok).withColumn("_text", F.when(raw.isNotNull(), text))
     staged = staged.withColumn("_utf8_ok", F.col("_b64_ok") & F.col("_text").isNotNull())
-    staged = staged.withColumn("_json", F.when(F.col("_utf8_ok"), json_check(F.col("_text"))))
+    staged = with_json_check(staged, "_text", "_json")
     reason = (
         F.when(~F.col("_b64_ok"), "base64")
         .when(~F.col("_utf8_ok"), "utf8")
