@@ -3,9 +3,9 @@
 Per user, behaviour features are aggregated from Silver - page views, cart
 additions, sessions, distinct products touched and the cart-to-view rate - never
 the orders themselves. A logistic regression (Spark ML, trained with distributed
-gradient aggregation) learns ``P(converted)`` from a deterministic 80% of users
-chosen by a hash of the user id; the other 20% are held out for evaluation. Every
-user is scored.
+gradient aggregation over all users) learns ``P(converted)``, and every user is
+scored. :func:`fit_propensity` is exposed separately so that a model can be fitted
+on one set of users and judged on another.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["log_views", "log_carts", "log_sessions", "log_products", "cart_rate", "has_cart"]
-HOLDOUT_BUCKETS = 5
 
 
 def user_behaviour(silver: DataFrame) -> DataFrame:
@@ -60,13 +59,11 @@ def user_behaviour(silver: DataFrame) -> DataFrame:
         F.log1p("products").alias("log_products"),
         (F.col("cart_adds") / (F.col("page_views") + 1)).alias("cart_rate"),
         (F.col("cart_adds") > 0).cast("double").alias("has_cart"),
-        (F.pmod(F.xxhash64("user_id"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("holdout"),
     )
 
 
-def conversion_propensity(silver: DataFrame, reg_param: float = 0.01) -> DataFrame:
-    """Score every user with the probability of converting; ``holdout`` marks evaluation users."""
-    feats = user_behaviour(silver)
+def fit_propensity(features: DataFrame, reg_param: float = 0.01):
+    """Fit the scaled logistic regression on per-user features (see :func:`user_behaviour`)."""
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -74,9 +71,12 @@ def conversion_propensity(silver: DataFrame, reg_param: float = 0.01) -> DataFra
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param),
         ]
     )
-    model = pipeline.fit(feats.filter(~F.col("holdout")))
-    scored = model.transform(feats)
-    return scored.select(
+    return pipeline.fit(features)
+
+
+def score(model, features: DataFrame) -> DataFrame:
+    """Each user's probability of converting under ``model``, with the actual outcome."""
+    return model.transform(features).select(
         "user_id",
         "page_views",
         "cart_adds",
@@ -84,5 +84,10 @@ def conversion_propensity(silver: DataFrame, reg_param: float = 0.01) -> DataFra
         "products",
         F.round(vector_to_array("probability")[1], 6).alias("propensity"),
         (F.col("label") > 0).alias("converted"),
-        "holdout",
     )
+
+
+def conversion_propensity(silver: DataFrame, reg_param: float = 0.01) -> DataFrame:
+    """Fit on every user's behaviour and score every user with the probability of converting."""
+    feats = user_behaviour(silver)
+    return score(fit_propensity(feats, reg_param), feats)

@@ -91,9 +91,9 @@ def run_basic_job(
     for name, build in GOLD_TABLES.items():
         tables.overwrite_table(build(silver), warehouse, name)
     summary = kpis.conversion_summary(tables.read_table(spark, warehouse, "gold.user_conversion")).first()
-    log.info(
-        "conversion: %s of %s users (%s%%)", summary.converted_users, summary.total_users, summary.conversion_pct
-    )
+    message = f"conversion: {summary.converted_users} of {summary.total_users} users ({summary.conversion_pct}%)"
+    log.info(message)
+    print(message)
     freshness_monitor(spark, warehouse, bronze, silver, checked_at)
     return table_counts(spark, warehouse, [BRONZE_TABLE, SILVER_TABLE, *GOLD_TABLES, FRESHNESS_TABLE])
 

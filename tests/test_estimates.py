@@ -66,9 +66,13 @@ def test_heavy_hitters_small_summary_keeps_bound(spark):
     assert abs(summary["hot"] - 10000) <= 30000 / 51
 
 
-def test_propensity_beats_chance_on_holdout(silver):
-    scored = propensity.conversion_propensity(silver)
-    held = scored.filter("holdout").select(
+def test_propensity_beats_chance_on_held_out_users(silver):
+    feats = propensity.user_behaviour(silver)
+    held_out = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
+    model = propensity.fit_propensity(feats.filter(~held_out))
+    scored = propensity.score(model, feats.filter(held_out)).select(
         F.col("propensity").alias("rawPrediction"), F.col("converted").cast("double").alias("label")
     )
-    assert BinaryClassificationEvaluator().evaluate(held) > 0.75
+    assert BinaryClassificationEvaluator().evaluate(scored) > 0.75
+    everyone = propensity.conversion_propensity(silver)
+    assert everyone.count() == silver.select("user_id").distinct().count()
