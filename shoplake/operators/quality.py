@@ -9,7 +9,7 @@ one aggregate with one ``count_if`` per rule - a single pass however many rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.clean import dedupe_events
@@ -83,3 +83,25 @@ def rule_failure_report(bronze: DataFrame, rules_table: DataFrame) -> DataFrame:
     passed = expect_or_drop(parsed, [p for _, _, p in bronze_rules])
     silver_report = expectation_report(dedupe_events(passed), silver_rules)
     return bronze_report.unionByName(silver_report)
+
+
+def observe_rules(df: DataFrame, rules: list[tuple[str, str, str]], name: str):
+    """Attach per-rule pass counts to ``df``; they are collected by the next action on it.
+
+    Returns the observed frame and a function giving the counts as a DataFrame
+    ``rule_name, layer, passed, failed`` once that action has run.
+    """
+    obs = Observation(name)
+    metrics = [F.count(F.lit(1)).alias("_rows")]
+    metrics += [F.count_if(rule_passes(p)).alias(f"_pass_{i}") for i, (_, _, p) in enumerate(rules)]
+    observed = df.observe(obs, *metrics)
+
+    def counts(spark: SparkSession) -> DataFrame:
+        got = obs.get
+        rows = [
+            (n, layer, int(got[f"_pass_{i}"]), int(got["_rows"]) - int(got[f"_pass_{i}"]))
+            for i, (n, layer, _) in enumerate(rules)
+        ]
+        return spark.createDataFrame(rows, "rule_name string, layer string, passed bigint, failed bigint")
+
+    return observed, counts

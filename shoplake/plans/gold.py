@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import approx, kpis
 from shoplake.plans import inputs
+from shoplake.plans.publish import publish
 
 
 def user_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user views, cart additions, orders and conversion flag (basic Silver)."""
-    return kpis.user_conversion(inputs.silver_basic(spark, data_dir))
+    return publish(spark, kpis.user_conversion(inputs.silver_basic(spark, data_dir)), "gold.user_conversion")
 
 
 def conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and average basket per country (basic Silver)."""
-    return kpis.revenue_by_country(inputs.silver_basic(spark, data_dir))
+    return publish(spark, kpis.revenue_by_country(inputs.silver_basic(spark, data_dir)), "gold.revenue_by_country")
 
 
 def cart_adds_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +31,12 @@ def cart_adds_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most carted products (basic Silver)."""
-    return kpis.top_products(inputs.silver_basic(spark, data_dir))
+    return publish(spark, kpis.top_products(inputs.silver_basic(spark, data_dir)), "gold.top_products")
 
 
 def device_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and share per device type (basic Silver)."""
-    return kpis.device_share(inputs.silver_basic(spark, data_dir))
+    return publish(spark, kpis.device_share(inputs.silver_basic(spark, data_dir)), "gold.device_share")
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.timeparse import with_parsed_event_time
 from shoplake.operators import audits, clean, quality
 from shoplake.plans import inputs
-from shoplake.schema import BRONZE_COLUMNS, BRONZE_RULES, SILVER_RULES
+from shoplake.plans.publish import publish
+from shoplake.schema import BRONZE_COLUMNS, BRONZE_RULES, SILVER_RULES, SILVER_TABLE
+
+log = logging.getLogger(__name__)
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +38,27 @@ def rule_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_failure_report(inputs.bronze(spark, data_dir), rules)
 
 
-def silver_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basic Silver layer."""
-    return inputs.silver_basic(spark, data_dir)
+def silver_basic(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The basic Silver layer, written as table ``silver.events`` and read back."""
+    return publish(spark, inputs.silver_basic(spark, data_dir), SILVER_TABLE, warehouse)
 
 
-def silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict Silver layer."""
-    return inputs.silver_strict(spark, data_dir)
+def silver_strict(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The strict Silver layer, written as table ``silver.events_strict`` and read back.
+
+    The pass and fail counts of every rule are observed while the table is written
+    (no second scan) and logged.
+    """
+    bronze = inputs.bronze(spark, data_dir)
+    bronze_rules = [(n, "bronze", p) for n, p in BRONZE_RULES.items()]
+    silver_rules = [(n, "silver", p) for n, p in SILVER_RULES.items()]
+    watched, bronze_counts = quality.observe_rules(bronze, bronze_rules, "strict_bronze_rules")
+    deduped = clean.dedupe_events(quality.expect_or_drop(watched, list(BRONZE_RULES.values())))
+    checked, silver_counts = quality.observe_rules(deduped, silver_rules, "strict_silver_rules")
+    stored = publish(spark, clean.strict_filter(checked), "silver.events_strict", warehouse)
+    for row in bronze_counts(spark).unionByName(silver_counts(spark)).collect():
+        log.info("rule %s (%s): %s passed, %s failed", row.rule_name, row.layer, row.passed, row.failed)
+    return stored
 
 
 def basic_vs_strict_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from shoplake.functions.timeparse import with_parsed_event_time
 from shoplake.operators.clean import survivor_order
-from shoplake.operators.quality import rule_passes
+from shoplake.operators.quality import observe_rules, rule_passes
 from shoplake.schema import BRONZE_RULES, BRONZE_SCHEMA, EVENT_FIELDS, SILVER_RULES
 from shoplake.streaming import sinks
 
@@ -61,28 +61,6 @@ def silver_schema() -> StructType:
     return StructType(fields)
 
 
-def observe_rules(df: DataFrame, rules: list[tuple[str, str, str]], name: str):
-    """Attach per-rule pass counts to ``df``; they are collected by the next action on it.
-
-    Returns the observed frame and a function giving the counts as a DataFrame
-    ``rule_name, layer, passed, failed`` once that action has run.
-    """
-    obs = Observation(name)
-    metrics = [F.count(F.lit(1)).alias("_rows")]
-    metrics += [F.count_if(rule_passes(p)).alias(f"_pass_{i}") for i, (_, _, p) in enumerate(rules)]
-    observed = df.observe(obs, *metrics)
-
-    def counts(spark: SparkSession) -> DataFrame:
-        got = obs.get
-        rows = [
-            (n, layer, int(got[f"_pass_{i}"]), int(got["_rows"]) - int(got[f"_pass_{i}"]))
-            for i, (n, layer, _) in enumerate(rules)
-        ]
-        return spark.createDataFrame(rows, COUNTS_SCHEMA)
-
-    return observed, counts
-
-
 class StrictSilverStream:
     """Folders of one incremental strict-Silver pipeline under a root folder."""
 
