@@ -39,9 +39,11 @@ def test_read_landing_lines(spark):
         assert rows[n].event_id is None
     assert rows[10].amount == 3.0
     assert rows[1].landing_date == "2026-03-02" and rows[1].landed_at == T and rows[1].landing_file == PATH
-    bronze = spark.createDataFrame([("other.json",)], "landing_file string")
+    bronze = spark.createDataFrame([("other.json", "2026-03-02")], "landing_file string, landing_date string")
     pending = pending_landing_files(listing, bronze).first()
     assert (pending.lines, pending.blank_lines, pending.object_lines) == (11, 1, 5)
+    held = spark.createDataFrame([(PATH, "2026-03-02")], "landing_file string, landing_date string")
+    assert pending_landing_files(listing, held).count() == 0
 
 
 def test_overwrite_keeps_versions_and_reads_the_latest(spark, tmp_path):
