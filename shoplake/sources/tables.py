@@ -21,8 +21,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 PROPERTIES_DIR = "_properties"
 VERSION_PREFIX = "v"
@@ -116,15 +114,6 @@ def table_properties(spark: SparkSession, root: str, table: str) -> dict | None:
         stream.close()
 
 
-def align_to(df: DataFrame, schema: StructType) -> DataFrame:
-    """Project ``df`` onto ``schema``: missing columns become typed nulls."""
-    cols = [
-        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -56,3 +56,22 @@ def test_overwrite_keeps_versions_and_reads_the_latest(spark, tmp_path):
     tables.describe_layer(spark, root, "gold.t", "first", "gold")
     tables.describe_layer(spark, root, "gold.t", "second", "gold")
     assert tables.table_properties(spark, root, "gold.t")["comment"] == "second"
+
+
+def test_append_evolving_adds_columns_without_rewriting(spark, tmp_path):
+    from shoplake.sources import tables
+
+    root = str(tmp_path)
+    tables.append_table(spark.createDataFrame([("e1", 1.0)], "event_id string, amount double"), root, "bronze.events")
+    widened = tables.append_evolving(
+        spark, spark.createDataFrame([("e2", 2.0, "SAVE10")], "event_id string, amount double, coupon_code string"),
+        root, "bronze.events",
+    )
+    rows = {r.event_id: r.coupon_code for r in widened.collect()}
+    assert rows == {"e1": None, "e2": "SAVE10"}
+    bad = spark.createDataFrame([("e3", "x")], "event_id string, amount string")
+    try:
+        tables.append_evolving(spark, bad, root, "bronze.events")
+        raise AssertionError("a type change must be refused")
+    except ValueError:
+        pass
