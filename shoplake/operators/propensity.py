@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,14 +74,28 @@ def fit_propensity(features: DataFrame, reg_param: float = 0.01):
 
 
 def score(model, features: DataFrame) -> DataFrame:
-    """Each user's probability of converting under ``model``, with the actual outcome."""
-    return model.transform(features).select(
+    """Each user's probability of converting under ``model``, with the actual outcome.
+
+    The fitted scaler and regression reduce to one standard deviation and one weight
+    per feature plus an intercept (a handful of numbers); the probability is the
+    logistic function of the scaled, weighted sum, computed with built-in
+    expressions rather than the model's own per-row closure.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    stds = scaler.std.toArray()
+    weights = regression.coefficients.toArray()
+    margin = F.lit(float(regression.intercept))
+    for name, std, weight in zip(FEATURES, stds, weights):
+        if std > 0:
+            margin = margin + F.col(name) * F.lit(float(weight / std))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return features.select(
         "user_id",
         "page_views",
         "cart_adds",
         "sessions",
         "products",
-        F.round(vector_to_array("probability")[1], 6).alias("propensity"),
+        F.round(probability, 6).alias("propensity"),
         (F.col("label") > 0).alias("converted"),
     )
 

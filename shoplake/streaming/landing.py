@@ -10,7 +10,9 @@ table with their reason.
 Writes replace only the folders of the deliveries in the micro-batch (dynamic
 partition overwrite), so a replayed micro-batch - or a restart - lands each
 delivery once. A redelivered batch arrives under its own batch id and lands again.
-Micro-batches are bounded by ``max_files_per_trigger`` deliveries files.
+A micro-batch may hold many deliveries; the bound on a landed file (one delivery,
+at most 100 records) comes from partitioning the write by delivery, and the
+caller bounds micro-batches with the stream source's ``maxFilesPerTrigger``.
 """
 
 from __future__ import annotations

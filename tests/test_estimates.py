@@ -76,3 +76,20 @@ def test_propensity_beats_chance_on_held_out_users(silver):
     assert BinaryClassificationEvaluator().evaluate(scored) > 0.75
     everyone = propensity.conversion_propensity(silver)
     assert everyone.count() == silver.select("user_id").distinct().count()
+    fitted = propensity.fit_propensity(feats)
+    by_model = {
+        r.user_id: r.probability[1]
+        for r in fitted.transform(feats).select("user_id", "probability").collect()
+    }
+    for r in propensity.score(fitted, feats).collect():
+        assert abs(r.propensity - by_model[r.user_id]) < 1e-5
+
+
+def test_propensity_after_observed_metrics(spark, silver):
+    # Observed metrics earlier in the session must not break scoring.
+    from pyspark.sql import Observation
+
+    obs = Observation("rows_seen")
+    silver.observe(obs, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert obs.get["n"] > 0
+    assert propensity.conversion_propensity(silver).filter(F.col("propensity").isNull()).count() == 0
