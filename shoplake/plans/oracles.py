@@ -265,6 +265,36 @@ SELECT device_type, count(*)::BIGINT AS sessions, sum(v)::BIGINT AS viewed, sum(
 FROM s GROUP BY device_type"""
 
 
+def _headline(layer: str) -> str:
+    return f"""{_SILVERS},
+u AS (SELECT user_id, bool_or(event_type = 'order_created' AND event_id IS NOT NULL) AS converted
+      FROM {layer} GROUP BY user_id),
+s AS (SELECT count(*)::BIGINT AS total_users, count(*) FILTER (WHERE converted)::BIGINT AS converted_users FROM u),
+p AS (SELECT product_id, count(*)::BIGINT AS cart_adds FROM {layer} WHERE event_type = 'add_to_cart'
+      GROUP BY product_id ORDER BY cart_adds DESC, product_id ASC NULLS LAST LIMIT 1),
+c AS (SELECT country, {_money_sum('amount')} AS revenue FROM {layer} WHERE event_type = 'order_created'
+      GROUP BY country),
+t AS (SELECT * FROM c ORDER BY (revenue IS NULL OR isnan(revenue)), revenue DESC, country ASC NULLS LAST LIMIT 1)
+SELECT s.total_users,
+  CASE WHEN s.total_users > 0 THEN {_pct('s.converted_users', 's.total_users')} END AS conversion_pct,
+  (SELECT product_id FROM p) AS top_product, (SELECT cart_adds FROM p) AS top_product_cart_adds,
+  (SELECT country FROM t) AS top_country, (SELECT revenue FROM t) AS top_country_revenue
+FROM s"""
+
+
+HEADLINE_KPIS = _headline("basic")
+HEADLINE_KPIS_STRICT = _headline("strict")
+
+APPLY_QUALITY_RULES = f"""SELECT event_id, event_type, {_PARSED_TS} AS event_ts, user_id, session_id, product_id,
+  order_id, device_type, country, amount, currency, landing_file, landing_date, landed_at
+FROM landed_events
+WHERE coalesce(event_type IN ('page_view', 'add_to_cart', 'order_created'), false)
+  AND coalesce(device_type IN ('mobile', 'desktop', 'tablet'), false) AND user_id IS NOT NULL
+  AND {_PARSED_TS} IS NOT NULL
+  AND coalesce(event_type != 'order_created' OR amount IS NOT NULL, false)
+  AND coalesce(amount IS NULL OR amount > 0, false)"""
+
+
 def all_sql() -> dict[str, str]:
     """The SQL statement of each job, by job name."""
     return {
@@ -301,6 +331,9 @@ def all_sql() -> dict[str, str]:
         "freshness_status": FRESHNESS_STATUS,
         "record_delivery_dedupe": RECORD_DELIVERY_DEDUPE,
         "delivery_latency_by_shard": DELIVERY_LATENCY_BY_SHARD,
+        "headline_kpis": HEADLINE_KPIS,
+        "headline_kpis_strict": HEADLINE_KPIS_STRICT,
+        "apply_quality_rules": APPLY_QUALITY_RULES,
         "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
         "session_funnel": SESSION_FUNNEL,
     }
