@@ -36,17 +36,22 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``; when that is unset a fresh folder is made
-    and registered as the session's checkpoint folder.
+    Taken from ``spark.checkpoint.dir`` when the cluster sets it, else from the
+    context's checkpoint folder if one was set. Otherwise - as in a local test
+    session - a fresh folder is made and registered as the context's checkpoint
+    folder (the setting itself cannot change once the context runs).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="shoplake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    if root:
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = tempfile.mkdtemp(prefix="shoplake-")
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

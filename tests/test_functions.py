@@ -80,3 +80,34 @@ def test_strict_json_check():
     assert _check_one('{"a": true, "b": 1.5, "c": null, "d": "x"}')[2] == (
         '{"a":"boolean","b":"number","c":"null","d":"string"}'
     )
+
+
+def test_shared_root_made_once_when_unset():
+    from shoplake.session import shared_root
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        def __init__(self):
+            self.dir = None
+
+        def getConf(self):
+            return Conf()
+
+        def getCheckpointDir(self):
+            return self.dir
+
+        def setCheckpointDir(self, path):
+            self.dir = path + "/ck"
+
+    class Session:
+        conf = Conf()
+
+        def __init__(self):
+            self.sparkContext = Context()
+
+    session = Session()
+    first = shared_root(session)
+    assert first.endswith("/ck") and shared_root(session) == first
