@@ -164,6 +164,32 @@ def histogram(grams: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+class Histograms:
+    """Histograms of sets, each compared at the finer resolution that both sides have."""
+
+    def __init__(self, counts: list[np.ndarray]):
+        self.counts = counts
+        widths = np.array([len(c) for c in counts])
+        self.width, self.place = widths, np.zeros(len(counts), np.int64)
+        self.levels: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for width in np.unique(widths).tolist():
+            own = np.flatnonzero(widths == width)
+            self.place[own] = np.arange(len(own))
+            full = np.stack([counts[i] for i in own]).astype(np.int16)
+            self.levels[width] = full, full[:, : width // 2] + full[:, width // 2 :]
+
+    def distances(self, at: int, others: np.ndarray) -> np.ndarray:
+        """At least how many items lie in only one of the two sets; 0 if sizes differ too much to tell."""
+        found = np.zeros(len(others), np.int64)
+        width = int(self.width[at])
+        full, half = (level[self.place[at]] for level in self.levels[width])
+        for other, level, own in ((width, 0, full), (2 * width, 1, full), (width // 2, 0, half)):
+            same = self.width[others] == other
+            if same.any():
+                found[same] = np.abs(self.levels[other][level][self.place[others[same]]] - own).sum(1, dtype=np.int64)
+        return found
+
+
 def _families(firsts: DataFrame, percent: int) -> DataFrame:
     """(doc_id, family, n_blocks) of the documents that length and histogram cannot tell apart."""
     postings = firsts.select("doc_id", F.explode("rarest").alias("shingle"))
@@ -219,11 +245,7 @@ def _likely(percent: int):
 
 def _stars(members: np.ndarray, sizes: np.ndarray, bins: pa.Array, percent: int) -> Iterator[list[int]]:
     """Connected groups of ``members`` under the bounds; each member is only compared with those not yet reached."""
-    width = np.array([len(bins[int(i)].as_buffer()) for i in members])
-    n_bins = int(width.min())
-    counts = np.stack(
-        [np.frombuffer(bins[int(i)].as_buffer(), np.uint8).reshape(-1, n_bins).sum(0, dtype=np.int32) for i in members]
-    )
+    histograms = Histograms([np.frombuffer(bins[int(i)].as_buffer(), np.uint8) for i in members])
     n = sizes[members]
     open_ = np.arange(len(members))
     while len(open_):
@@ -233,7 +255,7 @@ def _stars(members: np.ndarray, sizes: np.ndarray, bins: pa.Array, percent: int)
             total = n[at] + n[open_]
             spare = total - 2 * required_overlap(n[at], n[open_], percent)
             fits = np.abs(n[at] - n[open_]) <= spare
-            fits[fits] = np.abs(counts[open_[fits]] - counts[at]).sum(1) <= spare[fits]
+            fits[fits] = histograms.distances(at, open_[fits]) <= spare[fits]
             star += open_[fits].tolist()
             frontier += open_[fits].tolist()
             open_ = open_[~fits]
