@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, contamination, exact_dedup, jaccard, language
+from shoplake.llm import bpe, contamination, exact_dedup, jaccard, language, packing, quality, secret_scan
 from shoplake.llm.tables import crc_remainder, read_texts
 
 
@@ -44,3 +44,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         contamination.is_contaminated().alias("contaminated"),
     )
+
+
+def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token ids in rows of fixed length, ready for training."""
+    return packing.pack_documents(read_texts(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document's text is, learned from two thirds of the labelled ones."""
+    features = quality.store_features(read_texts(spark, data_dir))
+    labels = read_texts(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    fold = crc_remainder("doc_id", 3)
+    scores = quality.score_quality(features, quality.fit_quality(features, labels.where(fold != 1)))
+    return scores.select(
+        "doc_id", (fold == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document, with their places."""
+    candidates = secret_scan.find_candidates(read_texts(spark, data_dir))
+    found = secret_scan.find_secrets(candidates, secret_scan.fit_network(candidates))
+    fixed = F.filter("findings", lambda f: f["kind"] != "learned")
+    return found.select(
+        "doc_id",
+        *(_count_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(_span_list(fixed), 256).alias("base_sha256"),
+        _span_list(F.col("findings")).alias("spans"),
+    )
+
+
+def _count_kind(kind: str) -> F.Column:
+    return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
+
+
+def _span_list(findings: F.Column) -> F.Column:
+    """Findings as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
