@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, contamination, exact_dedup, jaccard, language, packing, quality, secret_scan
+from shoplake.llm import bpe, contamination, exact_dedup, jaccard, language, licenses, packing, personal_data, quality, secret_scan
 from shoplake.llm.tables import crc_remainder, read_texts
 
 
@@ -75,6 +75,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or whose notices it contains."""
+    return licenses.license_scan(read_texts(spark, data_dir))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document, with their places."""
+    found = personal_data.personal_data(read_texts(spark, data_dir))
+    fixed = F.filter("findings", lambda f: f["kind"] != "learned")
+    return found.select(
+        "doc_id",
+        *(_count_kind(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(_span_list(fixed), 256).alias("base_sha256"),
+        _span_list(F.col("findings")).alias("spans"),
+    )
+
+
 def _count_kind(kind: str) -> F.Column:
     return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
 
