@@ -10,6 +10,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +26,8 @@ from shoplake.llm.tables import text_session
 #: Ids per row, and ids that are packed together (memory of a task).
 CONTEXT_LENGTH, BLOCK_TOKENS = 2048, 4_000_000
 #: How the vocabulary's texts are split before merging.
-SPLIT_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 SCHEMA = (
     "input_ids binary, position_ids binary, cumulative_lengths array<int>, "
     "segments array<struct<doc_id:long,first_token:long>>"
@@ -88,20 +89,21 @@ class TextEncoder:
         with open(rank_file, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.end_of_text = max(ranks.values()) + 1
-        self.dtype = np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
+        self.type_code = "H" if self.end_of_text < 1 << 16 else "I"
+        self.dtype = np.dtype(self.type_code)
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = np.array([self.end_of_text], self.dtype).tobytes()
-        self.words = RecentCache(self._encode, 300_000)
+        self.words = RecentCache(lambda word: self._encode(" " + word), 300_000)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), self.dtype).tobytes()
+        return array(self.type_code, self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        first, *others = text.split(" ")
-        if "" in others or not first or text[-1:].isspace() or any(w[0].isspace() or w[-1].isspace() for w in others):
-            ids = self._encode(text)  # only single blanks between words always start a new piece
+        if _UNEVEN_SPACE.search(text):
+            ids = self._encode(text)  # only a single blank between words always starts a new piece
         else:
-            ids = self._encode(first) + b"".join([self.words[" " + word] for word in others])
+            first, *others = text.split(" ")
+            ids = self._encode(first) + b"".join(map(self.words.__getitem__, others))
         return np.frombuffer(ids + self.end, self.dtype)
 
 
