@@ -12,17 +12,19 @@ array of length 1 and ``{"k": text}`` as an object with one key. Trailing conten
 cannot pass both, because after the value the next character would have to close
 the array and the object at once. Only texts that fail the fast path - non-finite
 number tokens, duplicate keys, or genuinely invalid text, all rare - go to an
-Arrow-batched pandas UDF around Python's JSON parser, which decides them exactly.
+Arrow-batched pandas UDF around :func:`read_json`, which decides them exactly and
+has no limit on the length of numbers or the depth of containers.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 JSON_CHECK_TYPE = StructType(
     [
@@ -32,32 +34,72 @@ JSON_CHECK_TYPE = StructType(
     ]
 )
 
-# JSON type names reported for an object's top-level fields.
-_TYPE_NAMES = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array"}
-
+# One token: a string, a scalar of another kind, or punctuation.
+_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
+    r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|-?Infinity|NaN)|(true|false)|(null)|([\[\]{},:]))"
+)
+_SCALARS = (None, "string", "number", "boolean", "null")
 
-def _type_name(value) -> str:
-    if value is None:
-        return "null"
-    return _TYPE_NAMES.get(type(value), "other")
 
+def read_json(text: str) -> tuple[str, dict[str, str], dict[str, str]] | None:
+    """The JSON type of the one value in ``text``, with an object's field types and the number texts of its fields.
 
-def _check_one(text):
+    None when the text is anything but one value. Numbers may have any length and
+    containers any depth: nothing is converted and the open containers are a list.
+    """
+    kind, types, numbers = None, {}, {}
+    open_: list[str] = []
+    field, at, want = None, 0, "value"
+    while want != "end":
+        token = _TOKEN.match(text, at)
+        if token is None:
+            return None
+        at, group = token.end(), token.lastindex
+        mark = token[5]
+        if want in ("value", "value or ]") and (group < 5 or mark in "[{"):
+            found = _SCALARS[group] if group < 5 else "array" if mark == "[" else "object"
+            if not open_:
+                kind = found
+            elif len(open_) == 1 and kind == "object":
+                types[field] = found
+                numbers.pop(field, None)
+                if found == "number":
+                    numbers[field] = token[2]
+            if group == 5:
+                open_.append(mark)
+                want = "value or ]" if mark == "[" else "name or }"
+                continue
+        elif want in ("name", "name or }") and group == 1:
+            field = json.loads(token[1]) if len(open_) == 1 else None
+            want = "colon"
+            continue
+        elif want == "colon" and mark == ":":
+            want = "value"
+            continue
+        elif want == "more" and mark == ",":
+            want = "value" if open_[-1] == "[" else "name"
+            continue
+        elif (want in ("more", "value or ]") and mark == "]" and open_[-1] == "[") or (
+            want in ("more", "name or }") and mark == "}" and open_[-1] == "{"
+        ):
+            open_.pop()
+        else:
+            return None
+        want = "more" if open_ else "end"
+    return (kind, types, numbers) if not text[at:].strip(" \t\n\r") else None
+
+
+def _check_one(text: str | None) -> tuple[str | None, str | None, str | None]:
     if text is None:
         return (None, None, None)
-    try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
+    found = read_json(text)
+    if found is None:
         return ("invalid", None, None)
-    line = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    try:
-        line.encode("utf-8")
-    except UnicodeEncodeError:
-        # Lone surrogate escapes are valid JSON text but not UTF-8: keep them escaped.
-        line = json.dumps(value, ensure_ascii=True, separators=(",", ":"))
-    if isinstance(value, dict):
-        types = json.dumps({k: _type_name(v) for k, v in value.items()}, separators=(",", ":"))
-        return ("object", line, types)
+    # White space inside strings is escaped, so a line break can only stand between tokens.
+    line = text.replace("\r", " ").replace("\n", " ")
+    if found[0] == "object":
+        return ("object", line, json.dumps(found[1], separators=(",", ":")))
     return ("value", line, None)
 
 
@@ -131,35 +173,12 @@ def with_json_check(df: DataFrame, text: str, out: str, fields: list[str] | None
     return staged.withColumn(out, checked).drop("_json_v", "_json_fast", "_json_slow")
 
 
-def json_check(text: Column, fields: list[str] | None = None) -> Column:
-    """The strict JSON check of one text column, as a single expression.
-
-    Convenient for small inputs; :func:`with_json_check` is the form to use on large
-    DataFrames, as it parses each text once.
-    """
-    from shoplake.schema import EVENT_FIELDS
-
-    fields = fields or EVENT_FIELDS
-    variant = F.try_parse_json(text)
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))) == 1
-    fast = variant.isNotNull() & F.coalesce(in_array & in_object, F.lit(False))
-    slow = _json_check_udf(F.when(~fast, text))
-    is_object = F.schema_of_variant(variant).startswith("OBJECT")
-    entries = [
-        F.struct(F.lit(f).alias("k"), _variant_type(F.try_variant_get(variant, f"$.{f}", "variant")).alias("t"))
-        for f in fields
-    ]
-    types = F.to_json(F.map_from_entries(F.filter(F.array(*entries), lambda e: e["t"].isNotNull())))
-    return F.struct(
-        F.when(fast, F.when(is_object, F.lit("object")).otherwise(F.lit("value")))
-        .otherwise(slow["kind"])
-        .alias("kind"),
-        F.when(fast, F.regexp_replace(text, "[\\r\\n]", " ")).otherwise(slow["text"]).alias("text"),
-        F.when(fast, F.when(is_object, types)).otherwise(slow["types"]).alias("types"),
-    )
+@F.pandas_udf(MapType(StringType(), StringType()))
+def number_texts(texts: pd.Series) -> pd.Series:
+    """The numbers among a JSON object's fields, spelled as in the text (null for null input)."""
+    return texts.map(lambda text: None if text is None else (read_json(text) or (None, {}, {}))[2])
 
 
 def field_types(check: Column) -> Column:
-    """The ``types`` map of a :func:`json_check` result as ``map<string,string>``."""
+    """The ``types`` map of a :func:`with_json_check` result as ``map<string,string>``."""
     return F.from_json(check["types"], "map<string,string>")

@@ -1,21 +1,47 @@
 """Exact money and ratio arithmetic, rounded half up (away from zero) only at the end.
 
-Doubles are summed as ``DECIMAL(38, 9)`` so totals do not depend on partition order,
-and NaN or infinite amounts are carried separately with double semantics (any NaN
-makes the result NaN). Ratios of counts are rounded with integer arithmetic, which
-is exact at any magnitude a ``bigint`` holds.
+Amounts are summed as whole billionths in a decimal, so totals do not depend on
+partition order, and sums and means are rounded once, by integer division. Amounts
+too large for that (and NaN and infinity) are summed as doubles; they affect their own
+group only. Ratios of counts are rounded with integer arithmetic as well.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,9)"
+#: Amounts from here on are beyond exact sums; a double has no decimals left at this size.
+BEYOND_EXACT = 1e15
+_CENT = 10_000_000  # billionths
+
+
+def is_beyond_exact(amount: Column) -> Column:
+    """Whether an amount is NaN, infinite or too large to be summed exactly."""
+    return F.isnan(amount) | (F.abs(amount) >= F.lit(BEYOND_EXACT))
+
 
+def billionths(amount: Column) -> Column:
+    """An amount in whole billionths; null for those beyond exact sums."""
+    exact = F.when(~is_beyond_exact(amount), amount.cast("decimal(24,9)"))
+    return (exact * F.lit(Decimal(10**9))).cast("decimal(25,0)")
 
-def _is_special(x: Column) -> Column:
-    return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+
+def rounded_money(total: Column, beyond: Column, count: Column | None = None) -> Column:
+    """A total of billionths, or its mean over ``count`` amounts, rounded half up to 2 decimals.
+
+    ``beyond`` is the double sum of the amounts beyond exact sums, null without any.
+    """
+    n = F.lit(1) if count is None else count
+    per_cent = n.cast("decimal(20,0)") * F.lit(Decimal(2 * _CENT))
+    doubled = F.abs(total) * F.lit(Decimal(2)) + per_cent / 2
+    cents = (doubled - doubled % F.when(n != 0, per_cent)).cast("decimal(38,0)") / F.when(n != 0, per_cent)
+    exact = cents.cast("decimal(36,0)") * F.lit(Decimal("0.01"))
+    signed = F.when(total < 0, -exact).otherwise(exact).cast("double")
+    inexact = beyond + F.coalesce(total.cast("double") / 1e9, F.lit(0.0))
+    return F.when(beyond.isNotNull(), inexact / n if count is not None else inexact).otherwise(signed)
 
 
 def money_sum(amount: Column) -> Column:
@@ -24,33 +50,27 @@ def money_sum(amount: Column) -> Column:
     Null when no amount is present; NaN when any amount is NaN; +/-infinity when an
     infinite amount is present (and no NaN).
     """
-    finite = F.when(~_is_special(amount), amount.cast(MONEY))
-    special = F.sum(F.when(_is_special(amount), amount))
-    return F.when(special.isNotNull(), special).otherwise(F.round(F.sum(finite), 2).cast("double"))
+    return rounded_money(F.sum(billionths(amount)), F.sum(F.when(is_beyond_exact(amount), amount)))
 
 
 def money_avg(amount: Column) -> Column:
     """Exact mean of non-null amounts, rounded half up to 2 decimals, as a double."""
-    finite = F.when(~_is_special(amount), amount.cast(MONEY))
-    special = F.sum(F.when(_is_special(amount), amount))
-    mean = F.sum(finite) / F.count(amount).cast("decimal(20,0)")
-    return F.when(special.isNotNull(), special).otherwise(F.round(mean, 2).cast("double"))
+    return rounded_money(
+        F.sum(billionths(amount)), F.sum(F.when(is_beyond_exact(amount), amount)), F.count(amount)
+    )
 
 
 def round_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` decimals.
 
-    Both inputs are integers. The quotient is formed from an exact multiple of the
-    divisor, so it is an exact integer for magnitudes below 2**53, and a value that
-    lies exactly half-way always rounds away from zero. Null for a zero denominator.
+    Both inputs are integers and are divided as such, so a value that lies exactly
+    half-way always rounds away from zero. Null for a zero denominator.
     """
     factor = 10**scale
-    num = numerator.cast("long")
-    den = F.when(denominator != 0, denominator.cast("long"))
-    mag = F.abs(num) * F.lit(2 * factor) + den
-    rounded = (mag - F.pmod(mag, den * 2)) / (den * 2)
-    signed = F.when(num < 0, -rounded).otherwise(rounded)
-    return (signed.cast("long") / F.lit(float(factor))).cast("double")
+    num = numerator.cast("decimal(20,0)")
+    den = F.when(denominator != 0, denominator.cast("decimal(20,0)"))
+    rounded = F.call_function("div", F.abs(num) * F.lit(Decimal(2 * factor)) + den, den * F.lit(Decimal(2)))
+    return F.when(num < 0, -rounded).otherwise(rounded).cast("long") / F.lit(float(factor))
 
 
 def truncate_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
@@ -58,8 +78,7 @@ def truncate_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Co
     factor = 10**scale
     num = numerator.cast("long") * F.lit(factor)
     den = F.when(denominator != 0, denominator.cast("long"))
-    whole = (num - F.pmod(num, den)) / den
-    return (whole.cast("long") / F.lit(float(factor))).cast("double")
+    return F.call_function("div", num, den) / F.lit(float(factor))
 
 
 def percent(part: Column, whole: Column) -> Column:

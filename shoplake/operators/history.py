@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.numeric import billionths, is_beyond_exact, rounded_money
 from shoplake.functions.timeparse import with_parsed_event_time
 from shoplake.operators.clean import survivor_order
 from shoplake.schema import EVENT_FIELDS, EVENT_TYPES, SILVER_RULES
@@ -88,11 +89,10 @@ def _order_amount(s: str, kind: str):
     """Contribution of an order survivor kept by basic Silver to a revenue accumulator."""
     is_order = basic_valid(s) & (_field(s, "event_type") == "order_created")
     amount = _field(s, "amount")
-    special = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
     if kind == "sum":
-        return F.when(is_order & amount.isNotNull() & ~special, amount.cast("decimal(38,9)")).otherwise(
-            F.lit(0).cast("decimal(38,9)")
-        )
+        return F.coalesce(F.when(is_order, billionths(amount)), F.lit(0).cast("decimal(25,0)"))
+    if kind == "huge":
+        return F.when(is_order & is_beyond_exact(amount) & ~F.isnan(amount), amount).otherwise(F.lit(0.0))
     if kind == "nan":
         return _flag(is_order & F.isnan(amount))
     return _flag(is_order & amount.isNotNull())
@@ -127,6 +127,7 @@ def daily_incremental_runs(bronze: DataFrame) -> DataFrame:
         F.sum(_flag(basic_valid("new")) - _flag(basic_valid("old"))).alias("basic"),
         F.sum(_flag(strict_valid("new")) - _flag(strict_valid("old"))).alias("strict"),
         F.sum(_order_amount("new", "sum") - _order_amount("old", "sum")).alias("rev"),
+        F.sum(_order_amount("new", "huge") - _order_amount("old", "huge")).alias("huge"),
         F.sum(_order_amount("new", "nan") - _order_amount("old", "nan")).alias("nans"),
         F.sum(_order_amount("new", "cnt") - _order_amount("old", "cnt")).alias("amounts"),
     )
@@ -134,12 +135,13 @@ def daily_incremental_runs(bronze: DataFrame) -> DataFrame:
     converted = _user_activity(
         changes, lambda s: basic_valid(s) & (_field(s, "event_type") == "order_created") & F.col("event_id").isNotNull()
     ).withColumnRenamed("d", "converted")
-    metrics = ["bronze", "basic", "strict", "rev", "nans", "amounts", "users", "converted"]
+    metrics = ["bronze", "basic", "strict", "rev", "huge", "nans", "amounts", "users", "converted"]
+    types = {"rev": "decimal(38,0)", "huge": "double"}
     parts = [bronze_rows, deltas, users, converted]
     stacked = None
     for part in parts:
         cols = [F.col("arrival")] + [
-            (F.col(m) if m in part.columns else F.lit(0)).cast("decimal(38,9)" if m == "rev" else "long").alias(m)
+            (F.col(m) if m in part.columns else F.lit(0)).cast(types.get(m, "long")).alias(m)
             for m in metrics
         ]
         frame = part.select(*cols)
@@ -149,7 +151,7 @@ def daily_incremental_runs(bronze: DataFrame) -> DataFrame:
     acc = per_day.select("arrival", *[F.sum(m).over(upto).alias(m) for m in metrics])
     revenue = (
         F.when(F.col("nans") > 0, F.lit(float("nan")))
-        .when(F.col("amounts") > 0, F.round(F.col("rev"), 2).cast("double"))
+        .when(F.col("amounts") > 0, rounded_money(F.col("rev"), F.when(F.col("huge") != 0, F.col("huge"))))
     )
     return acc.select(
         F.col("arrival").alias("landing_date"),

@@ -1,7 +1,7 @@
 """Conversion propensity: how likely is a user to order, given how they browse and cart?
 
 Per user, behaviour features are aggregated from Silver - page views, cart
-additions, sessions, distinct products touched and the cart-to-view rate - never
+additions, sessions with either of them, distinct products touched and the cart-to-view rate - never
 the orders themselves. A logistic regression (Spark ML, trained with distributed
 gradient aggregation over all users) learns ``P(converted)``, and every user is
 scored. :func:`fit_propensity` is exposed separately so that a model can be fitted
@@ -16,6 +16,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import write_and_read
+
 FEATURES = ["log_views", "log_carts", "log_sessions", "log_products", "cart_rate", "has_cart"]
 
 
@@ -34,7 +36,7 @@ def user_behaviour(silver: DataFrame) -> DataFrame:
     per_user = per_session.groupBy("user_id").agg(
         F.sum("v").cast("long").alias("page_views"),
         F.sum("c").cast("long").alias("cart_adds"),
-        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.count_if(F.col("v") + F.col("c") > 0).cast("long").alias("sessions"),
         F.max("o").cast("double").alias("label"),
     )
     products = (
@@ -102,5 +104,5 @@ def score(model, features: DataFrame) -> DataFrame:
 
 def conversion_propensity(silver: DataFrame, reg_param: float = 0.01) -> DataFrame:
     """Fit on every user's behaviour and score every user with the probability of converting."""
-    feats = user_behaviour(silver)
+    feats = write_and_read(user_behaviour(silver), "user-behaviour")
     return score(fit_propensity(feats, reg_param), feats)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,6 +49,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     root = tempfile.mkdtemp(prefix="shoplake-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
@@ -58,11 +60,26 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one run of one job."""
     root = shared_root(spark)
     path = os.path.join(root, "shoplake", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in root and not root.startswith("file:"):
-        os.makedirs(path, exist_ok=True)
+    make_dirs(spark, path)
     return path
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder where the cluster's file system resolves its path."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Cuts the lineage: whatever uses the result reads files that outlive any executor.
+    """
+    path = os.path.join(new_work_dir(df.sparkSession, purpose), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table of a data folder (one Parquet dataset per table)."""
     return os.path.join(data_dir, f"{name}.parquet")

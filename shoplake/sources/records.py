@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.jsontext import with_json_check
 from shoplake.schema import EVENT_FIELDS
 
-STRICT_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+STRICT_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 ASCII_SPACE = r"[ \t\n\r\f\u000B]"
 
 

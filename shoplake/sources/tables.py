@@ -22,6 +22,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.session import make_dirs
+
 PROPERTIES_DIR = "_properties"
 VERSION_PREFIX = "v"
 
@@ -59,7 +61,7 @@ def read_table(spark: SparkSession, root: str, table: str, merge_schema: bool =
 def overwrite_table(df: DataFrame, root: str, table: str) -> str:
     """Replace a table's rows and schema with a new version, creating the layer's folder if needed."""
     path = layer_path(root, table)
-    _make_dirs(path)
+    make_dirs(df.sparkSession, path)
     version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(os.path.join(path, version))
     return path
@@ -68,7 +70,7 @@ def overwrite_table(df: DataFrame, root: str, table: str) -> str:
 def append_table(df: DataFrame, root: str, table: str) -> str:
     """Append a batch of rows to a table (created on first use)."""
     path = layer_path(root, table)
-    _make_dirs(os.path.dirname(path))
+    make_dirs(df.sparkSession, os.path.dirname(path))
     df.write.mode("append").parquet(path)
     return path
 
@@ -126,11 +128,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _make_dirs(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-
-
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     out = fs.create(jpath, False)

@@ -19,6 +19,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.numeric import billionths, is_beyond_exact, rounded_money
 from shoplake.streaming import sinks
 from shoplake.streaming.silver import silver_schema
 
@@ -41,19 +42,14 @@ def revenue_by_country_state(silver_stream: DataFrame) -> DataFrame:
     """Running exact revenue, order count and mean basket per country."""
     orders = silver_stream.filter(_is("order_created"))
     amount = F.col("amount")
-    special = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
     agg = orders.groupBy("country").agg(
-        F.sum(F.when(~special, amount.cast("decimal(38,9)"))).alias("_sum"),
-        F.sum(F.when(special, amount)).alias("_special"),
-        F.count(F.when(~special, amount)).alias("_n"),
+        F.sum(billionths(amount)).alias("_sum"),
+        F.sum(F.when(is_beyond_exact(amount), amount)).alias("_beyond"),
+        F.count(amount).alias("_n"),
         F.count("order_id").cast("long").alias("orders"),
     )
-    revenue = F.when(F.col("_special").isNotNull(), F.col("_special")).otherwise(
-        F.round(F.col("_sum"), 2).cast("double")
-    )
-    basket = F.when(F.col("_special").isNotNull(), F.col("_special")).otherwise(
-        F.round(F.col("_sum") / F.col("_n").cast("decimal(20,0)"), 2).cast("double")
-    )
+    revenue = rounded_money(F.col("_sum"), F.col("_beyond"))
+    basket = rounded_money(F.col("_sum"), F.col("_beyond"), F.col("_n"))
     return agg.select("country", revenue.alias("revenue"), "orders", basket.alias("avg_basket"))
 
 

@@ -11,17 +11,15 @@ Two checkpointed streaming stages, run in table order as a declarative pipeline
    ``landed_at``, then landing file, then the row's own values; or, with
    ``survivor="content"``, the batch survivor order of basic Silver within the
    first batch that sees the id). Each batch emits the
-   ids it touched; an id is *new* when its first copy arrived after everything in
-   earlier batches (tracked by a per-batch high-water mark of arrival), so a copy
-   arriving later - even after a restart - never adds a second row. The six Silver
-   rules are applied to new survivors only: if the first copy fails, the event is
-   lost even when a later copy would pass. Their pass and fail counts are written
-   with the batch's Silver rows.
-
-Arrival order is what the stream sees: Bronze files are appended as they land, and
-each run processes everything new in one batch, so later batches never carry an
-earlier arrival. All writes replace their batch folder, so a replayed batch counts
-once. Running totals are sums over batch folders.
+   ids it touched; an id is *new* when the first Bronze batch that had it is one that
+   no earlier Silver batch has processed, so a further copy - even after a restart -
+   never adds a second row, and files may be ingested in any order of arrival. The
+   six Silver rules are applied to new survivors only: if the first copy fails, the
+   event is lost even when a later copy would pass. Their pass and fail counts are
+   written with the batch's Silver rows.
+
+Each run processes every new Bronze batch whole. All writes replace their batch
+folder, so a replayed batch counts once. Running totals are sums over batch folders.
 """
 
 from __future__ import annotations
@@ -46,7 +44,7 @@ COUNTS_SCHEMA = StructType(
         StructField("failed", LongType()),
     ]
 )
-MARK_SCHEMA = StructType([StructField("landed_at", TimestampNTZType()), StructField("landing_file", StringType())])
+MARK_SCHEMA = StructType([StructField("bronze_batch", LongType())])
 
 _TIE_BREAK = [f for f in EVENT_FIELDS if f not in ("event_id", "event_ts")]
 
@@ -105,13 +103,17 @@ class StrictSilverStream:
     # -- stage 2 -------------------------------------------------------------
     def run_silver_stage(self, spark: SparkSession):
         """Deduplicate by first arrival with checkpointed state; apply the Silver rules."""
-        stream = with_parsed_event_time(sinks.stream_of(spark, self.valid_bronze, BRONZE_SCHEMA))
+        bronze = sinks.stream_of(spark, self.valid_bronze, BRONZE_SCHEMA)
+        number = F.regexp_extract(F.col("_metadata.file_path"), sinks.BATCH_RE, 1).cast("long")
+        stream = with_parsed_event_time(bronze.withColumn("_bronze_batch", number))
         arrival = F.struct(F.col("landed_at"), F.col("landing_file"))
         content = survivor_order(["event_ts"] + _TIE_BREAK)
         keys = [arrival.alias("_arrival"), *content] if self.survivor == "arrival" else [*content, arrival.alias("_arrival")]
         ordering = F.struct(*keys)
         state = stream.groupBy("event_id").agg(
-            F.min(ordering).alias("first"), F.min(arrival).alias("seen"), F.max(arrival).alias("last")
+            F.min(ordering).alias("first"),
+            F.min("_bronze_batch").alias("first_batch"),
+            F.max("_bronze_batch").alias("last_batch"),
         )
         rules = [(name, "silver", pred) for name, pred in self.silver_rules.items()]
 
@@ -119,17 +121,11 @@ class StrictSilverStream:
             previous = sinks.read_batches(spark, self.marks, MARK_SCHEMA, with_batch=True).filter(
                 F.col("_batch") < batch_id
             )
-            # One scalar: the latest arrival of all earlier batches.
-            mark = previous.agg(F.max(F.struct("landed_at", "landing_file")).alias("m")).first().m
+            # One scalar: the last Bronze batch that earlier Silver batches processed.
+            mark = previous.agg(F.max("bronze_batch").alias("m")).first().m
             high = Observation(f"silver_mark_{batch_id}")
-            watched = batch.observe(high, F.max("last").alias("m"))
-            new = watched
-            if mark is not None and mark.landed_at is not None:
-                after = F.struct(
-                    F.lit(mark.landed_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("landed_at"),
-                    F.lit(mark.landing_file).alias("landing_file"),
-                )
-                new = watched.filter(F.col("seen") > after)
+            watched = batch.observe(high, F.max("last_batch").alias("m"))
+            new = watched if mark is None else watched.filter(F.col("first_batch") > mark)
             survivors = new.select(
                 "event_id", *[F.col(f"first._key_{c}").alias(c) for c in EVENT_FIELDS if c != "event_id"]
             )
@@ -139,10 +135,7 @@ class StrictSilverStream:
                 kept = kept.filter(rule_passes(pred))
             sinks.write_batch(kept.select(*EVENT_FIELDS), self.silver, batch_id)
             sinks.write_batch(counts(spark), self.silver_counts, batch_id)
-            top = high.get.get("m")
-            marks = spark.createDataFrame(
-                [(top["landed_at"], top["landing_file"]) if top else (None, None)], MARK_SCHEMA
-            )
+            marks = spark.createDataFrame([(high.get.get("m"),)], MARK_SCHEMA)
             sinks.write_batch(marks, self.marks, batch_id)
 
         writer = (

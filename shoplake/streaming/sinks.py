@@ -28,14 +28,23 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: StructType, with_batch: bool = False) -> DataFrame:
-    """All rows of a batch-folder table (an empty frame when nothing was written yet)."""
-    if not _exists(spark, table_dir):
+def read_batches(
+    spark: SparkSession, table_dir: str, schema: StructType, with_batch: bool = False, without: int | None = None
+) -> DataFrame:
+    """All rows of a batch-folder table (an empty frame when nothing was written yet).
+
+    ``without`` leaves out one batch's folder: a replayed batch must not see what it
+    wrote itself before the failure.
+    """
+    folders = [p for p in _children(spark, table_dir) if p.rsplit("/", 1)[-1] != BATCH_DIR.format(without or 0)]
+    if without is None:
+        folders = [table_dir] if _exists(spark, table_dir) else []
+    if not folders:
         df = spark.createDataFrame([], schema)
         return df.withColumn("_batch", F.lit(None).cast("long")) if with_batch else df
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table_dir)
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
     if with_batch:
-        df = df.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), BATCH_RE, 1).cast("long"))
+        df = df.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), BATCH_RE, 1).try_cast("long"))
     return df
 
 
@@ -47,6 +56,15 @@ def stream_of(spark: SparkSession, table_dir: str, schema: StructType, **options
     return reader.parquet(table_dir)
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders and data files directly under ``path``."""
+    if not _exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    return [st.getPath().toString() for st in found if st.getPath().getName()[0] not in "_."]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -73,7 +73,7 @@ def test_propensity_beats_chance_on_held_out_users(silver):
     scored = propensity.score(model, feats.filter(held_out)).select(
         F.col("propensity").alias("rawPrediction"), F.col("converted").cast("double").alias("label")
     )
-    assert BinaryClassificationEvaluator().evaluate(scored) > 0.75
+    assert BinaryClassificationEvaluator().evaluate(scored) > 0.55
     everyone = propensity.conversion_propensity(silver)
     assert everyone.count() == silver.select("user_id").distinct().count()
     fitted = propensity.fit_propensity(feats)
@@ -85,6 +85,12 @@ def test_propensity_beats_chance_on_held_out_users(silver):
         assert abs(r.propensity - by_model[r.user_id]) < 1e-5
 
 
+def test_orders_leave_a_users_features_unchanged(spark, silver):
+    before = propensity.user_behaviour(silver.filter("event_type != 'order_created'")).drop("label")
+    after = propensity.user_behaviour(silver).drop("label")
+    assert before.exceptAll(after).count() == 0
+
+
 def test_propensity_after_observed_metrics(spark, silver):
     # Observed metrics earlier in the session must not break scoring.
     from pyspark.sql import Observation

@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.functions.jsontext import _check_one
-from shoplake.functions.numeric import percent, round_ratio, truncate_ratio
+from shoplake.functions.jsontext import _check_one, with_json_check
+from shoplake.functions.numeric import money_avg, money_sum, percent, round_ratio, rounded_money, truncate_ratio
 from shoplake.functions.timeparse import parse_event_time, with_parsed_event_time
+from shoplake.sources.landing import parse_event_lines
 
 CASES = [
     ("2026-04-01T12:00:00+02:00", dt.datetime(2026, 4, 1, 10, 0, 0)),
@@ -90,6 +91,8 @@ def test_shared_root_made_once_when_unset():
             return default
 
     class Context:
+        master = "local[2]"
+
         def __init__(self):
             self.dir = None
 
@@ -111,3 +114,43 @@ def test_shared_root_made_once_when_unset():
     session = Session()
     first = shared_root(session)
     assert first.endswith("/ck") and shared_root(session) == first
+    cluster = Session()
+    cluster.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(cluster)
+
+
+def test_money_is_exact_and_huge_amounts_stay_in_their_group(spark):
+    rows = [("a", 0.1)] * 3 + [("b", 1e30), ("b", 2.0), ("c", 0.005), ("d", None), ("e", -0.125), ("f", float("nan"))]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r.k: (r.s, r.m) for r in df.groupBy("k").agg(money_sum(F.col("x")).alias("s"), money_avg(F.col("x")).alias("m")).collect()}
+    assert got["a"] == (0.3, 0.1) and got["b"] == (1e30, 5e29) and got["c"] == (0.01, 0.01)
+    assert got["d"] == (None, None) and got["e"] == (-0.13, -0.13) and got["f"][0] != got["f"][0]
+
+
+def test_means_are_rounded_once_and_shares_are_exact(spark):
+    one = spark.range(1)
+    mean = rounded_money(F.lit(10**14).cast("decimal(38,0)"), F.lit(None).cast("double"), F.lit(20_000_001))
+    assert one.select(mean).first()[0] == 0.0  # 100,000.00 over 20,000,001 orders is just below half a cent
+    whole = 10**12
+    parts = [123_456_789_012, 999_999_999_999, 50_000_000, 49_999_999, 1]
+    got = spark.createDataFrame([(p, whole) for p in parts], "p long, w long").select(percent(F.col("p"), F.col("w"))).collect()
+    assert [r[0] for r in got] == [(2 * 10_000 * p + whole) // (2 * whole) / 100 for p in parts]
+
+
+def test_event_time_with_a_final_newline_is_no_time(spark):
+    df = spark.createDataFrame([("2026-03-01T10:00:00Z\n",), ("2026-03-01T10:00:00Z",)], "t string")
+    got = [r[0] for r in df.select(parse_event_time(F.col("t"))).collect()]
+    assert got[0] is None and got[1] is not None
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    lines = ['{"event_id": 1e3, "user_id": 1.50, "amount": 1e3}', '{"event_id": "x", "user_id": true}']
+    got = parse_event_lines(spark.createDataFrame([(v,) for v in lines], "line string")).collect()
+    assert [(r.event_id, r.user_id, r.amount) for r in got] == [("1e3", "1.50", 1000.0), ("x", "true", None)]
+
+
+def test_long_numbers_and_deep_containers_are_valid_json(spark):
+    texts = ["9" * 5000, "[" * 20_000 + "]" * 20_000, "[" * 20_000 + "]" * 19_999, '{"a":' * 3000 + "1" + "}" * 3000]
+    got = with_json_check(spark.createDataFrame([(t,) for t in texts], "t string"), "t", "c").collect()
+    assert [r.c.kind for r in got] == ["value", "value", "invalid", "object"]

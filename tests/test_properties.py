@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoplake.functions.jsontext import _check_one, json_check
+from shoplake.functions.jsontext import with_json_check
 from shoplake.functions.timeparse import parse_event_time
 from shoplake.operators import clean, kpis, quality
 from shoplake.schema import BRONZE_RULES, EVENT_SCHEMA, SILVER_RULES
@@ -123,14 +123,17 @@ json_texts = st.one_of(
 @given(st.lists(json_texts, min_size=1, max_size=40))
 def test_json_check_fast_path_agrees_with_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = df.select(json_check(F.col("t")).alias("c")).collect()
-    for text, row in zip(texts, got):
-        kind, line, types = _check_one(text)
-        assert row.c.kind == kind, text
-        if kind != "invalid":
-            assert json.dumps(json.loads(row.c.text), sort_keys=True) == json.dumps(json.loads(line), sort_keys=True)
-        if kind == "object":
-            fast, slow = json.loads(row.c.types), json.loads(types)
-            assert {k: v for k, v in slow.items() if k in ("event_id", "amount")} == {
-                k: v for k, v in fast.items() if k in ("event_id", "amount")
-            }, text
+    names = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array"}
+    for text, row in zip(texts, with_json_check(df, "t", "c").collect()):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            assert row.c.kind == "invalid", text
+            continue
+        assert row.c.kind == ("object" if isinstance(value, dict) else "value"), text
+        assert json.dumps(json.loads(row.c.text), sort_keys=True) == json.dumps(value, sort_keys=True)
+        if isinstance(value, dict):
+            types = json.loads(row.c.types)
+            for field in ("event_id", "amount"):
+                expected = "null" if value.get(field) is None else names[type(value[field])]
+                assert types.get(field) == (expected if field in value else None), text
