@@ -29,7 +29,7 @@ CHUNK_BYTES = 256
 #: Bytes that decide where a chunk ends.
 ROLLING_WINDOW = 16
 #: Entries that a worker keeps per generation of its word and chunk caches.
-CACHED_WORDS, CACHED_CHUNKS = 300_000, 40_000
+CACHED_WORDS, CACHED_CHUNKS = 200_000, 30_000
 
 _SCATTER = wordhash.mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 

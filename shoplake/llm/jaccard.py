@@ -25,7 +25,7 @@ from shoplake.llm.components import connected_components
 from shoplake.llm.tables import by_group, stored, text_session, without
 
 #: Shingles that are counted together before rare ones are forgotten (memory of a task).
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 2_000_000
 #: Most frequent shingles that every task gets, 8 bytes each; others are tried in hash order.
 FREQUENT_SHINGLES = 200_000
 #: Documents of a family in one block.
