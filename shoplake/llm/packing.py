@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -27,7 +26,8 @@ from shoplake.llm.tables import text_session
 CONTEXT_LENGTH, BLOCK_TOKENS = 2048, 4_000_000
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
+#: White space other than single blanks and line breaks between words.
+_UNEVEN_SPACE = ["  ", "\n\n", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 SCHEMA = (
     "input_ids binary, position_ids binary, cumulative_lengths array<int>, "
     "segments array<struct<doc_id:long,first_token:long>>"
@@ -99,7 +99,7 @@ class TextEncoder:
         return array(self.type_code, self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        if _UNEVEN_SPACE.search(text):
+        if text != text.strip() or any(space in text for space in _UNEVEN_SPACE):
             ids = self._encode(text)  # only a single blank between words always starts a new piece
         else:
             first, *others = text.split(" ")
