@@ -59,6 +59,12 @@ def epoch_seconds(ts: Column) -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 
+def floor_time(ts: Column, micros: int) -> Column:
+    """The start of the slot of ``micros`` microseconds, counted from the epoch, that holds ``ts``."""
+    since_epoch = epoch_micros(ts)
+    return F.timestamp_add("MICROSECOND", since_epoch - F.pmod(since_epoch, F.lit(micros)), F.expr(EPOCH_NTZ))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a ``TIMESTAMP_NTZ``."""
     return F.to_date(ts)

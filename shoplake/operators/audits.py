@@ -69,6 +69,33 @@ def landing_lag_by_date(bronze: DataFrame, late_hours: int = 24) -> DataFrame:
     )
 
 
+def arrival_volume_check(bronze: DataFrame) -> DataFrame:
+    """Events per arrival date against the mean of the seven dates before it.
+
+    Dates without arrivals count as zero. ``LOW`` is under half the mean, ``HIGH`` over
+    twice the mean; the first seven dates have neither mean nor status. The window runs
+    over one row per date.
+    """
+    per_date = bronze.groupBy(F.to_date("landed_at").alias("arrival_date")).agg(F.count(F.lit(1)).alias("_rows"))
+    per_date = per_date.filter(F.col("arrival_date").isNotNull())
+    span = per_date.agg(F.min("arrival_date").alias("_from"), F.max("arrival_date").alias("_to"))
+    calendar = span.select(F.explode(F.sequence("_from", "_to")).alias("arrival_date"))
+    filled = calendar.join(per_date, "arrival_date", "left").select(
+        "arrival_date", F.coalesce("_rows", F.lit(0)).cast("long").alias("events")
+    )
+    week_before = Window.orderBy("arrival_date").rowsBetween(-7, -1)
+    week = F.when(F.count("events").over(week_before) == 7, F.sum("events").over(week_before))
+    return filled.withColumn("_week", week).select(
+        "arrival_date",
+        "events",
+        round_ratio(F.col("_week"), F.lit(7)).alias("baseline"),
+        F.when(F.col("events") * 14 < F.col("_week"), "LOW")
+        .when(F.col("events") * 7 > F.col("_week") * 2, "HIGH")
+        .when(F.col("_week").isNotNull(), "OK")
+        .alias("status"),
+    )
+
+
 def repeated_order_ids(silver: DataFrame) -> DataFrame:
     """Order ids carried by two or more Silver order events, with users and exact total."""
     orders = silver.filter((F.col("event_type") == "order_created") & F.col("order_id").isNotNull())

@@ -39,21 +39,26 @@ def survivor_order(columns: list[str]) -> list:
     return fields
 
 
-def dedupe_events(bronze: DataFrame, keys: tuple[str, ...] = ("event_id",), with_copies: bool = False) -> DataFrame:
+def dedupe_events(
+    bronze: DataFrame, keys: tuple[str, ...] = ("event_id",), with_copies: bool = False, smallest: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per event id, keeping the repeatable survivor; ``event_ts`` parsed.
 
     All null ids form one group. With ``with_copies`` the result carries ``copies``,
-    the number of rows of the survivor's group.
+    the number of rows of the survivor's group. ``smallest`` names further columns to
+    carry, each with its smallest value among the rows equal to the survivor (the first
+    named decides).
     """
     parsed = with_parsed_event_time(bronze)
     order_cols = [c for c in ["event_ts"] + _TIE_BREAK if c not in keys]
     # The sort keys are the event columns themselves, so the winning struct is also the row.
-    ordering = F.struct(*survivor_order(order_cols))
+    ordering = F.struct(*survivor_order([*order_cols, *smallest]))
     aggs = [F.min(ordering).alias("_survivor")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     grouped = parsed.groupBy(*keys).agg(*aggs)
     cols = [F.col(c) if c in keys else F.col(f"_survivor._key_{c}").alias(c) for c in EVENT_FIELDS]
+    cols += [F.col(f"_survivor._key_{c}").alias(c) for c in smallest]
     if with_copies:
         cols.append(F.col("copies"))
     return grouped.select(*cols)

@@ -49,6 +49,39 @@ def conversion_summary(users: DataFrame) -> DataFrame:
     return totals.withColumn("conversion_pct", truncate_ratio(F.col("converted_users") * 100, F.col("total_users")))
 
 
+def late_arrival_impact(silver: DataFrame) -> DataFrame:
+    """Per event day, the rows and revenue that landed after that day's job had run.
+
+    ``silver`` carries ``landing_date``, the day on which each row first landed.
+    """
+    day = utc_date(F.col("event_ts"))
+    late = F.coalesce(F.col("landing_date").try_cast("date") > day, F.lit(False))
+    amount = F.when(_is("order_created"), F.col("amount"))
+    return silver.groupBy(day.alias("event_date")).agg(
+        F.count(F.lit(1)).cast("long").alias("silver_rows"),
+        F.count_if(late).cast("long").alias("late_rows"),
+        money_sum(amount).alias("revenue"),
+        money_sum(F.when(late, amount)).alias("late_revenue"),
+    )
+
+
+def feed_comparison(feeds: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """One row per feed, from its Bronze and basic Silver: sizes, conversion and revenue."""
+    rows = None
+    for name, (bronze, silver) in feeds.items():
+        size = [df.agg(F.count(F.lit(1)).cast("long")).scalar() for df in (bronze, silver)]
+        revenue = silver.filter(_is("order_created")).agg(money_sum(F.col("amount"))).scalar()
+        row = conversion_summary(user_conversion(silver)).select(
+            F.lit(name).alias("feed"),
+            size[0].alias("bronze_rows"),
+            size[1].alias("silver_rows"),
+            "total_users", "converted_users", "conversion_pct",
+            revenue.alias("revenue"),
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
 def revenue_by(silver: DataFrame, keys: list) -> DataFrame:
     """Revenue, order count and average basket of order events per ``keys``."""
     orders = silver.filter(_is("order_created"))

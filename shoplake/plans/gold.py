@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import approx, kpis
+from shoplake.operators import approx, behaviour, clean, kpis
 from shoplake.plans import inputs
 from shoplake.plans.publish import publish
+from shoplake.session import write_and_read
 
 
 def user_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +140,34 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that viewed, carted and ordered, per device type (basic Silver)."""
     return kpis.session_funnel(inputs.silver_basic(spark, data_dir))
+
+
+def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic Silver rows and revenue per event day that landed after the day's job had run."""
+    deduped = clean.dedupe_events(inputs.bronze(spark, data_dir), smallest=("landing_date",))
+    return kpis.late_arrival_impact(clean.basic_filter(deduped))
+
+
+def user_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits, split where they pause for over ``gap_minutes`` (basic Silver)."""
+    return behaviour.user_visits(inputs.silver_basic(spark, data_dir), gap_minutes)
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users first seen in a week are active in each later week (basic Silver)."""
+    return behaviour.weekly_retention(inputs.silver_basic(spark, data_dir))
+
+
+def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that users put in their carts and have not ordered since (basic Silver)."""
+    return behaviour.open_carts(inputs.silver_basic(spark, data_dir))
+
+
+def products_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs in the same users' carts, with their lift over chance (basic Silver)."""
+    return behaviour.products_carted_together(write_and_read(inputs.silver_basic(spark, data_dir), "carts"))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each user that they have not ordered yet (basic Silver)."""
+    return behaviour.product_recommendations(write_and_read(inputs.silver_basic(spark, data_dir), "recommendations"))

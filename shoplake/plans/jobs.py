@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import clean, freshness, kpis
-from shoplake.schema import BRONZE_TABLE, SILVER_TABLE
+from shoplake.schema import BRONZE_TABLE, EVENT_FIELDS, SILVER_TABLE
 from shoplake.sources import tables
 from shoplake.streaming import ingest, sinks
 from shoplake.streaming.landing import RecordLanding
@@ -136,3 +137,17 @@ def run_stream_ingest(spark: SparkSession, batches_stream: DataFrame, root: str)
     bronze_dir = os.path.join(root, "stream_bronze")
     ingest.ingest_landing(spark, landing.landing_dir, bronze_dir, os.path.join(root, "_checkpoints", "stream_ingest"))
     return ingest.read_bronze(spark, bronze_dir)
+
+
+def compare_feeds(spark: SparkSession, feeds: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Clean each Bronze feed, and all of them combined, into its own Silver table, and
+    compare their sizes and KPIs. An event that came through two feeds counts once in
+    ``combined``."""
+    events = {name: bronze.select(*EVENT_FIELDS) for name, bronze in feeds.items()}
+    events["combined"] = reduce(DataFrame.unionByName, events.values())
+    cleaned = {}
+    for name, bronze in events.items():
+        table = f"silver.events_{name}"
+        tables.overwrite_table(clean.silver_basic(bronze), warehouse, table)
+        cleaned[name] = (bronze, tables.read_table(spark, warehouse, table))
+    return kpis.feed_comparison(cleaned)

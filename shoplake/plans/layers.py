@@ -107,3 +107,7 @@ def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids carried by more than one basic Silver order event."""
     return audits.repeated_order_ids(inputs.silver_basic(spark, data_dir))
 
+
+def arrival_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per arrival date, flagged when far from the week before."""
+    return audits.arrival_volume_check(inputs.bronze(spark, data_dir))

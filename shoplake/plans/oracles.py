@@ -295,6 +295,61 @@ WHERE coalesce(event_type IN ('page_view', 'add_to_cart', 'order_created'), fals
   AND coalesce(amount IS NULL OR amount > 0, false)"""
 
 
+ARRIVAL_VOLUME_CHECK = """WITH days AS (SELECT landed_at::DATE AS d, count(*) AS n FROM landed_events WHERE landed_at IS NOT NULL GROUP BY 1),
+calendar AS (SELECT unnest(generate_series((SELECT min(d) FROM days), (SELECT max(d) FROM days), INTERVAL 1 DAY))::DATE AS d),
+filled AS (SELECT c.d, coalesce(n, 0) AS n FROM calendar c LEFT JOIN days USING (d)),
+based AS (SELECT a.d, a.n, (SELECT sum(b.n) FROM filled b WHERE b.d BETWEEN a.d - 7 AND a.d - 1) AS week,
+  a.d - 7 >= (SELECT min(d) FROM filled) AS full_week FROM filled a)
+SELECT d AS arrival_date, n::BIGINT AS events,
+  CASE WHEN full_week THEN ((week * 200 + 7) // 14) / 100.0 END AS baseline,
+  CASE WHEN NOT full_week THEN NULL WHEN n < week / 7.0 / 2 THEN 'LOW' WHEN n > week / 7.0 * 2 THEN 'HIGH' ELSE 'OK' END AS status
+FROM based"""
+
+LATE_ARRIVAL_IMPACT = f"""{_SILVERS},
+arrived AS (SELECT event_id, event_type, {_PARSED_TS} AS event_ts, user_id, session_id, product_id, order_id, device_type,
+  country, amount, currency, min(landing_date)::DATE AS landed FROM landed_events GROUP BY ALL),
+rows AS (SELECT b.event_ts::DATE AS event_date, CASE WHEN b.event_type = 'order_created' THEN b.amount END AS amount,
+    a.landed > b.event_ts::DATE AS late
+  FROM basic b JOIN arrived a ON {" AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in _EVENT_COLS.split(", "))})
+SELECT event_date, count(*)::BIGINT AS silver_rows, (count(*) FILTER (WHERE late))::BIGINT AS late_rows,
+  {_money_sum('amount')} AS revenue, {_money_sum('(CASE WHEN late THEN amount END)')} AS late_revenue
+FROM rows GROUP BY event_date"""
+
+USER_VISITS = f"""{_SILVERS},
+marked AS (SELECT *, coalesce(event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE, true) AS starts
+  FROM basic WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit FROM marked)
+SELECT user_id, min(event_ts) AS started_at, max(event_ts) AS ended_at,
+  count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+  count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_adds,
+  count(*) FILTER (WHERE event_type = 'order_created') AS orders
+FROM numbered GROUP BY user_id, visit"""
+
+WEEKLY_RETENTION = f"""{_SILVERS},
+active AS (SELECT user_id, date_trunc('week', event_ts)::DATE AS week FROM basic GROUP BY ALL),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, count(*) AS active_users,
+  {_pct('count(*)', 'any_value(users)')} AS retention_pct
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week"""
+
+OPEN_CARTS = f"""{_SILVERS}
+SELECT user_id, product_id, count(*) AS cart_adds, min(event_ts) AS first_added_at, max(event_ts) AS last_added_at
+FROM basic c WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM basic o WHERE o.event_type = 'order_created' AND o.user_id = c.user_id AND o.product_id = c.product_id
+    AND o.event_ts >= c.event_ts)
+GROUP BY user_id, product_id"""
+
+PRODUCTS_CARTED_TOGETHER = f"""{_SILVERS},
+added AS (SELECT DISTINCT user_id, product_id FROM basic WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL),
+per_product AS (SELECT product_id, count(*) AS n FROM added GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS users,
+  count(*) * (SELECT count(DISTINCT user_id) FROM added)::DOUBLE / (any_value(x.n) * any_value(y.n)) AS lift
+FROM added a JOIN added b ON a.user_id = b.user_id AND a.product_id < b.product_id
+JOIN per_product x ON x.product_id = a.product_id JOIN per_product y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""
+
+
 def all_sql() -> dict[str, str]:
     """The SQL statement of each job, by job name."""
     return {
@@ -336,4 +391,10 @@ def all_sql() -> dict[str, str]:
         "apply_quality_rules": APPLY_QUALITY_RULES,
         "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
         "session_funnel": SESSION_FUNNEL,
+        "arrival_volume_check": ARRIVAL_VOLUME_CHECK,
+        "late_arrival_impact": LATE_ARRIVAL_IMPACT,
+        "user_visits": USER_VISITS,
+        "weekly_retention": WEEKLY_RETENTION,
+        "open_carts": OPEN_CARTS,
+        "products_carted_together": PRODUCTS_CARTED_TOGETHER,
     }

@@ -44,6 +44,12 @@ JOBS = {
     "apply_quality_rules": layers.apply_quality_rules,
     "repeat_purchase_rate": gold.repeat_purchase_rate,
     "session_funnel": gold.session_funnel,
+    "arrival_volume_check": layers.arrival_volume_check,
+    "late_arrival_impact": gold.late_arrival_impact,
+    "user_visits": gold.user_visits,
+    "weekly_retention": gold.weekly_retention,
+    "open_carts": gold.open_carts,
+    "products_carted_together": gold.products_carted_together,
     "layer_stats": monitoring.layer_stats,
     "freshness_status": monitoring.freshness_status,
     "record_delivery_dedupe": records.record_delivery_dedupe,
