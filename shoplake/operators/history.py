@@ -26,6 +26,9 @@ from shoplake.functions.timeparse import with_parsed_event_time
 from shoplake.operators.clean import survivor_order
 from shoplake.schema import EVENT_FIELDS, EVENT_TYPES, SILVER_RULES
 
+#: A schedule of up to this many days (a few numbers each) is sent to every task; a longer one is joined by shuffle.
+BROADCAST_DAYS = 50_000
+
 _ORDER_COLS = ["event_ts"] + [f for f in EVENT_FIELDS if f not in ("event_id", "event_ts")]
 
 
@@ -164,49 +167,62 @@ def daily_incremental_runs(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _with_check_number(bronze: DataFrame, instants: DataFrame) -> DataFrame:
+    """Bronze rows with ``_check``, the number of the first check that sees them.
+
+    ``instants`` numbers the check times from 1. They are grouped by day, so a row meets
+    the few checks of its own day in an equality join. Rows that landed after the last
+    check are dropped: no check sees them.
+    """
+    day = F.to_date("checked_at")
+    per_day = instants.groupBy(day.alias("_day")).agg(F.collect_list("checked_at").alias("_times"))
+    span = instants.agg(F.min(day).alias("_from"), F.max(day).alias("_to"))
+    days = span.select(F.explode(F.sequence("_from", "_to")).alias("_day")).join(per_day, "_day", "left")
+    days = days.withColumn("_times", F.coalesce("_times", F.array().cast("array<timestamp_ntz>")))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum(F.size("_times")).over(earlier), F.lit(0)))
+    if days.count() <= BROADCAST_DAYS:
+        days = F.broadcast(days)
+    joined = bronze.withColumn("_day", F.to_date("landed_at")).join(days, "_day", "left")
+    missed = F.size(F.filter("_times", lambda t: t < F.col("landed_at")))
+    first = instants.agg(F.min("checked_at")).scalar()
+    number = F.when(F.col("_before").isNotNull(), F.col("_before") + missed + 1).when(F.col("landed_at") <= first, 1)
+    last = instants.agg(F.max("_check")).scalar()
+    return joined.withColumn("_check", number.cast("int")).filter(F.col("_check") <= last).drop("_day", "_times", "_before")
+
+
 def freshness_history(bronze: DataFrame, checks: DataFrame) -> DataFrame:
     """Every scheduled freshness check replayed against the rows landed by its time.
 
-    Arrival points are first bucketed into check intervals ``(previous check, check]``
-    with a broadcast range join against the check instants - a fixed-size schedule -
-    so the accumulation runs over the checks, not over every arrival.
+    Each row is first given the number of the check that sees it first. Survivors are then
+    found per id and check, so an id, or the group without ids, has at most one row per
+    check, and running totals over the checks give the layers' state at each.
     """
     from shoplake.operators.freshness import hours_since, status_of
 
-    instants = checks.select("checked_at").distinct()
     by_time = Window.orderBy("checked_at")
-    intervals = instants.withColumn("prev", F.lag("checked_at").over(by_time))
+    instants = checks.select("checked_at").filter(F.col("checked_at").isNotNull()).distinct()
+    instants = instants.withColumn("_check", F.row_number().over(by_time))
+    seen = _with_check_number(bronze, instants)
 
-    def bucket(df: DataFrame, col: str) -> DataFrame:
-        cond = (F.col(col) <= F.col("checked_at")) & (F.col("prev").isNull() | (F.col(col) > F.col("prev")))
-        return df.join(F.broadcast(intervals), cond, "inner").drop("prev")
-
-    parsed = with_parsed_event_time(bronze.select("event_ts", "landed_at"))
-    per_arrival = parsed.groupBy("landed_at").agg(F.count(F.lit(1)).alias("rows"), F.max("event_ts").alias("last"))
-    bronze_b = bucket(per_arrival, "landed_at").groupBy("checked_at").agg(
-        F.sum("rows").alias("rows"), F.max("last").alias("last")
+    bronze_rows = with_parsed_event_time(seen.select("event_ts", "_check")).groupBy("_check").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("event_ts").alias("last")
     )
-
-    changes = survivor_changes(bronze, "landed_at")
-    silver_deltas = changes.select(
-        "arrival", (_flag(basic_valid("new")) - _flag(basic_valid("old"))).alias("d")
-    ).groupBy("arrival").agg(F.sum("d").alias("d"))
-    silver_b = bucket(silver_deltas, "arrival").groupBy("checked_at").agg(F.sum("d").alias("rows"))
-    valid = changes.filter(basic_valid("new")).select("arrival", "until", _field("new", "event_ts").alias("ts"))
-    lasting = bucket(valid.filter(F.col("until").isNull()).groupBy("arrival").agg(F.max("ts").alias("ts")), "arrival")
-    lasting = lasting.groupBy("checked_at").agg(F.max("ts").alias("lasting"))
-    passing = valid.filter(F.col("until").isNotNull()).join(
-        F.broadcast(instants),
-        (F.col("arrival") <= F.col("checked_at")) & (F.col("checked_at") < F.col("until")),
-    ).groupBy("checked_at").agg(F.max("ts").alias("passing"))
-
-    upto = Window.orderBy("checked_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    series = (
-        instants.join(bronze_b, "checked_at", "left")
-        .join(silver_b.withColumnRenamed("rows", "silver_rows"), "checked_at", "left")
-        .join(lasting, "checked_at", "left")
-        .join(passing, "checked_at", "left")
+    changes = survivor_changes(seen, "_check")
+    kept_ts = F.when(basic_valid("new"), _field("new", "event_ts"))
+    spans = changes.groupBy("arrival", "until").agg(
+        F.sum(_flag(basic_valid("new")) - _flag(basic_valid("old"))).alias("d"), F.max(kept_ts).alias("ts")
     )
+    silver_rows = spans.groupBy(F.col("arrival").alias("_check")).agg(
+        F.sum("d").alias("silver_rows"), F.max(F.when(F.col("until").isNull(), F.col("ts"))).alias("lasting")
+    )
+    # Survivors that a later copy replaced count for the checks in between only.
+    passing = spans.filter(F.col("until").isNotNull() & F.col("ts").isNotNull()).select(
+        F.explode(F.sequence(F.col("arrival"), F.col("until") - 1)).alias("_check"), "ts"
+    ).groupBy("_check").agg(F.max("ts").alias("passing"))
+
+    upto = Window.orderBy("_check").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = instants.join(bronze_rows, "_check", "left").join(silver_rows, "_check", "left").join(passing, "_check", "left")
     series = series.select(
         "checked_at",
         F.coalesce(F.sum("rows").over(upto), F.lit(0)).cast("long").alias("bronze_rows"),

@@ -58,3 +58,9 @@ def test_freshness_history_matches_rebuild_per_check(spark, data_root, dataset):
             expected.status,
         ), c
     bronze.unpersist()
+
+
+def test_freshness_history_compares_rows_with_checks_by_equality(spark, data_root, capsys):
+    history.freshness_history(spark, os.path.join(data_root, "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
