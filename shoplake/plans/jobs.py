@@ -7,8 +7,10 @@ Tables live under a warehouse folder as ``<layer>/<table>``.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,22 +52,22 @@ def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return tables.read_table(spark, warehouse, name)
 
 
-def freshness_monitor(spark: SparkSession, warehouse: str, bronze: DataFrame, silver: DataFrame, checked_at) -> DataFrame:
-    """Record the freshness of Bronze and Silver at ``checked_at``, then gate on it.
+def freshness_monitor(spark: SparkSession, warehouse: str, bronze: DataFrame, silver: DataFrame, checked_at=None) -> DataFrame:
+    """Record the freshness of Bronze and Silver at ``checked_at`` (now, if not given), then gate on it.
 
     The report is computed once, appended to the history table, read back, and only
     then checked: failing checks are recorded too, and the stored and gated rows
-    share one check time. Raises :class:`freshness.StaleLayersError` naming every
-    stale layer.
+    share one check time and run id. Raises :class:`freshness.StaleLayersError` naming
+    every stale layer.
     """
+    checked_at = checked_at or dt.datetime.now(dt.timezone.utc)
+    run_id = uuid.uuid4().hex
     report = freshness.with_status(freshness.layer_stats(bronze, silver), freshness.ntz_literal(checked_at))
     report = report.select(
         "layer", "table_name", "row_count", "last_event_ts", "checked_at", "hours_since_last_event", "status"
     )
-    tables.append_table(report, warehouse, FRESHNESS_TABLE)
-    recorded = tables.read_table(spark, warehouse, FRESHNESS_TABLE).filter(
-        F.col("checked_at") == freshness.ntz_literal(checked_at)
-    )
+    history = tables.append_evolving(spark, report.withColumn("run_id", F.lit(run_id)), warehouse, FRESHNESS_TABLE)
+    recorded = history.filter(F.col("run_id") == run_id).select(*report.columns)
     freshness.assert_fresh(recorded)
     return recorded
 
@@ -74,7 +76,7 @@ def run_basic_job(
     spark: SparkSession,
     landing_dir: str,
     warehouse: str,
-    checked_at,
+    checked_at=None,
     arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest new landing files, rebuild basic Silver and Gold, record freshness and gate.

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.records import classify_records, explode_batches
@@ -37,18 +37,17 @@ class RecordLanding:
         self.checkpoint = os.path.join(root, "_checkpoints", "landing")
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify_records(explode_batches(batch))
+        classified = classify_records(explode_batches(batch)).persist()  # decoded once for both writes
         good = classified.filter(F.col("reason").isNull())
-        by_delivery = Window.partitionBy("batch_id").orderBy("position")
         lines = good.select(
             F.date_format(F.col("invoked_at"), "yyyy-MM-dd").alias("date"),
             F.col("batch_id").alias("batch"),
-            F.row_number().over(by_delivery).alias("_line"),
+            "position",
             F.col("payload").alias("value"),
         )
         (
             lines.repartition("date", "batch")
-            .sortWithinPartitions("date", "batch", "_line")
+            .sortWithinPartitions("date", "batch", "position")
             .select("date", "batch", "value")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -60,6 +59,7 @@ class RecordLanding:
             "batch_id", "shard_id", "sequence_number", "reason"
         )
         sinks.write_batch(rejected, self.quarantine_dir, batch_id)
+        classified.unpersist()
 
     def run(self, spark: SparkSession, batches_stream: DataFrame):
         """Land every delivered batch not yet landed (``availableNow``)."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import freshness
+from shoplake.plans import jobs
 
 CHECK = dt.datetime(2026, 6, 20, 21, 28, 44)
 
@@ -46,3 +47,19 @@ def test_gate_names_stale_layers(spark):
     with pytest.raises(freshness.StaleLayersError, match="Bronze"):
         freshness.assert_fresh(report)
     freshness.assert_fresh(report.filter(F.col("layer") == "Silver"))
+
+
+def test_monitor_gates_on_its_own_run_only(spark, tmp_path):
+    # Made up for the test: one old and one new event, checked twice at the same instant.
+    def layer(time):
+        return spark.createDataFrame([(time,)], "event_ts string")
+
+    old, new = layer("2026-01-01T00:00:00Z"), layer("2026-06-09T00:00:00Z")
+    with pytest.raises(freshness.StaleLayersError, match="Silver"):
+        jobs.freshness_monitor(spark, str(tmp_path), new, old, "2026-06-10T00:00:00Z")
+    rows = jobs.freshness_monitor(spark, str(tmp_path), new, new, "2026-06-10T00:00:00Z").collect()
+    assert sorted((r.layer, r.row_count, r.hours_since_last_event, r.status) for r in rows) == [
+        ("Bronze", 1, 24.0, "OK"), ("Silver", 1, 24.0, "OK")
+    ]
+    with pytest.raises(freshness.StaleLayersError, match="Bronze.*Silver"):
+        jobs.freshness_monitor(spark, str(tmp_path), old, old)
