@@ -5,7 +5,7 @@
    grouped by those shingles, and pairs that a length or histogram bound rules out are
    dropped without seeing the sets. What remains connected is a family.
 3. Within a family a T-occurrence search finds the real links: short inverted lists
-   are merged, long ones are only probed for the candidates (DivideSkip).
+   are merged through a heap, long ones are only probed for the candidates (DivideSkip).
 
 Which shingles count as frequent only sets the order in which they are tried, never the
 result. Families larger than a block are compared block against block.
@@ -13,7 +13,9 @@ result. Families larger than a block are compared block against block.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -334,10 +336,13 @@ class ListIndex:
         lengths = self.starts[lists + 1] - self.starts[lists]
         by_length = lists[np.argsort(lengths, kind="stable")]
         short, long = by_length[: len(lists) - least + 1], by_length[len(lists) - least + 1 :]
-        runs = [self.postings[self.starts[i] : self.starts[i + 1]] - i * self.n for i in short.tolist()]
-        merged = np.bincount(np.concatenate(runs), minlength=self.n)
+        runs = (self.postings[self.starts[i] : self.starts[i + 1]] - i * self.n for i in short.tolist())
+        open_runs = [run for run in (r[allowed[r]].tolist() for r in runs) if run]
+        merged = np.zeros(self.n, np.int64)
+        for owner, places in groupby(heapq.merge(*open_runs)):
+            merged[owner] = sum(1 for _ in places)
         needed = required_overlap(len(lists), self.sizes, percent)
-        found = np.flatnonzero((merged > 0) & allowed & (merged + len(long) >= needed))
+        found = np.flatnonzero((merged > 0) & (merged + len(long) >= needed))
         for i in range(0, len(long), 64):
             if not len(found):
                 break
