@@ -6,6 +6,7 @@ longest match at every word shows which words belong to a passage of an item.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +21,8 @@ from shoplake.llm.tables import text_session, without
 #: Words of items in one automaton. More items are searched in further passes.
 AUTOMATON_WORDS = 1_000_000
 _PAIR_BITS = 22
+#: The words that ``wordhash.ALPHANUMERIC`` marks, for finding their places in a text.
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 class ItemAutomaton:
@@ -137,6 +140,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     with equal ids count as one; a null id counts as the text ``null``. Repeated rows are
     returned as often as they occur, and other columns are ignored.
     """
+    return _matches(docs, items, window, [])
+
+
+def _matches(docs: DataFrame, items: DataFrame, window: int, passed_on: list[str]) -> DataFrame:
     spark = text_session(docs.sparkSession).sparkContext
     results = "doc_id long, n_words long, item_ids array<string>, spans array<struct<first:long,last:long>>"
     found = docs.select(
@@ -149,9 +156,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     automata = [spark.broadcast(automaton) for automaton in item_automata(items, window)]
     for automaton in automata[:-1]:
         found = found.mapInArrow(_search(automaton, ["text"]), f"{results}, text string")
-    found = found.mapInArrow(_search(automata[-1], []), results)
+    found = found.mapInArrow(_search(automata[-1], passed_on), ", ".join([results, *(f"{c} string" for c in passed_on)]))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.array_sort("item_ids").alias("item_ids"), "spans")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.array_sort("item_ids").alias("item_ids"), "spans", *passed_on
+    )
 
 
 def item_automata(items: DataFrame, window: int, most_words: int = AUTOMATON_WORDS) -> Iterator[ItemAutomaton]:
@@ -213,3 +222,29 @@ def is_contaminated(least_percent: int = 5) -> F.Column:
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
     """``docs`` without the documents that hold too much of the items; rows without doc_id stay."""
     return without(docs, contamination(docs, items, window).where(is_contaminated()))
+
+
+def cut_passages(docs: DataFrame, items: DataFrame, window: int = 13, longest: int = 50, least_percent: int = 5) -> DataFrame:
+    """(doc_id, text) for every row of ``docs``, with long or frequent passages of the items cut out.
+
+    A span of more than ``longest`` words goes from any text. Where passages make up
+    ``least_percent`` per cent of a text's words or more, all of them go. Everything else,
+    white space and punctuation around a cut included, stays as it is; null stays null.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for i, spans in enumerate(batch.column("spans").to_pylist()):
+                if spans:
+                    places = [m.span() for m in _WORD.finditer(texts[i])]
+                    for span in reversed(spans):
+                        start, end = places[span["first"]][0], places[span["last"]][1]
+                        texts[i] = texts[i][:start] + texts[i][end:]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    long_ones = F.filter("spans", lambda s: s["last"] - s["first"] >= longest)
+    found = _matches(docs, items, window, ["text"]).select(
+        "doc_id", "text", F.when(is_contaminated(least_percent), F.col("spans")).otherwise(long_ones).alias("spans")
+    )
+    return found.mapInArrow(cut, "doc_id long, text string")

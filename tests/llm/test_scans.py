@@ -57,6 +57,15 @@ def test_contaminated_documents_go_and_clean_ones_stay(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_long_or_frequent_passages_are_cut_out(spark):
+    item, filler = ITEMS[0][1], "\u00e9t\u00e9, " * 900
+    short = " ".join(item.split()[:13])
+    rows = [(1, f"Before ({item.upper()}) after."), (2, filler + short), (3, f"{filler}{item}; \u00e9 {short}!"), (4, None), (5, "")]
+    items = spark.createDataFrame(ITEMS[:1], "item_id string, text string")
+    got = dict(tuple(r) for r in contamination.cut_passages(table(spark, rows), items, longest=20).collect())
+    assert got == {1: "Before () after.", 2: filler + short, 3: f"{filler}; \u00e9 {short}!", 4: None, 5: ""}
+
+
 def test_match_spans_are_those_of_a_regular_expression(spark):
     texts = ["", "ab", "xabyabab", "ab\U0001f600ab", "none"]
     found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", match_spans("text", "(?:ab)"))
