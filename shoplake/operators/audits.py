@@ -14,30 +14,34 @@ from pyspark.sql import functions as F
 from shoplake.functions.numeric import money_sum, percent, round_ratio
 from shoplake.functions.timeparse import epoch_micros, parse_event_time
 from shoplake.schema import BRONZE_COLUMNS, EVENT_FIELDS
+from shoplake.session import write_and_read
 
 
 def duplicate_event_report(bronze: DataFrame) -> DataFrame:
     """Event ids found on more than one Bronze row: copies, versions, files, arrival span.
 
     Versions are distinct combinations of the 11 event columns compared as stored
-    (null equals null, NaN equals NaN). They are counted by first reducing to one row
-    per (id, version) - a second partial aggregation - so no id's rows are gathered.
+    (null equals null, NaN equals NaN). The repeated ids are found from the id column
+    alone and stored, so Spark knows their number when it picks the join; only their rows
+    are compared. Versions are counted by first reducing to one row per (id, version) - a
+    second partial aggregation - so no id's rows are gathered.
     """
     with_id = bronze.filter(F.col("event_id").isNotNull())
-    per_version = with_id.groupBy("event_id", *[c for c in EVENT_FIELDS if c != "event_id"]).agg(
+    ids = with_id.groupBy("event_id").count().filter(F.col("count") > 1).select("event_id")
+    repeated = with_id.join(write_and_read(ids, "repeated-ids"), "event_id", "left_semi")
+    per_version = repeated.groupBy("event_id", *[c for c in EVENT_FIELDS if c != "event_id"]).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("landed_at").alias("_first"),
         F.max("landed_at").alias("_last"),
     )
-    files = with_id.groupBy("event_id").agg(F.count_distinct("landing_file").cast("long").alias("files"))
+    files = repeated.groupBy("event_id").agg(F.count_distinct("landing_file").cast("long").alias("files"))
     per_id = per_version.groupBy("event_id").agg(
         F.sum("_rows").cast("long").alias("copies"),
         F.count(F.lit(1)).cast("long").alias("versions"),
         F.min("_first").alias("first_landed_at"),
         F.max("_last").alias("last_landed_at"),
     )
-    dup = per_id.filter(F.col("copies") > 1)
-    return dup.join(files, "event_id").select(
+    return per_id.join(files, "event_id").select(
         "event_id", "copies", "versions", "files", "first_landed_at", "last_landed_at"
     )
 
