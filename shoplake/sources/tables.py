@@ -5,7 +5,7 @@ warehouse root (``<root>/bronze/events``, ``<root>/gold/top_products`` ...), so
 ``layer.table`` name maps to a path and "create the namespace" means creating its
 folder.
 
-An overwrite never deletes: it writes a new version folder (``v<time>-<id>``) and
+An overwrite does not delete: it writes a new version folder (``v<time>-<id>``) and
 readers take the newest version whose write completed (Spark's ``_SUCCESS``
 marker), so a reader never sees a half-written table and a failed overwrite leaves
 the previous version current. Appends add files. Table descriptions and tiers are
@@ -59,12 +59,15 @@ def read_table(spark: SparkSession, root: str, table: str, merge_schema: bool =
 
 
 def overwrite_table(df: DataFrame, root: str, table: str) -> str:
-    """Replace a table's rows and schema with a new version, creating the layer's folder if needed."""
+    """Replace a table's rows and schema with a new version, whose folder is returned.
+
+    The layer's folder is created if needed.
+    """
     path = layer_path(root, table)
     make_dirs(df.sparkSession, path)
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(os.path.join(path, version))
-    return path
+    version = os.path.join(path, f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    df.write.parquet(version)
+    return version
 
 
 def append_table(df: DataFrame, root: str, table: str) -> str:
