@@ -29,6 +29,14 @@ def test_distinct_users_within_five_percent(silver):
             assert est[k] == 1
 
 
+def test_daily_active_users_within_five_percent(silver):
+    per_day = silver.groupBy(F.to_date("event_ts").alias("day")).agg(F.count_distinct("user_id").alias("n"))
+    exact = {r.day: r.n for r in per_day.collect()}
+    est = {r.event_date: r.users_estimate for r in approx.approx_daily_active_users(silver).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[day] - n) <= 0.05 * n for day, n in exact.items())
+
+
 def test_quantiles_within_rank_bound(silver):
     orders = silver.filter((F.col("event_type") == "order_created") & F.col("amount").isNotNull() & ~F.isnan("amount"))
     amounts = {}

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import freshness
+from shoplake.operators import audits, freshness
 from shoplake.plans import jobs
 
 CHECK = dt.datetime(2026, 6, 20, 21, 28, 44)
@@ -63,3 +63,20 @@ def test_monitor_gates_on_its_own_run_only(spark, tmp_path):
     ]
     with pytest.raises(freshness.StaleLayersError, match="Bronze.*Silver"):
         jobs.freshness_monitor(spark, str(tmp_path), old, old)
+
+
+def test_stale_layers_are_listed_with_their_age(spark):
+    stats = spark.createDataFrame(
+        [("Bronze", "bronze.events", 3, CHECK), ("Silver", "silver.events", 3, CHECK - dt.timedelta(days=31))],
+        "layer string, table_name string, row_count bigint, last_event_ts timestamp_ntz",
+    )
+    stale = freshness.stale_layers(freshness.with_status(stats, freshness.ntz_literal(CHECK)))
+    assert [tuple(r) for r in stale.collect()] == [("Silver", "silver.events", 744.0)]
+
+
+def test_lateness_of_an_event_from_the_first_year(spark):
+    # Made up for the test.
+    rows = [("0001-01-01T00:00:00Z", "2026-06-20", CHECK), ("2026-06-20T21:28:44Z", "2026-06-20", CHECK)]
+    bronze = spark.createDataFrame(rows, "event_ts string, landing_date string, landed_at timestamp_ntz")
+    hours = (CHECK - dt.datetime(1, 1, 1)).total_seconds() / 3600
+    assert audits.landing_lag_by_date(bronze).first()[:] == ("2026-06-20", 2, 2, 1, 0, round(hours, 2))
