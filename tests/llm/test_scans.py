@@ -58,7 +58,7 @@ def test_contaminated_documents_go_and_clean_ones_stay(spark):
 
 
 def test_long_or_frequent_passages_are_cut_out(spark):
-    item, filler = ITEMS[0][1], "\u00e9t\u00e9, " * 900
+    item, filler = ITEMS[0][1], "\u00e9t\u00e9, " * 2000
     short = " ".join(item.split()[:13])
     rows = [(1, f"Before ({item.upper()}) after."), (2, filler + short), (3, f"{filler}{item}; \u00e9 {short}!"), (4, None), (5, "")]
     items = spark.createDataFrame(ITEMS[:1], "item_id string, text string")
