@@ -108,12 +108,13 @@ def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
 
 
 def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs(doc_id, text)``.
+    """(doc_id, lang_pred, score, has_letter) for every row of ``docs(doc_id, text)``.
 
     ``score`` is the winner's share of all languages' estimated n-grams. Ties, and texts whose
     n-grams are typical of no language, go to the language with most training text. A text
     that is null or has no letter, and every text when nothing was learned, is ``und`` with
-    score 0. Other columns are ignored and repeated rows are returned as often as they occur.
+    score 0; ``has_letter`` tells the two cases apart. Other columns are ignored and repeated
+    rows are returned as often as they occur.
     """
     text_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -123,7 +124,7 @@ def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
         for batch in batches:
             column = batch.column("text")
             data, offsets = wordhash.text_bytes(column)
-            names, scores = [], []
+            names, scores, letter = [], [], []
             for start, end in wordhash.blocks(offsets):
                 text = data[offsets[start] : offsets[end]]
                 bounds = offsets[start : end + 1] - offsets[start]
@@ -137,18 +138,23 @@ def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 names += [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
                 share = np.divide(counts.max(1), total, out=np.zeros(len(total)), where=total > 0)
                 scores += np.where(known, share, 0.0).tolist()
+                letter += has_letter.tolist()
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "lang_pred": pa.array(names, pa.string()),
                     "score": pa.array(scores, pa.float64()),
+                    "has_letter": pa.array(letter, pa.bool_()),
                 }
             )
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return docs.mapInArrow(run, "doc_id long, lang_pred string, score double, has_letter boolean")
 
 
 def with_known_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """``docs`` without the documents whose language cannot be told, that is, those without a letter."""
-    return without(docs, predict_languages(docs, model).where(F.col("lang_pred") == UNDETERMINED))
+    """``docs`` without the documents that are null or have no letter, whose language nothing could tell.
+
+    All others stay, also when there was nothing to learn a language from.
+    """
+    return without(docs, predict_languages(docs, model).where(~F.col("has_letter")))

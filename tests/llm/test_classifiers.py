@@ -32,6 +32,12 @@ def test_languages_of_odd_rows(spark):
     assert {r.lang_pred for r in language.predict_languages(table(spark, ODD_ROWS), nothing).collect()} == {"und"}
 
 
+def test_documents_with_letters_stay_when_no_language_was_learned(spark):
+    docs = table(spark, ODD_ROWS).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [4, 4, 7, 9, 10, 11]
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     truth = spark.read.parquet(f"{data}/labels.parquet").where("quality is not null").select("doc_id", "quality")
