@@ -18,7 +18,7 @@ from shoplake.llm import wordhash
 from shoplake.llm.tables import text_session, without
 
 UNDETERMINED = "und"
-#: Labelled documents that the filter is fitted on, at most; a hash of doc_id picks them.
+#: Labelled documents of each language that the filter is fitted on, about; a hash of doc_id picks them.
 TRAINING_DOCUMENTS = 20_000
 #: Bits of a slot number, and slots that every n-gram sets.
 SLOT_BITS, SLOTS_PER_GRAM = 20, 3
@@ -67,11 +67,18 @@ def _grams(text: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageFilter:
-    """Fit the filter on ``labelled(doc_id, text, lang)``; rows with a null text or language are ignored."""
+    """Fit the filter on ``labelled(doc_id, text, lang)``; rows with a null text or language are ignored.
+
+    A language with up to ``max_documents`` rows is learned from all of them, however many others have.
+    """
     labelled = labelled.where("lang is not null and text is not null")
-    share = max_documents / max(1, labelled.select("lang").count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row per language; only those with too many documents are sampled.
+    sizes = labelled.groupBy("lang").count().where(F.col("count") > max_documents).collect()
+    if sizes:
+        buckets = 1 << 40
+        limits = F.create_map(*(F.lit(v) for r in sizes for v in (r["lang"], buckets * max_documents // r["count"])))
+        limit = F.coalesce(F.try_element_at(limits, F.col("lang")), F.lit(buckets))
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)) < limit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,6 +32,14 @@ def test_languages_of_odd_rows(spark):
     assert {r.lang_pred for r in language.predict_languages(table(spark, ODD_ROWS), nothing).collect()} == {"und"}
 
 
+def test_a_language_with_few_documents_is_learned_beside_a_large_one(spark):
+    english = table(spark, [(i, "the cat and the dog " * 3) for i in range(2000)])
+    french = table(spark, [(5000 + i, "le chat et le chien " * 3) for i in range(10)]).withColumn("lang", F.lit("fr"))
+    model = language.fit_languages(english.union(french), max_documents=20)
+    got = language.predict_languages(table(spark, [(1, "le chien"), (2, "the dog")]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "fr", 2: "en"}
+
+
 def test_documents_with_letters_stay_when_no_language_was_learned(spark):
     docs = table(spark, ODD_ROWS).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, docs, "")
