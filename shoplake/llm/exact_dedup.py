@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shoplake.llm.tables import stored, text_session, without
 
@@ -63,14 +64,19 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each distinct text: the one with the largest doc_id, once if it is repeated.
 
-    Rows without doc_id stay.
+    Rows without doc_id stay. Different texts may share a doc_id: each is judged by itself.
     """
-    groups = stored(duplicate_groups(docs).where("doc_id is not null").select("doc_id", "kept"), "duplicates")
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1")
-    single = without(docs, groups.where("not kept").union(repeated.select("doc_id", F.lit(False))))
+    groups = duplicate_groups(docs).where("doc_id is not null").select("doc_id", "kept", F.unhex("text_sha256").alias(_DIGEST))
+    groups = stored(groups, "duplicates")
+    row = ["doc_id", _DIGEST]
+    repeated = groups.where("kept").groupBy(row).count().where("count > 1").select(row)
+    schema = StructType([*docs.schema.fields, StructField(_DIGEST, BinaryType())])
+    text_session(docs.sparkSession)
+    marked = docs.mapInArrow(_with_digest, schema)
+    single = without(marked, groups.where("not kept").select(row).union(repeated), row).select(docs.columns)
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    return single.union(marked.join(repeated, row, "left_semi").dropDuplicates(row).select(docs.columns))
 
 
 class ContentTable:
@@ -144,6 +150,8 @@ def _read_spill(path: str) -> Iterator[Entry]:
             yield key, file.read(size), doc_id, rows
 
 
+#: Column that holds the SHA-256 of a row's text while duplicates are removed.
+_DIGEST = "_text_digest"
 #: Stands for a missing doc_id in tables; below every real one.
 _NO_ID = -(1 << 63)
 
@@ -205,5 +213,13 @@ def _collapse_shuffled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests = [hashlib.sha256(text).digest() for text in _normalised(batch.column("text"))]
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": pa.array(digests, pa.binary())})
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": _text_digests(batch)})
+
+
+def _with_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column(_DIGEST, _text_digests(batch))
+
+
+def _text_digests(batch: pa.RecordBatch) -> pa.Array:
+    return pa.array([hashlib.sha256(text).digest() for text in _normalised(batch.column("text"))], pa.binary())

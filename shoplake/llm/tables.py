@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +72,9 @@ def by_group(key: str, work: Callable[[pa.Table], Iterator[pa.RecordBatch]]) ->
     return run
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids``; rows without doc_id stay.
+def without(docs: DataFrame, ids: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``ids``; rows with a null in it stay.
 
     The ids are stored first, so that Spark knows their size when it picks the join.
     """
-    return docs.join(stored(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(ids.select(*key).distinct(), "dropped-ids"), [*key], "left_anti").select(docs.columns)

@@ -110,6 +110,12 @@ def test_one_row_of_each_text_is_left(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [2, 3, 7, 8, 9, 10, 11]
 
 
+def test_a_distinct_text_stays_when_its_id_also_has_a_duplicate(spark):
+    rows = [(5, "A"), (5, "B"), (9, "a"), (7, "C"), (7, "c"), (7, "D")]
+    kept = exact_dedup.without_duplicates(table(spark, rows)).collect()
+    assert sorted((r.doc_id, lowered(r.text)) for r in kept) == [(5, "b"), (7, "c"), (7, "d"), (9, "a")]
+
+
 def test_spilled_parts_give_the_same_groups():
     chance = random.Random(1)
     texts = [bytes(chance.choices(b"abc", k=6)) for _ in range(3000)]
