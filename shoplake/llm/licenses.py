@@ -1,14 +1,17 @@
-"""License notices: named licenses, and lines that contain most of a known notice.
-
-Lines are joined with the notices by set containment. A notice's words are ordered by how
-many documents have them, rarest first; a line that contains enough of the notice has one
-of its rarest words, so only lines with such a word are looked at. Length and position
-bounds come next, and the exact overlap decides. All of it is built from SQL functions and
-runs where the text is read: nothing but word counts is shuffled.
+"""License notices: named licenses, and stretches of text that contain most of a known notice.
+
+Windows of words, which run on across line breaks, are joined with the notices by set
+containment. A notice's words are ordered by how many documents have them, rarest first; a
+window that contains enough of the notice has one of its rarest words, so only windows
+around such a word are looked at. The words on both sides of it give a bound, and the exact
+overlap decides. All of it is built from SQL functions and runs where the text is read:
+nothing but word counts is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
@@ -39,8 +42,10 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
-#: Share of a notice's distinct words that a line must contain.
+#: Share of a notice's distinct words that a window must contain.
 CONTAINMENT_PERCENT = 80
+#: Words of a window for each word of the notice, so that names and remarks may stand in between.
+WINDOW_FACTOR = 2
 
 #: One character of a word: a letter or digit of ASCII, or any other character beyond it.
 _IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -53,8 +58,8 @@ def license_scan(docs: DataFrame, percent: int = CONTAINMENT_PERCENT) -> DataFra
 
     ``n_base`` counts the places where a name of LICENSE_NAMES stands, ``first_word`` and
     ``last_word`` are the smallest and largest word number at which one starts (from 0, null
-    without any). ``labels`` adds those of the notices that a line contains to at least
-    ``percent`` per cent. ``score`` is 1 with a name, else the largest such share, else 0.
+    without any). ``labels`` adds those of the notices that a window of the text, line
+    breaks or not, contains to at least ``percent`` per cent. ``score`` is 1 with a name, else the largest such share, else 0.
     Null texts count as empty; repeated rows are returned as often as they occur, and other
     columns are ignored.
     """
@@ -63,7 +68,7 @@ def license_scan(docs: DataFrame, percent: int = CONTAINMENT_PERCENT) -> DataFra
     notices = ordered_notices(docs)
     names = F.filter(_named_licenses(F.col("text")), lambda n: F.size(n["starts"]) > 0)
     name_or_word = r"(?i)license|cc" + _OUTSIDE + "+by"
-    rare = sorted({word for _, words in notices for word in words[: _prefix_size(words, percent)]})
+    rare = _rare_words(notices, percent)
     scanned = docs.select(
         "doc_id",
         F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"),
@@ -106,14 +111,17 @@ def _named_licenses(text: Column) -> Column:
     )
 
 
-def ordered_notices(docs: DataFrame) -> list[tuple[str, list[str]]]:
-    """NOTICES as (label, distinct words), the words that fewest documents have first."""
+def ordered_notices(docs: DataFrame) -> list[tuple[str, list[str], int]]:
+    """NOTICES as (label, distinct words, words of a window), the words that fewest documents have first."""
     vocabulary = sorted({word for _, notice in NOTICES for word in notice.split()})
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
     present = docs.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), words)).alias("word"))
     # One row per word of the notices at most.
     counts = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}
-    return [(label, sorted(set(notice.split()), key=lambda w: (counts.get(w, 0), w))) for label, notice in NOTICES]
+    return [
+        (label, sorted(set(notice.split()), key=lambda w: (counts.get(w, 0), w)), WINDOW_FACTOR * len(notice.split()))
+        for label, notice in NOTICES
+    ]
 
 
 def _needed(words: list[str], percent: int) -> int:
@@ -124,26 +132,50 @@ def _prefix_size(words: list[str], percent: int) -> int:
     return len(words) - _needed(words, percent) + 1
 
 
-def _contained_notices(text: Column, notices: list[tuple[str, list[str]]], percent: int) -> Column:
-    """struct(label, share) of every notice that a line of ``text`` contains."""
-    lines = F.transform(
-        F.split(text, r"\n"),
-        lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(_WORD), F.lit(0))),
-    )
+def _rare_words(notices: list[tuple[str, list[str], int]], percent: int) -> list[str]:
+    """Words of which every window that contains a notice has at least one."""
+    return sorted({word for _, words, _ in notices for word in words[: _prefix_size(words, percent)]})
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
 
-    def share(label: str, words: list[str]) -> Column:
-        needed, prefix = _needed(words, percent), _prefix_size(words, percent)
-        ordered = F.array(*map(F.lit, words))
+def _contained_notices(text: Column, notices: list[tuple[str, list[str], int]], percent: int) -> Column:
+    """struct(label, share) of every notice that a window of ``text`` contains."""
+    rare = _rare_words(notices, percent)
 
-        def first(line: Column) -> Column:
-            """Place of the first of the rare words that the line has: the words before it are missing."""
-            rare = F.array_intersect(F.slice(ordered, 1, prefix), line)
-            return F.array_min(F.transform(rare, lambda word: F.array_position(ordered, word)))
+    def share(label: str, notice: list[str], size: int, words: Column, places: Column) -> Column:
+        needed, prefix = _needed(notice, percent), notice[: _prefix_size(notice, percent)]
+        ordered = F.array(*map(F.lit, notice))
 
-        candidates = F.filter(
-            lines, lambda line: (F.size(line) >= needed) & F.coalesce(len(words) - first(line) + 1 >= needed, F.lit(False))
+        def overlap(first: Column, length: int) -> Column:
+            """Distinct words of the notice among ``length`` words."""
+            return F.size(F.array_intersect(ordered, F.slice(words, first, F.lit(length))))
+
+        def first_window(place: Column) -> Column:
+            return F.greatest(place["at"] - size + 1, F.lit(1))
+
+        near = F.filter(
+            places, lambda p: p["word"].isin(prefix) & (overlap(first_window(p), 2 * size - 1) >= needed)
+        )
+        best = F.array_max(
+            F.transform(
+                near,
+                lambda p: F.array_max(F.transform(F.sequence(first_window(p), p["at"]), lambda first: overlap(first, size))),
+            )
+        )
+        return F.struct(F.lit(label).alias("label"), (F.coalesce(best, F.lit(0)) / len(notice)).alias("share"))
+
+    def contained(words: Column) -> Column:
+        numbered = F.transform(
+            words, lambda word, i: F.when(word.isin(rare), F.struct(word.alias("word"), (i + 1).alias("at")))
+        )
+        return _with(
+            F.filter(numbered, lambda place: place.isNotNull()),
+            lambda places: F.array(*(share(*notice, words, places) for notice in notices)),
         )
-        overlap = F.array_max(F.transform(candidates, lambda line: F.size(F.array_intersect(ordered, line))))
-        return F.struct(F.lit(label).alias("label"), (F.coalesce(overlap, F.lit(0)) / len(words)).alias("share"))
 
-    return F.filter(F.array(*(share(*notice) for notice in notices)), lambda n: n["share"] * 100 >= percent)
+    found = _with(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), contained)
+    return F.filter(found, lambda n: n["share"] * 100 >= percent)

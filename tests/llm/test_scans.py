@@ -86,11 +86,25 @@ def test_license_names_and_notices(spark):
     assert got[20] == (11, 3, 2, 9, "gpl,mit", "gpl,mit", 1.0)
     assert got[21] == (9, 1, 4, 4, "cc-by", "cc-by", 1.0)
     assert got[22][1:] == (0, None, None, "", "bsd", 1.0)
-    assert got[23][4:] == ("", "", 0.0)
+    assert got[23][4:] == ("", "bsd", 1.0)
     assert got[1] == got[2] == (0, 0, None, None, "", "", 0.0)
     assert licenses.license_scan(table(spark, [])).collect() == []
 
 
+def test_license_notices_wrap_and_stay_together(spark):
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted"
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    words = "released under the license".split()
+    rows = [
+        (1, f"/*\n * {isc}, provided"),
+        (2, f"{PLAIN}\n# {bsd}"),
+        (4, (" " + "filler " * 40).join([*words, "mit"])),
+        (5, "Released under the\nMIT terms"),
+    ]
+    got = {r.doc_id: r.labels for r in licenses.license_scan(table(spark, rows)).collect()}
+    assert got == {1: "isc", 2: "bsd", 4: "", 5: "mit"}
+
+
 #: Invented addresses and numbers.
 PERSONAL = [
     (20, "write to a.b+c@mail.example.org, x@y or q@r.s_t@u.v."),
