@@ -42,6 +42,9 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
+#: Words that tell a license from others with a similar notice: a notice that has one is not found without it.
+NAMING_WORDS = {"apache", "attribution", "gnu", "mit", "mozilla"}
+
 #: Share of a notice's distinct words that a window must contain.
 CONTAINMENT_PERCENT = 80
 #: Words of a window for each word of the notice, so that names and remarks may stand in between.
@@ -149,10 +152,14 @@ def _contained_notices(text: Column, notices: list[tuple[str, list[str], int]],
     def share(label: str, notice: list[str], size: int, words: Column, places: Column) -> Column:
         needed, prefix = _needed(notice, percent), notice[: _prefix_size(notice, percent)]
         ordered = F.array(*map(F.lit, notice))
+        naming = [word for word in notice if word in NAMING_WORDS]
 
         def overlap(first: Column, length: int) -> Column:
-            """Distinct words of the notice among ``length`` words."""
-            return F.size(F.array_intersect(ordered, F.slice(words, first, F.lit(length))))
+            """Distinct words of the notice among ``length`` words, 0 without the one that names the license."""
+            common = F.array_intersect(ordered, F.slice(words, first, F.lit(length)))
+            if not naming:
+                return F.size(common)
+            return _with(common, lambda c: F.when(F.array_contains(c, naming[0]), F.size(c)).otherwise(0))
 
         def first_window(place: Column) -> Column:
             return F.greatest(place["at"] - size + 1, F.lit(1))

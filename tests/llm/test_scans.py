@@ -98,11 +98,12 @@ def test_license_notices_wrap_and_stay_together(spark):
     rows = [
         (1, f"/*\n * {isc}, provided"),
         (2, f"{PLAIN}\n# {bsd}"),
+        (3, "released under the Apache License"),
         (4, (" " + "filler " * 40).join([*words, "mit"])),
         (5, "Released under the\nMIT terms"),
     ]
     got = {r.doc_id: r.labels for r in licenses.license_scan(table(spark, rows)).collect()}
-    assert got == {1: "isc", 2: "bsd", 4: "", 5: "mit"}
+    assert got == {1: "isc", 2: "bsd", 3: "apache", 4: "", 5: "mit"}
 
 
 #: Invented addresses and numbers.
