@@ -8,11 +8,12 @@
    are merged through a heap, long ones are only probed for the candidates (DivideSkip).
 
 Which shingles count as frequent only sets the order in which they are tried, never the
-result. Families larger than a block are compared block against block.
+result. Shingle lists and families larger than a block are compared block against block.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 from collections.abc import Iterator
 from itertools import groupby
@@ -30,6 +31,10 @@ from shoplake.llm.tables import by_group, stored, text_session, without
 COUNTED_TOGETHER = 2_000_000
 #: Most frequent shingles that every task gets, 8 bytes each; others are tried in hash order.
 FREQUENT_SHINGLES = 200_000
+#: Documents of one shingle's list in one block; longer lists are compared block against block.
+LIST_DOCUMENTS = 2048
+#: Member lists that a task remembers, so as not to compare the same documents again.
+SEEN_LISTS = 500_000
 #: Documents of a family in one block.
 BLOCK_DOCUMENTS = 512
 
@@ -195,56 +200,79 @@ class Histograms:
 def _families(firsts: DataFrame, percent: int) -> DataFrame:
     """(doc_id, family, n_blocks) of the documents that length and histogram cannot tell apart."""
     postings = firsts.select("doc_id", F.explode("rarest").alias("shingle"))
-    shared = postings.repartition("shingle").mapInArrow(_shared, "doc_id long, shingle long")
-    described = shared.join(firsts.select("doc_id", "n_shingles", "histogram"), "doc_id")
-    likely = described.repartition("shingle").mapInArrow(_likely(percent), "a long, b long")
+    # Stored, so that the join below sees plain tables and can split a shingle that very many documents have.
+    lists = stored(
+        postings.groupBy("shingle")
+        .agg(F.ceil(F.count("*") / LIST_DOCUMENTS).cast("int").alias("n_blocks"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("shingle", "n_blocks"),
+        "shingle-lists",
+    )
+    described = postings.join(lists, "shingle").join(firsts.select("doc_id", "n_shingles", "histogram"), "doc_id")
+    likely = (
+        _block_pairs(described)
+        .repartition("task")
+        .sortWithinPartitions("task")
+        .mapInArrow(_likely(percent), "a long, b long")
+    )
     families = connected_components(likely).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("n_blocks"))
     return stored(families.join(sizes, "family"), "families")
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the shingles that only one document of the partition has."""
-    rows = [b for b in batches if b.num_rows]
-    if not rows:
-        return
-    table = pa.Table.from_batches(rows)
-    grams = table.column("shingle").to_numpy()
-    order = np.argsort(grams, kind="stable")
-    same = grams[order][1:] == grams[order][:-1]
-    keep = np.zeros(len(grams), dtype=bool)
-    keep[order[1:]] |= same
-    keep[order[:-1]] |= same
-    yield from table.filter(pa.array(keep)).combine_chunks().to_batches()
+def _block_pairs(described: DataFrame) -> DataFrame:
+    """(task, doc_id, n_shingles, histogram): a short list is one task, a long one a task for each pair of its blocks."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
+    dealt = described.select("*", own.alias("own"), F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other"))
+    pair = F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other"))
+    return dealt.where("n_blocks = 1 or own != other").select(
+        F.when(F.col("n_blocks") == 1, F.col("shingle")).otherwise(pair).alias("task"), "doc_id", "n_shingles", "histogram"
+    )
 
 
 def _likely(percent: int):
-    """Stars (a, b) over documents of one shingle's list that the bounds leave connected."""
+    """Stars (a, b) over the documents of one task that the bounds leave connected; rows come sorted by task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
-        bins = table.column("histogram").combine_chunks()
-        grams = table.column("shingle").to_numpy()
-        order = np.lexsort((ids, grams))
-        edges = np.flatnonzero(np.diff(grams[order])) + 1
         seen: set[bytes] = set()
-        a, b = [], []
-        for members in np.split(order, edges):
-            if len(members) < 2 or (key := ids[members].tobytes()) in seen:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            seen.add(key)
-            for star in _stars(members, sizes, bins, percent):
-                a += [int(ids[star[0]])] * (len(star) - 1)
-                b += ids[star[1:]].tolist()
-        yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            tasks = batch.column("task").to_numpy()
+            last = int(np.searchsorted(tasks, tasks[-1]))
+            if held and (last or held[-1].column("task")[0].as_py() != tasks[-1]):
+                yield _connected([*held, batch.slice(0, last)], seen, percent)
+                held = []
+            elif last:
+                yield _connected([batch.slice(0, last)], seen, percent)
+            held.append(batch.slice(last))
+        if held:
+            yield _connected(held, seen, percent)
 
     return run
 
 
+def _connected(rows: list[pa.RecordBatch], seen: set[bytes], percent: int) -> pa.RecordBatch:
+    """The stars of complete tasks; ``seen`` holds digests of member lists that need no second look."""
+    table = pa.Table.from_batches(rows)
+    ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
+    bins = table.column("histogram").combine_chunks()
+    tasks = table.column("task").to_numpy()
+    order = np.lexsort((ids, tasks))
+    if len(seen) > SEEN_LISTS:
+        seen.clear()
+    a, b = [], []
+    for members in np.split(order, np.flatnonzero(np.diff(tasks[order])) + 1):
+        if len(members) < 2 or (key := hashlib.blake2b(ids[members].tobytes(), digest_size=16).digest()) in seen:
+            continue
+        seen.add(key)
+        for star in _stars(members, sizes, bins, percent):
+            a += [int(ids[star[0]])] * (len(star) - 1)
+            b += ids[star[1:]].tolist()
+    return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def _stars(members: np.ndarray, sizes: np.ndarray, bins: pa.Array, percent: int) -> Iterator[list[int]]:
     """Connected groups of ``members`` under the bounds; each member is only compared with those not yet reached."""
     histograms = Histograms([np.frombuffer(bins[int(i)].as_buffer(), np.uint8) for i in members])

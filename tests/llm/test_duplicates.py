@@ -61,6 +61,19 @@ def test_family_larger_than_a_block_stays_whole(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in got} == near_groups(rows, 4, 85)
 
 
+def test_long_shingle_lists_are_compared_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "LIST_DOCUMENTS", 3)
+    postings = spark.range(100).selectExpr("id doc_id", "7L shingle", "10 n_blocks", "5L n_shingles", "cast('' as binary) histogram")
+    tasks = defaultdict(set)
+    for r in jaccard._block_pairs(postings).collect():
+        tasks[r.task].add(r.doc_id)
+    assert max(map(len, tasks.values())) <= 40
+    assert len({(a, b) for own in tasks.values() for a in own for b in own}) == 100 * 100
+    rows = variants()
+    got = jaccard.near_duplicates(table(spark, rows), 4, 85).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == near_groups(rows, 4, 85)
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     assert jaccard.near_duplicates(table(spark, []), 4, 85).collect() == []
     got = jaccard.near_duplicates(table(spark, [(None, PLAIN), (5, PLAIN), (None, "a b")]), 4, 85).collect()
