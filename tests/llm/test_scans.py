@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
 from shoplake.llm import contamination, licenses, personal_data, secret_scan
@@ -145,3 +146,26 @@ def test_secrets_are_found_and_the_network_learns_from_them(spark):
     view = secret_scan._token("value token = 00ab12cd99ef01ab34cd56ef", 14, 38, [])["view"]
     assert network.probability([view])[0] > network.threshold
     assert secret_scan.find_candidates(table(spark, [])).collect() == []
+
+
+def test_every_part_of_a_token_is_judged(spark):
+    # Invented keys; the second one has no digit.
+    path = "/srv/shared/folder/of/some/long/name/with/many/parts/and/no/digit/at/all/before/the/key/"
+    keys = ["00ab12cd99EF01ab34cd", "QwErTyUiOpAsDfGhJkLz"]
+
+    class KnowsKeys(secret_scan.CharacterNetwork):
+        def probability(self, views):
+            return np.array([any(key in view for key in keys) for view in views], dtype=float)
+
+    network = KnowsKeys.untrained()
+    network.threshold = 0.5
+    candidates = secret_scan.find_candidates(table(spark, [(1, path + keys[0]), (2, keys[1]), (3, path)]))
+    found = {r.doc_id: [tuple(f) for f in r.findings] for r in secret_scan.find_secrets(candidates, network).collect()}
+    assert found == {1: [("learned", 0, len(path) + 20)], 2: [("learned", 0, 20)], 3: []}
+
+
+def test_the_threshold_follows_the_least_recall(spark, monkeypatch):
+    # Invented keys and numbers.
+    rows = [(i, f"value token = {i * 7919:08x}{i * 104729:016x}, number {10**17 + i * 7919}") for i in range(20)]
+    monkeypatch.setattr(secret_scan.CharacterNetwork, "probability", lambda self, views: np.full(len(views), 0.2))
+    assert secret_scan.fit_network(secret_scan.find_candidates(table(spark, rows))).threshold == 0.2
