@@ -28,27 +28,37 @@ from shoplake.llm.tables import text_session
 CHUNK_BYTES = 256
 #: Bytes that decide where a chunk ends.
 ROLLING_WINDOW = 16
-#: Entries that a worker keeps per generation of its word and chunk caches.
-CACHED_WORDS, CACHED_CHUNKS = 200_000, 30_000
+#: Bytes that a worker's word and chunk caches take at most, per generation.
+WORD_CACHE, CHUNK_CACHE = 40 << 20, 64 << 20
 
 _SCATTER = wordhash.mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
 
 class RecentCache(dict):
-    """A mapping that computes missing values and forgets those not used for a while."""
+    """A mapping from texts that computes missing values and forgets those not used for a while.
+
+    Two generations of at most ``size`` bytes are kept. A text counts with the most that its
+    characters and their ids can take; one that would fill over a thousandth of a generation
+    is computed anew each time.
+    """
 
     def __init__(self, make: Callable, size: int):
         super().__init__()
-        self.make, self.size, self.old = make, size, {}
+        self.make, self.size, self.used, self.old = make, size, 0, {}
 
     def __missing__(self, key):
-        if len(self) >= self.size:
+        cost = 200 + 8 * len(key)
+        if cost > self.size // 1000:
+            return self.make(key)
+        if self.used + cost > self.size:
             self.old = dict(self)
             self.clear()
+            self.used = 0
         value = self.old.get(key)
         if value is None:
             value = self.make(key)
         self[key] = value
+        self.used += cost
         return value
 
 
@@ -82,8 +92,8 @@ class ChunkEncoder:
             raise ValueError(f"{tokenizer_file}: blanks are part of its tokens, so texts cannot be cut at them")
         self.dtype = np.uint32
         self.letters = self._letter_pieces()
-        self.words = RecentCache(self._encode_word, CACHED_WORDS)
-        self.chunks = RecentCache(self._encode_chunk, CACHED_CHUNKS)
+        self.words = RecentCache(self._encode_word, WORD_CACHE)
+        self.chunks = RecentCache(self._encode_chunk, CHUNK_CACHE)
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import RecentCache
+from shoplake.llm.bpe import WORD_CACHE, RecentCache
 from shoplake.llm.tables import text_session
 
 #: Ids per row, and ids that are packed together (memory of a task).
@@ -93,7 +93,7 @@ class TextEncoder:
         self.dtype = np.dtype(self.type_code)
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = np.array([self.end_of_text], self.dtype).tobytes()
-        self.words = RecentCache(lambda word: self._encode(" " + word), 300_000)
+        self.words = RecentCache(lambda word: self._encode(" " + word), WORD_CACHE)
 
     def _encode(self, text: str) -> bytes:
         return array(self.type_code, self.encoding.encode_ordinary(text)).tobytes()

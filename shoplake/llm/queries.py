@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, contamination, exact_dedup, jaccard, language, licenses, packing, personal_data, quality, secret_scan
+from shoplake.llm import (
+    alignment,
+    bpe,
+    contamination,
+    exact_dedup,
+    infill,
+    jaccard,
+    language,
+    licenses,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    simhash,
+)
 from shoplake.llm.tables import crc_remainder, read_texts
 
 
@@ -92,6 +106,30 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of every document and of an edited copy of it, and how alike fingerprints are."""
+    return simhash.edit_robustness(read_texts(spark, data_dir))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens group in every document, and how usual the linked ids are in the corpus."""
+    return alignment.alignment_summary(read_texts(spark, data_dir))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, and the text restored from it."""
+    restored = infill.restore_documents(infill.infill_documents(read_texts(spark, data_dir)))
+    return restored.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
 def _count_kind(kind: str) -> F.Column:
     return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
 
