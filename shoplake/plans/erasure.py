@@ -5,82 +5,71 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.operators import clean
 from shoplake.plans.jobs import GOLD_TABLES
 from shoplake.schema import BRONZE_TABLE, SILVER_TABLE
 from shoplake.session import configure, new_work_dir, read_input
-from shoplake.sources import tables
+from shoplake.sources import commits, tables
+from shoplake.sources.bronze import BronzeTable, UsersRemainError
 
 TABLES = [BRONZE_TABLE, SILVER_TABLE, *GOLD_TABLES]
 
 
-class UsersRemainError(RuntimeError):
-    """Stored files still hold rows of users that were to be erased."""
-
-
 class ShopTables:
-    """Bronze, basic Silver and the four Gold tables of a warehouse, built and rebuilt together."""
+    """Bronze, basic Silver and the four Gold tables of a warehouse.
+
+    Bronze is the table that the ingest jobs fill and every other reader sees.
+    """
 
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark, self.warehouse = spark, warehouse
-        self._written: list[tuple[str, str]] = []
+        self.bronze = BronzeTable(spark, tables.layer_path(warehouse, BRONZE_TABLE))
 
-    def build(self, bronze: DataFrame) -> None:
-        """Store ``bronze`` and rebuild the other tables from what was stored."""
-        self._overwrite(bronze, BRONZE_TABLE)
-        self._overwrite(clean.silver_basic(self._read(BRONZE_TABLE)), SILVER_TABLE)
+    def rebuild(self) -> None:
+        """Build Silver and Gold anew from the stored Bronze rows, and remove what this process wrote before."""
+        tables.overwrite_table(clean.silver_basic(self.bronze.rows()), self.warehouse, SILVER_TABLE)
+        silver = tables.read_table(self.spark, self.warehouse, SILVER_TABLE)
         for name, build in GOLD_TABLES.items():
-            self._overwrite(build(self._read(SILVER_TABLE)), name)
+            tables.overwrite_table(build(silver), self.warehouse, name)
+        for name in TABLES:
+            commits.remove_replaced(self.spark, tables.layer_path(self.warehouse, name))
 
-    def erase(self, user_ids: Iterable[str]) -> DataFrame:
+    def erase(self, user_ids: Iterable[str], leave_others: bool = False) -> DataFrame:
         """Erase every row of ``user_ids`` and return (table_name, rows_before, rows_after) of all tables.
 
-        Ids are compared exactly; rows without a user stay. Older versions that this object
-        wrote are removed. Versions that others wrote are left alone: if one still holds a
-        user, :class:`UsersRemainError` names its table. Once they are gone, a rerun
-        completes the erasure, as it does after a stop.
+        Ids are compared exactly; rows without a user stay. Stored folders that other processes
+        wrote are never removed. If one holds a user, :class:`UsersRemainError` names it before
+        anything is written; with ``leave_others`` the erasure goes on and the folders are left
+        to their owner (:meth:`folders_of_others` names them). A rerun completes a stopped erasure.
         """
         ids = sorted(set(user_ids))
+        others = self.folders_of_others(ids)
+        if others and not leave_others:
+            raise UsersRemainError(f"other runs wrote folders that hold users to be erased: {', '.join(others)}")
         before = self._sizes()
-        self.build(self._read(BRONZE_TABLE).filter(~F.coalesce(F.col("user_id").isin(ids), F.lit(False))))
-        self._remove_older_versions()
-        remaining = [name for name in TABLES if self._holds(name, ids)]
-        if remaining:
-            raise UsersRemainError(f"stored files still hold erased users: {', '.join(remaining)}")
+        self.bronze.erase(ids, leave_others)
+        self.rebuild()
         after = self._sizes()
         rows = [(name, before[name], after[name]) for name in TABLES]
         return self.spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
 
-    def _read(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, self.warehouse, name)
+    def folders_of_others(self, user_ids: Iterable[str]) -> list[str]:
+        """Stored folders with rows of the users that another process wrote, as ``table/folder``."""
+        found = []
+        for name in TABLES:
+            path = tables.layer_path(self.warehouse, name)
+            holding = commits.folders_with(self.spark, path, "user_id", sorted(set(user_ids)))
+            found += [f"{name}/{folder}" for folder in holding if not commits.written_here(path, folder)]
+        return found
 
     def _sizes(self) -> dict[str, int]:
-        return {name: self._read(name).count() for name in TABLES}
-
-    def _overwrite(self, df: DataFrame, name: str) -> None:
-        self._written.append((name, tables.overwrite_table(df, self.warehouse, name)))
-
-    def _remove_older_versions(self) -> None:
-        """Remove the version folders that this object wrote and has replaced since, and no others."""
-        newest = dict(self._written)
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        for name, version in self._written:
-            if version != newest[name]:
-                folder = hadoop.Path(version)
-                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-        self._written = list(newest.items())
-
-    def _holds(self, name: str, ids: list[str]) -> bool:
-        """Whether any stored version of a table has a row of one of the users."""
-        path = tables.layer_path(self.warehouse, name)
-        rows = self.spark.read.option("recursiveFileLookup", "true").parquet(path)
-        return "user_id" in rows.columns and not rows.filter(F.col("user_id").isin(ids)).isEmpty()
+        return {name: tables.read_table(self.spark, self.warehouse, name).count() for name in TABLES}
 
 
 def erase_users_job(spark: SparkSession, data_dir: str, user_ids: Iterable[str] = ("u_1000", "u_10000")) -> DataFrame:
     """Build all tables from the landed events, then erase ``user_ids`` from them."""
     shop = ShopTables(configure(spark), new_work_dir(spark, "erasure"))
-    shop.build(read_input(spark, data_dir, "landed_events"))
+    shop.bronze.append(read_input(spark, data_dir, "landed_events"))
+    shop.rebuild()
     return shop.erase(user_ids)

@@ -37,7 +37,7 @@ FRESHNESS_TABLE = "monitoring.data_freshness"
 def table_counts(spark: SparkSession, warehouse: str, names: list[str]) -> DataFrame:
     """Row count of each named table, as ``table_name, row_count``."""
     parts = [
-        _read(spark, warehouse, name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))
+        tables.read_table(spark, warehouse, name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))
         for name in names
     ]
     out = parts[0]
@@ -46,12 +46,6 @@ def table_counts(spark: SparkSession, warehouse: str, names: list[str]) -> DataF
     return out
 
 
-def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    if name == BRONZE_TABLE:
-        return ingest.read_bronze(spark, tables.layer_path(warehouse, name))
-    return tables.read_table(spark, warehouse, name)
-
-
 def freshness_monitor(spark: SparkSession, warehouse: str, bronze: DataFrame, silver: DataFrame, checked_at=None) -> DataFrame:
     """Record the freshness of Bronze and Silver at ``checked_at`` (now, if not given), then gate on it.
 

@@ -5,11 +5,10 @@ warehouse root (``<root>/bronze/events``, ``<root>/gold/top_products`` ...), so
 ``layer.table`` name maps to a path and "create the namespace" means creating its
 folder.
 
-An overwrite does not delete: it writes a new version folder (``v<time>-<id>``) and
-readers take the newest version whose write completed (Spark's ``_SUCCESS``
-marker), so a reader never sees a half-written table and a failed overwrite leaves
-the previous version current. Appends add files. Table descriptions and tiers are
-kept as small JSON property files next to the data, newest first, as a catalog
+Every write adds a data folder and commits it (see :mod:`shoplake.sources.commits`): an
+overwrite lists only the new folder, an append adds it to the list. A reader never sees a
+half-written table, and a failed write leaves the table as it was. Table descriptions and
+tiers are kept as small JSON property files next to the data, newest first, as a catalog
 would keep them.
 """
 
@@ -22,10 +21,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.session import make_dirs
+from shoplake.sources import commits
 
 PROPERTIES_DIR = "_properties"
-VERSION_PREFIX = "v"
 
 
 def layer_path(root: str, table: str) -> str:
@@ -34,48 +32,23 @@ def layer_path(root: str, table: str) -> str:
     return os.path.join(root, layer, name)
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The newest completed version folder of a table, or None for an unversioned table."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    names = [
-        st.getPath().getName()
-        for st in fs.listStatus(jpath)
-        if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)
-    ]
-    done = [n for n in names if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, n + "/_SUCCESS"))]
-    return max(done) if done else None
-
-
 def read_table(spark: SparkSession, root: str, table: str, merge_schema: bool = False) -> DataFrame:
-    """A snapshot of a layer table (its current version); ``merge_schema`` reads every file's columns."""
-    path = layer_path(root, table)
-    version = current_version(spark, path)
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    return reader.parquet(os.path.join(path, version) if version else path)
+    """A snapshot of a layer table; ``merge_schema`` reads every file's columns."""
+    return commits.read(spark, layer_path(root, table), merge_schema=merge_schema)
 
 
-def overwrite_table(df: DataFrame, root: str, table: str) -> str:
-    """Replace a table's rows and schema with a new version, whose folder is returned.
-
-    The layer's folder is created if needed.
-    """
+def overwrite_table(df: DataFrame, root: str, table: str) -> None:
+    """Replace a table's rows and schema (the layer's folder is created if needed)."""
     path = layer_path(root, table)
-    make_dirs(df.sparkSession, path)
-    version = os.path.join(path, f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-    df.write.parquet(version)
-    return version
+    name = commits.write_folder(df, path)
+    commits.commit(df.sparkSession, path, lambda folders: folders | {"rows": [name]})
 
 
-def append_table(df: DataFrame, root: str, table: str) -> str:
+def append_table(df: DataFrame, root: str, table: str) -> None:
     """Append a batch of rows to a table (created on first use)."""
     path = layer_path(root, table)
-    make_dirs(df.sparkSession, os.path.dirname(path))
-    df.write.mode("append").parquet(path)
-    return path
+    name = commits.write_folder(df, path)
+    commits.commit(df.sparkSession, path, lambda folders: folders | {"rows": [*folders["rows"], name]})
 
 
 def append_evolving(spark: SparkSession, df: DataFrame, root: str, table: str) -> DataFrame:
@@ -85,9 +58,8 @@ def append_evolving(spark: SparkSession, df: DataFrame, root: str, table: str) -
     table is read back with Parquet schema merging, so every reader sees the union of
     columns. A column whose type conflicts with the table is rejected.
     """
-    path = layer_path(root, table)
-    if _exists(spark, path):
-        current = spark.read.option("mergeSchema", "true").parquet(path).schema
+    if commits.listed(spark, layer_path(root, table))["rows"]:
+        current = read_table(spark, root, table, merge_schema=True).schema
         for field in df.schema.fields:
             if field.name in current.fieldNames() and current[field.name].dataType != field.dataType:
                 raise ValueError(f"column {field.name} changes type from {current[field.name].dataType} to {field.dataType}")
@@ -99,42 +71,12 @@ def describe_layer(spark: SparkSession, root: str, table: str, comment: str, tie
     """Tag a table with a description and its quality tier (bronze, silver, gold)."""
     props = {"comment": comment, "quality": tier, "table": table}
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
-    _write_text(spark, os.path.join(layer_path(root, table), PROPERTIES_DIR, name), json.dumps(props))
+    commits.write_text(spark, os.path.join(layer_path(root, table), PROPERTIES_DIR, name), json.dumps(props))
     return props
 
 
 def table_properties(spark: SparkSession, root: str, table: str) -> dict | None:
     """The latest description and tier of a table (None when never described)."""
-    fs, jpath = _hadoop_fs(spark, os.path.join(layer_path(root, table), PROPERTIES_DIR))
-    if not fs.exists(jpath):
-        return None
-    latest = max(fs.listStatus(jpath), key=lambda st: st.getPath().getName())
-    stream = fs.open(latest.getPath())
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return json.loads(reader.readLine())
-    finally:
-        stream.close()
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    folder = os.path.join(layer_path(root, table), PROPERTIES_DIR)
+    names = commits.children(spark, folder)
+    return json.loads(commits.read_text(spark, os.path.join(folder, names[-1]))) if names else None

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.sources import commits
+
 BATCH_DIR = "batch={:012d}"
 BATCH_RE = r"batch=(\d+)"
 
@@ -29,23 +31,21 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def read_batches(
-    spark: SparkSession, table_dir: str, schema: StructType, with_batch: bool = False, without: int | None = None
+    spark: SparkSession, table_dir: str, schema: StructType, with_batch: bool = False, after: int | None = None
 ) -> DataFrame:
     """All rows of a batch-folder table (an empty frame when nothing was written yet).
 
-    ``without`` leaves out one batch's folder: a replayed batch must not see what it
-    wrote itself before the failure.
+    ``after`` reads only the batches with a higher number.
     """
-    folders = [p for p in _children(spark, table_dir) if p.rsplit("/", 1)[-1] != BATCH_DIR.format(without or 0)]
-    if without is None:
-        folders = [table_dir] if _exists(spark, table_dir) else []
-    if not folders:
-        df = spark.createDataFrame([], schema)
-        return df.withColumn("_batch", F.lit(None).cast("long")) if with_batch else df
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
-    if with_batch:
-        df = df.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), BATCH_RE, 1).try_cast("long"))
-    return df
+    names = commits.stored(spark, table_dir)
+    if after is not None:
+        names = [name for name in names if name > BATCH_DIR.format(after)]
+    df = commits.read(spark, table_dir, schema, only=names)
+    if not with_batch:
+        return df
+    if not names:
+        return df.withColumn("_batch", F.lit(None).cast("long"))
+    return df.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), BATCH_RE, 1).try_cast("long"))
 
 
 def stream_of(spark: SparkSession, table_dir: str, schema: StructType, **options) -> DataFrame:
@@ -56,22 +56,6 @@ def stream_of(spark: SparkSession, table_dir: str, schema: StructType, **options
     return reader.parquet(table_dir)
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the folders and data files directly under ``path``."""
-    if not _exists(spark, path):
-        return []
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
-    return [st.getPath().toString() for st in found if st.getPath().getName()[0] not in "_."]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def run_available(query_builder, await_timeout: float | None = None):
     """Start a streaming write with an ``availableNow`` trigger and wait for it to finish."""
     query = query_builder.trigger(availableNow=True).start()

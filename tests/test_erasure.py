@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -9,7 +10,8 @@ import pytest
 from shoplake.operators import clean, kpis
 from shoplake.plans.erasure import ShopTables, UsersRemainError, erase_users_job
 from shoplake.session import read_input
-from shoplake.sources import tables
+from shoplake.sources import commits, tables
+from shoplake.streaming import ingest
 from tests.compare import assert_same
 
 # Bronze without the erased users, counted in SQL.
@@ -38,7 +40,8 @@ def test_only_exact_ids_go_and_a_second_run_changes_nothing(spark, data_root, tm
     users = spark.createDataFrame([("gone",), ("gone",), ("Gone",), (" gone",), (None,)], "user_id string")
     bronze = row.drop("user_id").crossJoin(users).select(*row.columns)
     shop = ShopTables(spark, str(tmp_path))
-    shop.build(bronze)
+    shop.bronze.append(bronze)
+    shop.rebuild()
     first = shop.erase(["gone", "unknown"]).collect()
     assert first[0][:] == ("bronze.events", 5, 3)
     left = tables.read_table(spark, str(tmp_path), "bronze.events").select("user_id").collect()
@@ -46,8 +49,75 @@ def test_only_exact_ids_go_and_a_second_run_changes_nothing(spark, data_root, tm
     assert all(r.rows_before == r.rows_after for r in shop.erase(["gone"]).collect())
 
 
-def test_versions_of_earlier_runs_are_named_not_removed(spark, data_root, tmp_path):
-    bronze = read_input(spark, os.path.join(data_root, "sf0.001"), "landed_events")
-    ShopTables(spark, str(tmp_path)).build(bronze)
-    with pytest.raises(UsersRemainError, match="bronze.events, silver.events, gold.user_conversion"):
-        ShopTables(spark, str(tmp_path)).erase(["u_1000"])
+def in_another_process(*paths: str) -> None:
+    """Forget that this process wrote the tables, as a later run would not know."""
+    commits._written.difference_update([f for f in commits._written if f.startswith(paths)])
+
+
+def test_folders_of_earlier_runs_are_named_before_anything_is_written(spark, data_root, tmp_path):
+    events = read_input(spark, os.path.join(data_root, "sf0.001"), "landed_events")
+    shop = ShopTables(spark, str(tmp_path))
+    shop.bronze.append(events)
+    shop.rebuild()
+    in_another_process(str(tmp_path))
+    before = sorted(os.listdir(tmp_path / "bronze" / "events"))
+    with pytest.raises(UsersRemainError, match="bronze.events/rows-.*silver.events/rows-.*gold.user_conversion/rows-"):
+        shop.erase(["u_1000"])
+    assert sorted(os.listdir(tmp_path / "bronze" / "events")) == before
+    assert shop.erase(["u_1000"], leave_others=True).first().rows_after < events.count()
+    assert shop.bronze.rows().where("user_id = 'u_1000'").isEmpty()
+    assert len(shop.folders_of_others(["u_1000"])) == 3
+    assert (tmp_path / "bronze" / "events" / next(n for n in before if n.startswith("rows-"))).exists()
+
+
+def landed(root, files: dict[str, list[str]]) -> str:
+    """Landing files with one event for each named user, made up for the test."""
+    for name, users in files.items():
+        path = root / f"date={name[:10]}" / f"{name}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(json.dumps({"event_id": f"{name}-{i}", "user_id": u}) for i, u in enumerate(users)))
+    return str(root)
+
+
+def test_every_reader_sees_each_remaining_row_once(spark, tmp_path):
+    shop = ShopTables(spark, str(tmp_path / "warehouse"))
+    folder = tmp_path / "landing"
+
+    def take_in(files: dict[str, list[str]], checkpoint: str) -> None:
+        ingest.ingest_landing(spark, landed(folder, files), shop.bronze.path, str(tmp_path / checkpoint))
+
+    def seen() -> list[str]:
+        readers = (
+            ingest.read_bronze(spark, shop.bronze.path),
+            tables.read_table(spark, shop.warehouse, "bronze.events"),
+            shop.bronze.rows(),
+        )
+        users = [sorted(r.user_id for r in rows.select("user_id").collect()) for rows in readers]
+        assert users[0] == users[1] == users[2]
+        return users[0]
+
+    take_in({"2026-03-01-a": ["ann", "bob"], "2026-03-01-b": ["bob", "bob"]}, "first")
+    take_in({"2026-03-02-a": ["cem"]}, "first")
+    shop.rebuild()
+    assert seen() == ["ann", "bob", "bob", "bob", "cem"]
+    shop.erase(["bob"])
+    assert seen() == ["ann", "cem"]
+    assert shop.bronze.compact() == 2 and shop.bronze.compact() == 0
+    take_in({"2026-03-03-a": ["bob", "dan"]}, "second")  # a new checkpoint is offered every file again
+    assert seen() == ["ann", "bob", "cem", "dan"]
+
+
+def test_changes_made_at_the_same_time_are_both_kept(spark, tmp_path):
+    path = str(tmp_path / "t")
+    first, second, third = (commits.write_folder(spark.range(n), path) for n in (1, 2, 4))
+    commits.commit(spark, path, lambda folders: {"rows": [first]})
+    rivals = [second]
+
+    def slow(folders):
+        while rivals:  # another writer commits in between
+            name = rivals.pop()
+            commits.commit(spark, path, lambda f: {"rows": [*f["rows"], name]})
+        return {"rows": [*folders["rows"], third]}
+
+    commits.commit(spark, path, slow)
+    assert commits.read(spark, path).count() == 7
