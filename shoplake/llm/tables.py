@@ -72,9 +72,16 @@ def by_group(key: str, work: Callable[[pa.Table], Iterator[pa.RecordBatch]]) ->
     return run
 
 
+#: Dropped rows up to which every task gets their keys (some 50 MB); more are joined by a shuffle.
+FEW_ROWS = 500_000
+
+
 def without(docs: DataFrame, ids: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``docs`` without the rows whose ``key`` is in ``ids``; rows with a null in it stay.
 
-    The ids are stored first, so that Spark knows their size when it picks the join.
+    The ids are stored and counted first: the documents' texts are only shuffled for many of them.
     """
-    return docs.join(stored(ids.select(*key).distinct(), "dropped-ids"), [*key], "left_anti").select(docs.columns)
+    dropped = stored(ids.select(*key).distinct(), "dropped-ids")
+    if dropped.count() <= FEW_ROWS:
+        dropped = F.broadcast(dropped)
+    return docs.join(dropped, [*key], "left_anti").select(docs.columns)
