@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.operators import clean, freshness, kpis
 from shoplake.schema import BRONZE_TABLE, EVENT_FIELDS, SILVER_TABLE
@@ -124,12 +125,12 @@ def run_strict_job(
     return pipeline.rule_counts(spark)
 
 
-def run_stream_ingest(spark: SparkSession, batches_stream: DataFrame, root: str) -> DataFrame:
+def run_stream_ingest(spark: SparkSession, deliveries_dir: str, schema: StructType, root: str) -> DataFrame:
     """The stream job: land delivered record batches as files, then ingest them into a
     stream-fed Bronze table kept apart from the batch one. Both steps are checkpointed
     streams; returns the stream-fed Bronze rows."""
     landing = RecordLanding(os.path.join(root, "records"))
-    landing.run(spark, batches_stream)
+    landing.run(spark, deliveries_dir, schema)
     bronze_dir = os.path.join(root, "stream_bronze")
     ingest.ingest_landing(spark, landing.landing_dir, bronze_dir, os.path.join(root, "_checkpoints", "stream_ingest"))
     return ingest.read_bronze(spark, bronze_dir)

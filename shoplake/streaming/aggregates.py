@@ -5,7 +5,9 @@ partial aggregates in the state store (surviving restarts through the checkpoint
 and, each batch, emits the keys whose values changed. Those rows are appended to a
 changelog under the batch id; the current table is the latest row per key. A late
 row simply updates its key again - no watermark, so nothing is dropped for
-lateness - and a replayed batch rewrites its own changelog folder.
+lateness - and a replayed batch rewrites its own changelog folder. Every so many
+batches the current table is written whole, and readers then take that snapshot and
+the changes made since.
 
 Silver holds one row per event id, so per-user counts of rows are counts of
 distinct event ids. Revenue keeps an exact decimal sum plus NaN and amount counts
@@ -16,8 +18,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.functions.numeric import billionths, is_beyond_exact, rounded_money
 from shoplake.streaming import sinks
@@ -62,12 +65,14 @@ def hourly_event_counts_state(silver_stream: DataFrame) -> DataFrame:
 
 
 class RunningAggregate:
-    """A checkpointed streaming aggregate over a Silver folder, kept as a changelog."""
+    """A checkpointed streaming aggregate over a Silver folder, kept as snapshots and a changelog."""
 
-    def __init__(self, root: str, name: str, keys: list[str], build):
+    def __init__(self, root: str, name: str, keys: list[str], build, snapshot_every: int = 20):
         self.keys = keys
         self.build = build
+        self.snapshot_every = snapshot_every
         self.changelog = os.path.join(root, "gold", name)
+        self.snapshots = os.path.join(root, "gold", f"{name}_snapshots")
         self.checkpoint = os.path.join(root, "_checkpoints", f"gold_{name}")
 
     def run(self, spark: SparkSession, silver_dir: str):
@@ -76,6 +81,8 @@ class RunningAggregate:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             sinks.write_batch(batch, self.changelog, batch_id)
+            if (batch_id + 1) % self.snapshot_every == 0:
+                sinks.write_batch(self.current(spark, batch.schema), self.snapshots, batch_id)
 
         writer = (
             state.writeStream.outputMode("update")
@@ -84,8 +91,13 @@ class RunningAggregate:
         )
         return sinks.run_available(writer)
 
-    def current(self, spark: SparkSession, schema) -> DataFrame:
-        """The latest row of every key in the changelog."""
-        log = sinks.read_batches(spark, self.changelog, schema, with_batch=True)
-        latest = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-        return log.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", "_batch")
+    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The latest row of every key: from the newest snapshot and the changes made since."""
+        through = sinks.last_complete_batch(spark, self.snapshots)
+        rows = sinks.read_batches(spark, self.changelog, schema, with_batch=True, after=through)
+        if through is not None:
+            snapshot = sinks.read_batch(spark, self.snapshots, through, schema)
+            rows = rows.unionByName(snapshot.withColumn("_batch", F.lit(through).cast("long")))
+        values = F.struct(*(c for c in schema.fieldNames() if c not in self.keys))
+        latest = rows.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("_row"))
+        return latest.select(*(c if c in self.keys else F.col(f"_row.{c}").alias(c) for c in schema.fieldNames()))

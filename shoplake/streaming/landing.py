@@ -10,9 +10,10 @@ table with their reason.
 Writes replace only the folders of the deliveries in the micro-batch (dynamic
 partition overwrite), so a replayed micro-batch - or a restart - lands each
 delivery once. A redelivered batch arrives under its own batch id and lands again.
-A micro-batch may hold many deliveries; the bound on a landed file (one delivery,
-at most 100 records) comes from partitioning the write by delivery, and the
-caller bounds micro-batches with the stream source's ``maxFilesPerTrigger``.
+
+Latency and size are bounded. With ``every`` set, whatever was delivered is landed after so
+many seconds at most. Without it, all that waits is landed delivery by delivery, so no
+micro-batch holds more records than one delivery, which is 100 at most.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.sources.records import classify_records, explode_batches
 from shoplake.streaming import sinks
@@ -61,10 +63,16 @@ class RecordLanding:
         sinks.write_batch(rejected, self.quarantine_dir, batch_id)
         classified.unpersist()
 
-    def run(self, spark: SparkSession, batches_stream: DataFrame):
-        """Land every delivered batch not yet landed (``availableNow``)."""
-        writer = batches_stream.writeStream.foreachBatch(self.land_batch).option("checkpointLocation", self.checkpoint)
-        return sinks.run_available(writer)
+    def run(self, spark: SparkSession, deliveries_dir: str, schema: StructType, every: str | None = None):
+        """Land every delivery not yet landed, from a folder that gets one file for each.
+
+        With ``every`` (such as ``"5 seconds"``) the running query is returned; without, all
+        that waits is landed before the return.
+        """
+        bound = {} if every else {"maxFilesPerTrigger": "1"}
+        deliveries = sinks.stream_of(spark, deliveries_dir, schema, **bound)
+        writer = deliveries.writeStream.foreachBatch(self.land_batch).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(processingTime=every).start() if every else sinks.run_available(writer)
 
     def landed_lines(self, spark: SparkSession) -> DataFrame:
         """The landed files read back: ``batch_id, landing_date, line_no, line``."""

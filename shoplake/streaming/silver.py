@@ -8,7 +8,7 @@ Two checkpointed streaming stages, run in table order as a declarative pipeline
 2. **Silver stage** (stateful): the passing rows are grouped by ``event_id`` in a
    streaming aggregation whose state - kept in the checkpoint across batches and
    restarts, with no time horizon - holds each id's first-arriving copy (earliest
-   ``landed_at``, then landing file, then the row's own values; or, with
+   ``landed_at``, then the row's own values in basic Silver's order; or, with
    ``survivor="content"``, the batch survivor order of basic Silver within the
    first batch that sees the id). Each batch emits the
    ids it touched; an id is *new* when the first Bronze batch that had it is one that
@@ -49,14 +49,17 @@ MARK_SCHEMA = StructType([StructField("bronze_batch", LongType())])
 _TIE_BREAK = [f for f in EVENT_FIELDS if f not in ("event_id", "event_ts")]
 
 
-def silver_schema() -> StructType:
-    """Strict Silver's schema: the 11 event fields with a parsed ``event_ts``."""
+def silver_schema(with_arrival: bool = False) -> StructType:
+    """Strict Silver's schema: the 11 event fields with a parsed ``event_ts``.
+
+    The stored files also say when the event landed.
+    """
     fields = [
         StructField(f.name, TimestampNTZType() if f.name == "event_ts" else f.dataType, True)
         for f in BRONZE_SCHEMA.fields
         if f.name in EVENT_FIELDS
     ]
-    return StructType(fields)
+    return StructType(fields + [BRONZE_SCHEMA["landed_at"]] * with_arrival)
 
 
 class StrictSilverStream:
@@ -106,7 +109,7 @@ class StrictSilverStream:
         bronze = sinks.stream_of(spark, self.valid_bronze, BRONZE_SCHEMA)
         number = F.regexp_extract(F.col("_metadata.file_path"), sinks.BATCH_RE, 1).cast("long")
         stream = with_parsed_event_time(bronze.withColumn("_bronze_batch", number))
-        arrival = F.struct(F.col("landed_at"), F.col("landing_file"))
+        arrival = F.col("landed_at")
         content = survivor_order(["event_ts"] + _TIE_BREAK)
         keys = [arrival.alias("_arrival"), *content] if self.survivor == "arrival" else [*content, arrival.alias("_arrival")]
         ordering = F.struct(*keys)
@@ -127,13 +130,15 @@ class StrictSilverStream:
             watched = batch.observe(high, F.max("last_batch").alias("m"))
             new = watched if mark is None else watched.filter(F.col("first_batch") > mark)
             survivors = new.select(
-                "event_id", *[F.col(f"first._key_{c}").alias(c) for c in EVENT_FIELDS if c != "event_id"]
+                "event_id",
+                *[F.col(f"first._key_{c}").alias(c) for c in EVENT_FIELDS if c != "event_id"],
+                F.col("first._arrival").alias("landed_at"),
             )
             observed, counts = observe_rules(survivors, rules, f"silver_rules_{batch_id}")
             kept = observed
             for _, _, pred in rules:
                 kept = kept.filter(rule_passes(pred))
-            sinks.write_batch(kept.select(*EVENT_FIELDS), self.silver, batch_id)
+            sinks.write_batch(kept.select(*EVENT_FIELDS, "landed_at"), self.silver, batch_id)
             sinks.write_batch(counts(spark), self.silver_counts, batch_id)
             marks = spark.createDataFrame([(high.get.get("m"),)], MARK_SCHEMA)
             sinks.write_batch(marks, self.marks, batch_id)

@@ -48,6 +48,19 @@ def read_batches(
     return df.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), BATCH_RE, 1).try_cast("long"))
 
 
+def read_batch(spark: SparkSession, table_dir: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows of one batch."""
+    return commits.read(spark, table_dir, schema, only=[BATCH_DIR.format(batch_id)])
+
+
+def last_complete_batch(spark: SparkSession, table_dir: str) -> int | None:
+    """The highest batch number whose folder was written to its end."""
+    for name in reversed(commits.stored(spark, table_dir)):
+        if "_SUCCESS" in commits.children(spark, os.path.join(table_dir, name)):
+            return int(name.split("=")[1])
+    return None
+
+
 def stream_of(spark: SparkSession, table_dir: str, schema: StructType, **options) -> DataFrame:
     """A stream of the rows appended to a table folder (files picked up once each)."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
