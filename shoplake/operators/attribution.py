@@ -24,11 +24,10 @@ def order_attribution(silver: DataFrame) -> DataFrame:
     orders = silver.where("event_type = 'order_created'").select("event_id", "user_id", "product_id", "event_ts", day)
     views = silver.where("event_type = 'page_view' and product_id is not null")
     # One view for each instant, so that the latest time decides alone.
-    first = F.min(F.struct(F.col("event_id").isNull().alias("missing"), "event_id"))
     viewed = (
         views.groupBy("user_id", "product_id", "event_ts")
-        .agg(first.alias("first"))
-        .select("user_id", "product_id", "event_ts", day, F.struct("event_ts", "first.event_id").alias("view"))
+        .agg(F.min("event_id").alias("first_id"))
+        .select("user_id", "product_id", "event_ts", day, F.struct("event_ts", F.col("first_id").alias("event_id")).alias("view"))
     )
     last_of_day = viewed.groupBy("user_id", "product_id", "day").agg(F.max_by("view", "event_ts").alias("view"))
     order_days = orders.where("product_id is not null").select("user_id", "product_id", "day").distinct()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.numeric import money_sum, percent, round_ratio
 from shoplake.functions.timeparse import epoch_micros, parse_event_time
-from shoplake.schema import BRONZE_COLUMNS, EVENT_FIELDS
+from shoplake.operators.clean import dedupe_events
+from shoplake.schema import BRONZE_COLUMNS, EVENT_FIELDS, EVENT_TYPES
 from shoplake.session import write_and_read
 
 
@@ -152,3 +153,23 @@ def landing_file_stats(bronze: DataFrame) -> DataFrame:
         F.min(ts).alias("first_event_ts"),
         F.max(ts).alias("last_event_ts"),
     )
+
+
+def bronze_row_fates(bronze: DataFrame) -> DataFrame:
+    """(landing_file, fate, row_count): what became of every Bronze row in basic Silver.
+
+    A row is a ``duplicate`` if another one of its event_id survives; among equal copies the
+    first to land does. A survivor is dropped as ``bad_time``, ``no_user`` or ``unknown_type``, or ``kept``.
+    """
+    survivors = dedupe_events(bronze, smallest=("landed_at", "landing_file"))
+    fate = (
+        F.when(F.col("event_ts").isNull(), "bad_time")
+        .when(F.col("user_id").isNull(), "no_user")
+        .when(F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False)), "kept")
+        .otherwise("unknown_type")
+    )
+    # Every row starts as a duplicate; a survivor moves from there to its own fate.
+    moves = [F.struct(to.alias("fate"), F.lit(n).alias("n")) for to, n in ((F.lit("duplicate"), -1), (fate, 1))]
+    moved = survivors.select("landing_file", F.explode(F.array(*moves)).alias("move")).select("landing_file", "move.*")
+    rows = bronze.select("landing_file", F.lit("duplicate").alias("fate"), F.lit(1).alias("n")).unionByName(moved)
+    return rows.groupBy("landing_file", "fate").agg(F.sum("n").alias("row_count")).where("row_count > 0")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import approx, behaviour, clean, kpis
+from shoplake.operators import active_users, approx, attribution, behaviour, clean, customers, forecast, kpis
 from shoplake.plans import inputs
 from shoplake.plans.publish import publish
 from shoplake.session import write_and_read
@@ -171,3 +171,24 @@ def products_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each user that they have not ordered yet (basic Silver)."""
     return behaviour.product_recommendations(write_and_read(inputs.silver_basic(spark, data_dir), "recommendations"))
+
+
+def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view that led to each order: the user's last earlier view of the product (basic Silver)."""
+    return attribution.order_attribution(write_and_read(inputs.silver_basic(spark, data_dir), "attribution"))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated users of the last 7 and 28 days for every date, from stored daily summaries (basic Silver)."""
+    summaries = publish(spark, active_users.daily_summaries(inputs.silver_basic(spark, data_dir)), "gold.daily_users")
+    return active_users.rolling_active_users(summaries)
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every customer (basic Silver)."""
+    return customers.customer_value_scores(inputs.silver_basic(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, as_of: str = "2026-05-18") -> DataFrame:
+    """Expected daily orders of every product for the two weeks from ``as_of`` on (basic Silver)."""
+    return forecast.demand_forecast(inputs.silver_basic(spark, data_dir), as_of)

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.timeparse import with_parsed_event_time
 from shoplake.operators import audits, clean, quality
+from shoplake.operators.changes import daily_changes
 from shoplake.plans import inputs
 from shoplake.plans.publish import publish
 from shoplake.schema import BRONZE_COLUMNS, BRONZE_RULES, SILVER_RULES, SILVER_TABLE
+from shoplake.session import new_work_dir
+from shoplake.sources import commits, tables
+
+CHANGE_FEED = "silver.events_changes"
 
 log = logging.getLogger(__name__)
 
@@ -111,3 +116,24 @@ def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per arrival date, flagged when far from the week before."""
     return audits.arrival_volume_check(inputs.bronze(spark, data_dir))
+
+
+def bronze_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of every landed file basic Silver keeps, and why it drops the others."""
+    return audits.bronze_row_fates(inputs.bronze(spark, data_dir))
+
+
+def silver_change_feed_job(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append to the stored feed what each day's arrivals changed in basic Silver, and return the feed.
+
+    Days that the feed already has are not appended again.
+    """
+    changes = daily_changes(inputs.bronze(spark, data_dir))
+    warehouse = warehouse or new_work_dir(spark, "change-feed")
+    if commits.listed(spark, tables.layer_path(warehouse, CHANGE_FEED))["rows"]:
+        last = tables.read_table(spark, warehouse, CHANGE_FEED).agg(F.max("landing_date")).first()[0]
+        changes = changes.where(F.col("landing_date") > last) if last else changes
+        if changes.isEmpty():
+            return tables.read_table(spark, warehouse, CHANGE_FEED)
+    tables.append_table(changes, warehouse, CHANGE_FEED)
+    return tables.read_table(spark, warehouse, CHANGE_FEED)

@@ -350,6 +350,33 @@ JOIN per_product x ON x.product_id = a.product_id JOIN per_product y ON y.produc
 GROUP BY a.product_id, b.product_id"""
 
 
+ORDER_ATTRIBUTION = f"""{_SILVERS}, views AS (
+  SELECT user_id, product_id, event_ts, min(event_id) AS event_id FROM basic
+  WHERE event_type = 'page_view' AND product_id IS NOT NULL GROUP BY ALL)
+SELECT o.event_id AS order_event_id, o.user_id, o.product_id, o.event_ts AS ordered_at, v.event_id AS view_event_id,
+       v.event_ts AS viewed_at, (epoch_us(o.event_ts) - epoch_us(v.event_ts)) // 1000000 AS seconds_to_order
+FROM basic o LEFT JOIN views v
+  ON v.user_id = o.user_id AND v.product_id = o.product_id AND v.event_ts < o.event_ts
+WHERE o.event_type = 'order_created'
+QUALIFY row_number() OVER (PARTITION BY o.event_id ORDER BY v.event_ts DESC NULLS LAST) = 1"""
+
+CUSTOMER_VALUE_SCORES = f"""{_SILVERS}, customers AS (
+  SELECT user_id, max(event_ts::DATE) AS last_order_date, count(*) AS orders, {_money_sum("amount")} AS revenue
+  FROM basic WHERE event_type = 'order_created' GROUP BY user_id)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER ())::INT AS recency_score,
+  (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS frequency_score,
+  (1 + 5 * (rank() OVER (ORDER BY revenue NULLS FIRST) - 1) // count(*) OVER ())::INT AS monetary_score
+FROM customers"""
+
+BRONZE_ROW_FATES = f"""SELECT landing_file,
+  CASE WHEN rn > 1 THEN 'duplicate' WHEN ts IS NULL THEN 'bad_time' WHEN user_id IS NULL THEN 'no_user'
+       WHEN event_type IN ('page_view', 'add_to_cart', 'order_created') THEN 'kept' ELSE 'unknown_type' END AS fate,
+  count(*) AS row_count
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {_SURVIVOR_ORDER}, landed_at, landing_file) AS rn
+      FROM (SELECT *, {_PARSED_TS} AS ts FROM landed_events))
+GROUP BY ALL"""
+
+
 def all_sql() -> dict[str, str]:
     """The SQL statement of each job, by job name."""
     return {
@@ -397,4 +424,7 @@ def all_sql() -> dict[str, str]:
         "weekly_retention": WEEKLY_RETENTION,
         "open_carts": OPEN_CARTS,
         "products_carted_together": PRODUCTS_CARTED_TOGETHER,
+        "order_attribution": ORDER_ATTRIBUTION,
+        "customer_value_scores": CUSTOMER_VALUE_SCORES,
+        "bronze_row_fates": BRONZE_ROW_FATES,
     }

@@ -50,6 +50,9 @@ JOBS = {
     "weekly_retention": gold.weekly_retention,
     "open_carts": gold.open_carts,
     "products_carted_together": gold.products_carted_together,
+    "order_attribution": gold.order_attribution,
+    "customer_value_scores": gold.customer_value_scores,
+    "bronze_row_fates": layers.bronze_row_fates,
     "layer_stats": monitoring.layer_stats,
     "freshness_status": monitoring.freshness_status,
     "record_delivery_dedupe": records.record_delivery_dedupe,
