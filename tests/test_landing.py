@@ -3,7 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
+from collections import defaultdict
 
+import pytest
+
+from shoplake.plans.landing import schema_drift_report
+from shoplake.schema import EVENT_FIELDS
+from shoplake.session import read_input
 from shoplake.sources.landing import pending_landing_files, read_landing_lines
 
 T = dt.datetime(2026, 3, 2, 8, 0, 0, 123456)
@@ -75,3 +83,31 @@ def test_append_evolving_adds_columns_without_rewriting(spark, tmp_path):
         raise AssertionError("a type change must be refused")
     except ValueError:
         pass
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_schema_drift_counts_every_field_and_type(spark, data_root, dataset):
+    folder = os.path.join(data_root, dataset)
+    names = {str: "string", bool: "boolean", int: "number", float: "number", type(None): "null", dict: "object", list: "array"}
+    seen = defaultdict(list)
+    for row in read_input(spark, folder, "landing_lines").collect():
+        try:
+            value = json.loads(row.line)
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            for field in {*value, *EVENT_FIELDS}:
+                seen[field, names[type(value[field])] if field in value else "missing"].append(row.file_modified_at)
+    got = {(r.field, r.json_type): r for r in schema_drift_report(spark, folder).collect()}
+    assert {k: (r.lines, r.first_seen_at, r.last_seen_at) for k, r in got.items()} == {
+        k: (len(t), min(t), max(t)) for k, t in seen.items()
+    }
+    for (field, json_type), row in got.items():
+        if field not in EVENT_FIELDS:
+            status = "undeclared"
+        elif json_type == ("number" if field == "amount" else "string"):
+            status = "expected"
+        else:
+            optional = field in ("product_id", "order_id", "amount") and json_type in ("null", "missing")
+            status = "expected" if optional else "violation"
+        assert row.status == status
