@@ -29,21 +29,31 @@ LICENSE_NAMES = {
 
 #: First sentences of common license notices, lower case and without punctuation.
 NOTICES = [
+    ("agpl", "under the terms of the gnu affero general public license"),
     ("apache", "licensed under the apache license version 2 0"),
     ("apache", "you may not use this file except in compliance with the license"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc-nd", "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license"),
+    ("cc-by-nc-sa", "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
     ("gpl", "licensed under the gnu general public license version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "under the terms of the gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "released under the mit license"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
-#: Words that tell a license from others with a similar notice: a notice that has one is not found without it.
-NAMING_WORDS = {"apache", "attribution", "gnu", "mit", "mozilla"}
+#: Words that make another license of a similar notice: a notice is not found next to one that it lacks.
+VARIANT_WORDS = {"affero", "lesser", "noncommercial", "noderivatives", "organization", "sharealike"}
+#: Words that tell a license from others with a similar notice: a notice that has some is not found without them.
+NAMING_WORDS = {"apache", "attribution", "general", "gnu", "mit", "mozilla"} | VARIANT_WORDS
 
 #: Share of a notice's distinct words that a window must contain.
 CONTAINMENT_PERCENT = 80
@@ -153,24 +163,37 @@ def _contained_notices(text: Column, notices: list[tuple[str, list[str], int]],
         needed, prefix = _needed(notice, percent), notice[: _prefix_size(notice, percent)]
         ordered = F.array(*map(F.lit, notice))
         naming = [word for word in notice if word in NAMING_WORDS]
+        others = F.array(*(F.lit(word) for word in sorted(VARIANT_WORDS.difference(notice))))
 
-        def overlap(first: Column, length: int) -> Column:
-            """Distinct words of the notice among ``length`` words, 0 without the one that names the license."""
-            common = F.array_intersect(ordered, F.slice(words, first, F.lit(length)))
-            if not naming:
-                return F.size(common)
-            return _with(common, lambda c: F.when(F.array_contains(c, naming[0]), F.size(c)).otherwise(0))
+        def overlap(first: Column, length: int, alone: bool) -> Column:
+            """Distinct words of the notice among ``length`` words, 0 without those that name the license.
+
+            With ``alone``, also 0 if a word among them makes it another license.
+            """
+
+            def counted(window: Column) -> Column:
+                common = F.array_intersect(ordered, window)
+                if not alone and not naming:
+                    return F.size(common)
+                named = F.lit(True)
+                for word in naming:
+                    named = named & F.array_contains(window, word)
+                if alone:
+                    named = named & ~F.arrays_overlap(window, others)
+                return F.when(named, F.size(common)).otherwise(0)
+
+            return _with(F.slice(words, first, F.lit(length)), counted)
 
         def first_window(place: Column) -> Column:
             return F.greatest(place["at"] - size + 1, F.lit(1))
 
         near = F.filter(
-            places, lambda p: p["word"].isin(prefix) & (overlap(first_window(p), 2 * size - 1) >= needed)
+            places, lambda p: p["word"].isin(prefix) & (overlap(first_window(p), 2 * size - 1, alone=False) >= needed)
         )
         best = F.array_max(
             F.transform(
                 near,
-                lambda p: F.array_max(F.transform(F.sequence(first_window(p), p["at"]), lambda first: overlap(first, size))),
+                lambda p: F.array_max(F.transform(F.sequence(first_window(p), p["at"]), lambda first: overlap(first, size, alone=True))),
             )
         )
         return F.struct(F.lit(label).alias("label"), (F.coalesce(best, F.lit(0)) / len(notice)).alias("share"))

@@ -107,6 +107,24 @@ def test_license_notices_wrap_and_stay_together(spark):
     assert got == {1: "isc", 2: "bsd", 3: "apache", 4: "", 5: "mit"}
 
 
+def test_similar_licenses_keep_their_own_labels(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    boost = (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license"
+    )
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    expected = {
+        gnu.format(""): "gpl", gnu.format("Affero "): "agpl", gnu.format("Lesser "): "lgpl", boost: "boost", mit: "mit",
+        cc.format(""): "cc-by", cc.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd", cc.format("-ShareAlike"): "cc-by-sa",
+        cc.format("-NonCommercial"): "cc-by-nc", f"{mit}. {PLAIN} {PLAIN} {boost}": "boost,mit",
+    }
+    rows = list(enumerate(expected))
+    got = {r.doc_id: r.labels for r in licenses.license_scan(table(spark, rows)).collect()}
+    assert got == dict(enumerate(expected.values()))
+
+
 #: Invented addresses and numbers.
 PERSONAL = [
     (20, "write to a.b+c@mail.example.org, x@y or q@r.s_t@u.v."),
