@@ -29,7 +29,7 @@ CHUNK_BYTES = 256
 #: Bytes that decide where a chunk ends.
 ROLLING_WINDOW = 16
 #: Bytes that a worker's word and chunk caches take at most, per generation.
-WORD_CACHE, CHUNK_CACHE = 40 << 20, 64 << 20
+WORD_CACHE, CHUNK_CACHE = 52 << 20, 68 << 20
 
 _SCATTER = wordhash.mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 

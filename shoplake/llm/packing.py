@@ -19,11 +19,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import WORD_CACHE, RecentCache
+from shoplake.llm.bpe import RecentCache
 from shoplake.llm.tables import text_session
 
 #: Ids per row, and ids that are packed together (memory of a task).
 CONTEXT_LENGTH, BLOCK_TOKENS = 2048, 4_000_000
+#: Bytes that a worker's word cache takes at most, per generation.
+WORD_CACHE = 80 << 20
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space other than single blanks and line breaks between words.
