@@ -10,14 +10,12 @@ nothing but word counts is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
 
 from shoplake.llm.tables import text_session
-from shoplake.llm.textspans import match_spans
+from shoplake.llm.textspans import match_spans, with_value
 
 #: Names of licenses in texts, and their labels.
 LICENSE_NAMES = {
@@ -150,11 +148,6 @@ def _rare_words(notices: list[tuple[str, list[str], int]], percent: int) -> list
     return sorted({word for _, words, _ in notices for word in words[: _prefix_size(words, percent)]})
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _contained_notices(text: Column, notices: list[tuple[str, list[str], int]], percent: int) -> Column:
     """struct(label, share) of every notice that a window of ``text`` contains."""
     rare = _rare_words(notices, percent)
@@ -182,7 +175,7 @@ def _contained_notices(text: Column, notices: list[tuple[str, list[str], int]],
                     named = named & ~F.arrays_overlap(window, others)
                 return F.when(named, F.size(common)).otherwise(0)
 
-            return _with(F.slice(words, first, F.lit(length)), counted)
+            return with_value(F.slice(words, first, F.lit(length)), counted)
 
         def first_window(place: Column) -> Column:
             return F.greatest(place["at"] - size + 1, F.lit(1))
@@ -202,10 +195,10 @@ def _contained_notices(text: Column, notices: list[tuple[str, list[str], int]],
         numbered = F.transform(
             words, lambda word, i: F.when(word.isin(rare), F.struct(word.alias("word"), (i + 1).alias("at")))
         )
-        return _with(
+        return with_value(
             F.filter(numbered, lambda place: place.isNotNull()),
             lambda places: F.array(*(share(*notice, words, places) for notice in notices)),
         )
 
-    found = _with(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), contained)
+    found = with_value(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), contained)
     return F.filter(found, lambda n: n["share"] * 100 >= percent)
