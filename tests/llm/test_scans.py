@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
 import pytest
 
-from shoplake.llm import contamination, licenses, personal_data, secret_scan
+from shoplake.llm import contamination, licenses, personal_data, queries, secret_scan
 from shoplake.llm.textspans import match_spans
 from tests.llm.rows import ODD_ROWS, PLAIN, lowered, table
 
@@ -185,5 +186,89 @@ def test_every_part_of_a_token_is_judged(spark):
 def test_the_threshold_follows_the_least_recall(spark, monkeypatch):
     # Invented keys and numbers.
     rows = [(i, f"value token = {i * 7919:08x}{i * 104729:016x}, number {10**17 + i * 7919}") for i in range(20)]
-    monkeypatch.setattr(secret_scan.CharacterNetwork, "probability", lambda self, views: np.full(len(views), 0.2))
-    assert secret_scan.fit_network(secret_scan.find_candidates(table(spark, rows))).threshold == 0.2
+    # An untrained network gives every view the probability that its bias says.
+    monkeypatch.setattr(secret_scan.CharacterNetwork, "train", lambda self, *_: setattr(self, "bias", np.log(0.25)))
+    network = secret_scan.fit_network(secret_scan.find_candidates(table(spark, rows)))
+    assert network.threshold == pytest.approx(0.2)
+    assert network.recall == network.false_alarms == 1
+
+
+def test_the_threshold_is_set_on_whole_tokens(spark):
+    # Invented keys, and paths of several views each.
+    rows = [(i, f"value token = {i * 7919:08x}{i * 104729:016x}") for i in range(200)]
+    rows += [(1000 + i, f"see /srv/shared/folder/{'part/' * (i % 30)}of/number/{i * 7919}/readme") for i in range(200)]
+    candidates = secret_scan.find_candidates(table(spark, rows))
+    network = secret_scan.fit_network(candidates)
+    assert network.recall >= secret_scan.LEAST_RECALL
+    assert network.false_alarms <= 0.05
+    found = secret_scan.find_secrets(candidates, network).where("doc_id >= 1000").collect()
+    assert sum(bool(r.findings) for r in found) <= 0.05 * len(found)
+
+
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def span_digests(spark, folder, query, rows, patterns):
+    """Compare a query's counts and digests with plain regular expressions."""
+    table(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    expected = []
+    for doc_id, text in rows:
+        found = [
+            (m.start(), rank, f"{kind}:{m.start()}:{m.end()}")
+            for rank, (kind, (pattern, valid)) in enumerate(patterns.items())
+            for m in re.finditer(pattern, text or "")
+            if valid(m)
+        ]
+        counts = [sum(rank == i for _, rank, _ in found) for i in range(len(patterns))]
+        expected.append((doc_id, *counts, digest(",".join(span for *_, span in sorted(found)))))
+    got = query(spark, str(folder)).select("doc_id", *(f"n_{kind}" for kind in patterns), "base_sha256").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
+
+def n_digits(match):
+    return sum(c.isdigit() for c in match[0])
+
+
+def test_personal_data_digests_equal_regular_expressions(spark, tmp_path):
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= n_digits(m) <= 19 and luhn(re.sub("[^0-9]", "", m[0]))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= n_digits(m) <= 15),
+    }
+    # Invented addresses; the last text has thousands of them.
+    many = "\u00e9 ".join(f"user{i}@mail{i % 7}.example.org, 10.0.{i % 300}.{i % 199}" for i in range(5000))
+    span_digests(spark, tmp_path, queries.document_personal_data, [*ODD_ROWS, *PERSONAL, (30, many)], patterns)
+
+
+def test_secret_digests_equal_regular_expressions(spark, tmp_path):
+    patterns = {
+        "assign": (
+            r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+            lambda m: len(m[2]) >= 6,
+        ),
+        "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    }
+    # Invented keys.
+    rows = [(20, "\u00e9 Api_Key: 'abc.def/1' secret=12345 token='tokens=a1b2c3'"), (21, "AKIA" + "Z9" * 9 + " AKIA12"), (22, "0af" * 9)]
+    rows += [(30, " ".join(f"password={i:030x}" for i in range(3000)))]
+    span_digests(spark, tmp_path, queries.document_secrets, ODD_ROWS + rows, patterns)
+
+
+def test_contamination_digests(spark, tmp_path):
+    rows = [*ODD_ROWS, (20, ITEMS[0][1]), (21, f"{PLAIN} {PLAIN} singular"), (22, "only five words in here, singular")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(ITEMS, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = [
+        (doc_id, n, hit, len(items), digest(",".join(items)), hit > 0 and 20 * hit >= n)
+        for doc_id, n, hit, items in passages(rows, ITEMS, 13)
+    ]
+    got = queries.benchmark_contamination(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
