@@ -1,8 +1,8 @@
 """Connected components of a link table, by alternating large-star and small-star steps.
 
-Every step is a partial minimum per node and one join; no component is gathered in one
-place, and a node with very many links is a skewed join key that adaptive execution
-splits. Each round is stored, so a lost executor costs one round at most.
+Every step is a partial minimum per node and one join. No component is gathered in one
+place, and the links of a node that very many others share are dealt to several tasks.
+Each round is stored, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.tables import stored
 
+#: Tasks that the rows of one key are dealt to when they learn their minimum.
+KEY_PARTS = 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links(a, b)``; the component is its smallest node.
@@ -31,13 +34,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(_small_star(_large_star(edges)), "links")
 
 
+def with_lowest(rows: DataFrame) -> DataFrame:
+    """``rows(a, b, ...)`` with ``low``, the smallest b of all rows with the same a; rows with a null a go.
+
+    A key's rows are dealt into KEY_PARTS by their b. The minimum is sent to the parts that occur.
+    """
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(KEY_PARTS)).cast("int"))
+    lowest = dealt.groupBy("a").agg(F.min("b").alias("low"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+    present = F.filter(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
+    return dealt.join(lowest.select("a", "low", F.explode(present).alias("part")), ["a", "part"]).drop("part")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return with_lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.union(lowest.select("a", "low")).distinct()
+    is_lowest = F.col("b") == F.col("low")
+    return with_lowest(edges).select(F.when(is_lowest, F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm import wordhash
-from shoplake.llm.tables import text_session, without
+from shoplake.llm.tables import row_key, text_session, without
 
 #: Words of items in one automaton. More items are searched in further passes.
 AUTOMATON_WORDS = 1_000_000
@@ -140,23 +140,26 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     with equal ids count as one; a null id counts as the text ``null``. Repeated rows are
     returned as often as they occur, and other columns are ignored.
     """
-    return _matches(docs, items, window, [])
+    return _matches(docs, items, window, {})
 
 
-def _matches(docs: DataFrame, items: DataFrame, window: int, passed_on: list[str]) -> DataFrame:
+def _matches(docs: DataFrame, items: DataFrame, window: int, passed_on: dict[str, str]) -> DataFrame:
+    """The result of :func:`contamination`, with ``text`` or ``text_key`` as ``passed_on`` (name to type)."""
     spark = text_session(docs.sparkSession).sparkContext
     results = "doc_id long, n_words long, item_ids array<string>, spans array<struct<first:long,last:long>>"
     found = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        *(value.alias(name) for name, value in row_key(docs).items()),
         "text",
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<string>").alias("item_ids"),
         F.array().cast("array<struct<first:long,last:long>>").alias("spans"),
     )
     automata = [spark.broadcast(automaton) for automaton in item_automata(items, window)]
-    for automaton in automata[:-1]:
-        found = found.mapInArrow(_search(automaton, ["text"]), f"{results}, text string")
-    found = found.mapInArrow(_search(automata[-1], passed_on), ", ".join([results, *(f"{c} string" for c in passed_on)]))
+    between = {"text": "string"} | passed_on
+    for i, automaton in enumerate(automata, 1):
+        columns = passed_on if i == len(automata) else between
+        fields = ", ".join([results, *(f"{name} {kind}" for name, kind in columns.items())])
+        found = found.mapInArrow(_search(automaton, list(columns)), fields)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.array_sort("item_ids").alias("item_ids"), "spans", *passed_on
@@ -220,8 +223,12 @@ def is_contaminated(least_percent: int = 5) -> F.Column:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
-    """``docs`` without the documents that hold too much of the items; rows without doc_id stay."""
-    return without(docs, contamination(docs, items, window).where(is_contaminated()))
+    """``docs`` without the documents that hold too much of the items; rows without doc_id stay.
+
+    Rows that share a doc_id are told apart by their texts.
+    """
+    found = _matches(docs, items, window, {"text_key": "long"})
+    return without(docs, found.where(is_contaminated()), row_key(docs))
 
 
 def cut_passages(docs: DataFrame, items: DataFrame, window: int = 13, longest: int = 50, least_percent: int = 5) -> DataFrame:
@@ -244,7 +251,7 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = 13, longest: i
             yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     long_ones = F.filter("spans", lambda s: s["last"] - s["first"] >= longest)
-    found = _matches(docs, items, window, ["text"]).select(
+    found = _matches(docs, items, window, {"text": "string"}).select(
         "doc_id", "text", F.when(is_contaminated(least_percent), F.col("spans")).otherwise(long_ones).alias("spans")
     )
     return found.mapInArrow(cut, "doc_id long, text string")

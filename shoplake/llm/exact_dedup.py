@@ -66,14 +66,18 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without doc_id stay. Different texts may share a doc_id: each is judged by itself.
     """
-    groups = duplicate_groups(docs).where("doc_id is not null").select("doc_id", "kept", F.unhex("text_sha256").alias(_DIGEST))
+    digest = "text_digest"
+    while digest in (c.lower() for c in docs.columns):
+        digest = f"_{digest}"
+    groups = duplicate_groups(docs).where("doc_id is not null").select("doc_id", "kept", F.unhex("text_sha256").alias(digest))
     groups = stored(groups, "duplicates")
-    row = ["doc_id", _DIGEST]
+    row = ["doc_id", digest]
     repeated = groups.where("kept").groupBy(row).count().where("count > 1").select(row)
-    schema = StructType([*docs.schema.fields, StructField(_DIGEST, BinaryType())])
+    schema = StructType([*docs.schema.fields, StructField(digest, BinaryType())])
     text_session(docs.sparkSession)
-    marked = docs.mapInArrow(_with_digest, schema)
-    single = without(marked, groups.where("not kept").select(row).union(repeated), row).select(docs.columns)
+    marked = docs.mapInArrow(_with_digest(digest), schema)
+    dropped = groups.where("not kept").select(row).union(repeated)
+    single = without(marked, dropped, {c: marked[c] for c in row}).select(docs.columns)
     if repeated.isEmpty():
         return single
     return single.union(marked.join(repeated, row, "left_semi").dropDuplicates(row).select(docs.columns))
@@ -150,8 +154,6 @@ def _read_spill(path: str) -> Iterator[Entry]:
             yield key, file.read(size), doc_id, rows
 
 
-#: Column that holds the SHA-256 of a row's text while duplicates are removed.
-_DIGEST = "_text_digest"
 #: Stands for a missing doc_id in tables; below every real one.
 _NO_ID = -(1 << 63)
 
@@ -216,9 +218,12 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": _text_digests(batch)})
 
 
-def _with_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column(_DIGEST, _text_digests(batch))
+def _with_digest(name: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column(name, _text_digests(batch))
+
+    return run
 
 
 def _text_digests(batch: pa.RecordBatch) -> pa.Array:

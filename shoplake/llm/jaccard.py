@@ -8,14 +8,16 @@
    are merged through a heap, long ones are only probed for the candidates (DivideSkip).
 
 Which shingles count as frequent only sets the order in which they are tried, never the
-result. Shingle lists and families larger than a block are compared block against block.
+result. In shingle lists and families larger than a block, every block is first compared with
+one of them. What this leaves apart is compared block against block, so a family of near
+copies costs rows in proportion to its size.
 """
 
 from __future__ import annotations
 
 import hashlib
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -24,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm import wordhash
-from shoplake.llm.components import connected_components
-from shoplake.llm.tables import by_group, stored, text_session, without
+from shoplake.llm.components import connected_components, with_lowest
+from shoplake.llm.tables import by_group, row_key, stored, text_session, without
 
 #: Shingles that are counted together before rare ones are forgotten (memory of a task).
 COUNTED_TOGETHER = 2_000_000
 #: Most frequent shingles that every task gets, 8 bytes each; others are tried in hash order.
 FREQUENT_SHINGLES = 200_000
-#: Documents of one shingle's list in one block; longer lists are compared block against block.
+#: Documents of one shingle's list in one block.
 LIST_DOCUMENTS = 2048
 #: Member lists that a task remembers, so as not to compare the same documents again.
 SEEN_LISTS = 500_000
@@ -47,40 +49,51 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     at least ``percent`` per cent of the union; ``component_id`` is the smallest doc_id
     reachable over links. A null or empty text has an empty set and links with nothing. A row
     without doc_id gets the component of its set's class, or null when no row of it has one.
-    Repeated rows are returned as often as they occur; other columns of ``docs`` are ignored.
+    Repeated rows are returned as often as they occur, different texts may share a doc_id, and
+    other columns of ``docs`` are ignored.
     """
+    return _grouped(docs, shingle, percent).drop("text_key")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest doc_id of every near-duplicate group; rows without doc_id stay.
+
+    Rows that share a doc_id are told apart by their texts. If several of a group share its smallest one, all of these stay.
+    """
+    return without(docs, _grouped(docs, shingle, percent).where("doc_id != component_id"), row_key(docs))
+
+
+def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The result of :func:`near_duplicates` with the ``text_key`` of every row."""
     text_session(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(*(value.alias(name) for name, value in row_key(docs).items()), "text")
     frequent = frequent_shingles(docs, shingle)
     profile = stored(
         docs.mapInArrow(
             _profiles(shingle, percent, docs.sparkSession.sparkContext.broadcast(frequent)),
-            "doc_id long, n_shingles long, set_key binary, histogram binary, rarest array<long>",
+            "doc_id long, text_key long, n_shingles long, set_key binary, histogram binary, rarest array<long>",
         ),
         "shingle-profiles",
     )
     classes = profile.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    # Stored, so that a class keeps its number.
+    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     firsts = profile.join(
-        classes.select(F.col("first_id").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi"
-    ).dropDuplicates(["doc_id"])
-    families = _families(firsts, percent)
-    links = _links(docs, families, shingle, percent)
-    groups = connected_components(links).withColumnRenamed("node", "first_id")
-    labelled = classes.join(groups, "first_id", "left").select(
-        "set_key", F.coalesce("component", "first_id").alias("component_id")
+        classes.withColumnRenamed("first_id", "doc_id"), ["doc_id", "set_key"]
+    ).dropDuplicates(["node"])
+    links = _links(docs, firsts, _families(firsts, percent), shingle, percent)
+    labelled = classes.join(connected_components(links), "node", "left").select(
+        "set_key", F.coalesce("component", "node").alias("a"), F.col("first_id").alias("b")
     )
-    return profile.join(labelled, "set_key", "left").select(
+    smallest = with_lowest(labelled).select("set_key", F.col("low").alias("component_id"))
+    return profile.join(smallest, "set_key", "left").select(
         "doc_id",
+        "text_key",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
-def one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the smallest doc_id of every near-duplicate group; rows without doc_id stay."""
-    return without(docs, near_duplicates(docs, shingle, percent).where("doc_id != component_id"))
-
-
 def shingle_sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text, in row order."""
     for words in wordhash.words(column, wordhash.NOT_SPACE):
@@ -138,6 +151,7 @@ def _profiles(shingle: int, percent: int, frequent):
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
+                    "text_key": batch.column("text_key"),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_key": pa.array(keys, pa.binary()),
                     "histogram": pa.array(bins, pa.binary()),
@@ -198,36 +212,99 @@ class Histograms:
 
 
 def _families(firsts: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, family, n_blocks) of the documents that length and histogram cannot tell apart."""
-    postings = firsts.select("doc_id", F.explode("rarest").alias("shingle"))
-    # Stored, so that the join below sees plain tables and can split a shingle that very many documents have.
-    lists = stored(
-        postings.groupBy("shingle")
-        .agg(F.ceil(F.count("*") / LIST_DOCUMENTS).cast("int").alias("n_blocks"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("shingle", "n_blocks"),
-        "shingle-lists",
+    """(node, group) of the documents that length and histogram cannot tell apart."""
+    postings = firsts.select("node", F.explode("rarest").alias("group"))
+    described = firsts.select("node", "n_shingles", "histogram")
+
+    def search(dealt: DataFrame) -> DataFrame:
+        return (
+            dealt.select("node", F.explode("tasks").alias("task"))
+            .join(described, "node")
+            .repartition("task")
+            .sortWithinPartitions("task")
+            .mapInArrow(_likely(percent), "a long, b long")
+        )
+
+    likely = linked_in_blocks(postings, LIST_DOCUMENTS, search)
+    return stored(connected_components(likely).withColumnRenamed("component", "group"), "families")
+
+
+def linked_in_blocks(members: DataFrame, size: int, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) within the groups of ``members(node, group)``, enough to connect all that is connected.
+
+    ``search`` gets (node, tasks) and returns links between nodes that share a task; a task has about
+    2 * ``size`` nodes at most. A group of one block is one task. In a larger one, each block is first
+    searched together with the group's first block. Nodes that then lie outside the group's
+    largest component are searched against each other and against that component.
+    """
+    # Stored, so that the joins below see plain tables and can split a group that very many nodes are in.
+    groups = stored(
+        members.groupBy("group").count().where("count > 1").select("group", _blocks(F.col("count"), size).alias("n_blocks")),
+        "groups",
     )
-    described = postings.join(lists, "shingle").join(firsts.select("doc_id", "n_shingles", "histogram"), "doc_id")
-    likely = (
-        _block_pairs(described)
-        .repartition("task")
-        .sortWithinPartitions("task")
-        .mapInArrow(_likely(percent), "a long, b long")
+    block = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
+    tasks = (
+        F.when(F.col("n_blocks") == 1, F.array("group"))
+        .when(block > 0, F.array(F.xxhash64("group", block)))
+        .otherwise(F.transform(_numbers(1, "n_blocks"), lambda other: F.xxhash64("group", other)))
     )
-    families = connected_components(likely).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("n_blocks"))
-    return stored(families.join(sizes, "family"), "families")
-
-
-def _block_pairs(described: DataFrame) -> DataFrame:
-    """(task, doc_id, n_shingles, histogram): a short list is one task, a long one a task for each pair of its blocks."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
-    dealt = described.select("*", own.alias("own"), F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other"))
-    pair = F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.where("n_blocks = 1 or own != other").select(
-        F.when(F.col("n_blocks") == 1, F.col("shingle")).otherwise(pair).alias("task"), "doc_id", "n_shingles", "histogram"
+    links = stored(search(members.join(groups, "group").select("node", tasks.alias("tasks"))), "links")
+    large = groups.where("n_blocks > 1")
+    if large.isEmpty():
+        return links
+    placed = stored(
+        members.join(large, "group")
+        .join(connected_components(links), "node", "left")
+        .select("node", "group", F.coalesce("component", "node").alias("component")),
+        "placed",
     )
+    apart = stored(_apart(placed, size), "apart")
+    if apart.isEmpty():
+        return links
+    return links.union(search(_remaining_tasks(placed, apart)))
+
+
+def _blocks(count: F.Column, size: int) -> F.Column:
+    return F.ceil(count / size).cast("long")
+
+
+def _numbers(first: int, end: str) -> F.Column:
+    """The numbers from ``first`` up to the value of column ``end``, without it."""
+    return F.sequence(F.lit(first).cast("long"), F.col(end) - 1)
+
+
+def _apart(placed: DataFrame, size: int) -> DataFrame:
+    """(group, main, main_blocks, rest_blocks) of the groups with nodes outside their largest component."""
+    return (
+        placed.groupBy("group", "component")
+        .count()
+        .groupBy("group")
+        .agg(F.max_by("component", "count").alias("main"), F.max("count").alias("n_main"), F.sum("count").alias("n"))
+        .where("n > n_main")
+        .select(
+            "group",
+            "main",
+            _blocks(F.col("n_main"), size).alias("main_blocks"),
+            _blocks(F.col("n") - F.col("n_main"), size).alias("rest_blocks"),
+        )
+    )
+
+
+def _remaining_tasks(placed: DataFrame, apart: DataFrame) -> DataFrame:
+    """(node, tasks): every two nodes of a group share a task, unless both are in its largest component."""
+    in_main = F.pmod(F.xxhash64("node"), F.col("main_blocks"))
+    in_rest = F.pmod(F.xxhash64("node"), F.col("rest_blocks"))
+
+    def across(rest: F.Column, main: F.Column) -> F.Column:
+        return F.xxhash64("group", rest, main, F.lit("main"))
+
+    with_rest = F.transform(
+        _numbers(0, "rest_blocks"), lambda other: F.xxhash64("group", F.least(in_rest, other), F.greatest(in_rest, other))
+    )
+    with_main = F.transform(_numbers(0, "main_blocks"), lambda main: across(in_rest, main))
+    of_main = F.transform(_numbers(0, "rest_blocks"), lambda rest: across(rest, in_main))
+    tasks = F.when(F.col("component") == F.col("main"), of_main).otherwise(F.concat(with_rest, with_main))
+    return placed.join(apart, "group").select("node", tasks.alias("tasks"))
 
 
 def _likely(percent: int):
@@ -256,7 +333,7 @@ def _likely(percent: int):
 def _connected(rows: list[pa.RecordBatch], seen: set[bytes], percent: int) -> pa.RecordBatch:
     """The stars of complete tasks; ``seen`` holds digests of member lists that need no second look."""
     table = pa.Table.from_batches(rows)
-    ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
+    ids, sizes = table.column("node").to_numpy(), table.column("n_shingles").to_numpy()
     bins = table.column("histogram").combine_chunks()
     tasks = table.column("task").to_numpy()
     order = np.lexsort((ids, tasks))
@@ -293,34 +370,34 @@ def _stars(members: np.ndarray, sizes: np.ndarray, bins: pa.Array, percent: int)
             yield [int(members[i]) for i in star]
 
 
-def _links(docs: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, firsts: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Verified links (a, b), enough of them to connect every component."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [g.view(np.int64) for g in shingle_sets(batch.column("text"), shingle)]
             yield pa.record_batch(
-                [batch.column(c) for c in ("doc_id", "family", "n_blocks")] + [pa.array(grams, pa.list_(pa.int64()))],
-                names=["doc_id", "family", "n_blocks", "grams"],
+                [batch.column("node"), batch.column("tasks"), pa.array(grams, pa.list_(pa.int64()))],
+                names=["node", "tasks", "grams"],
             )
 
-    members = docs.join(families, "doc_id").select("doc_id", "family", "n_blocks", "text")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
-    pairs = members.mapInArrow(sets, "doc_id long, family long, n_blocks int, grams array<long>").select(
-        "doc_id", "family", "grams", own.alias("own"), F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other")
-    )
-    keyed = pairs.select(
-        F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "doc_id", "grams"
-    )
-    return (
-        keyed.repartition("task")
-        .sortWithinPartitions("task", "doc_id")
-        .mapInArrow(by_group("task", lambda group: _search(group, percent)), "a long, b long")
-    )
+    def search(dealt: DataFrame) -> DataFrame:
+        rows = firsts.select("node", "doc_id", "text_key").join(dealt, "node")
+        return (
+            docs.join(rows, ["doc_id", "text_key"])
+            .select("node", "tasks", "text")
+            .mapInArrow(sets, "node long, tasks array<long>, grams array<long>")
+            .select("node", "grams", F.explode("tasks").alias("task"))
+            .repartition("task")
+            .sortWithinPartitions("task", "node")
+            .mapInArrow(by_group("task", lambda group: _search(group, percent)), "a long, b long")
+        )
+
+    return linked_in_blocks(families, BLOCK_DOCUMENTS, search)
 
 
 def _search(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
-    ids = group.column("doc_id").to_numpy()
+    ids = group.column("node").to_numpy()
     index = ListIndex([np.asarray(s.values, dtype=np.int64) for s in group.column("grams").combine_chunks()])
     a, b = [], []
     open_ = np.ones(len(ids), dtype=bool)

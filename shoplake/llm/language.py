@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm import wordhash
-from shoplake.llm.tables import text_session, without
+from shoplake.llm.tables import row_key, text_session, without
 
 UNDETERMINED = "und"
 #: Labelled documents of each language that the filter is fitted on, about; a hash of doc_id picks them.
@@ -114,14 +114,14 @@ def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     return LanguageFilter(languages, planes, np.array(filled) ** SLOTS_PER_GRAM)
 
 
-def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageFilter, keyed: bool = False) -> DataFrame:
     """(doc_id, lang_pred, score, has_letter) for every row of ``docs(doc_id, text)``.
 
     ``score`` is the winner's share of all languages' estimated n-grams. Ties, and texts whose
     n-grams are typical of no language, go to the language with most training text. A text
     that is null or has no letter, and every text when nothing was learned, is ``und`` with
     score 0; ``has_letter`` tells the two cases apart. Other columns are ignored and repeated
-    rows are returned as often as they occur.
+    rows are returned as often as they occur. With ``keyed``, ``text_key`` tells texts that share a doc_id apart.
     """
     text_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -148,20 +148,25 @@ def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 letter += has_letter.tolist()
             yield pa.record_batch(
                 {
-                    "doc_id": batch.column("doc_id"),
+                    **{name: batch.column(name) for name in key},
                     "lang_pred": pa.array(names, pa.string()),
                     "score": pa.array(scores, pa.float64()),
                     "has_letter": pa.array(letter, pa.bool_()),
                 }
             )
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.mapInArrow(run, "doc_id long, lang_pred string, score double, has_letter boolean")
+    columns = row_key(docs)
+    key = list(columns) if keyed else ["doc_id"]
+    docs = docs.select(*(columns[name].alias(name) for name in key), "text")
+    fields = ", ".join(f"{name} long" for name in key)
+    return docs.mapInArrow(run, f"{fields}, lang_pred string, score double, has_letter boolean")
 
 
 def with_known_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """``docs`` without the documents that are null or have no letter, whose language nothing could tell.
 
-    All others stay, also when there was nothing to learn a language from.
+    All others stay, also when there was nothing to learn a language from. Rows that share a
+    doc_id are told apart by their texts; rows without one stay.
     """
-    return without(docs, predict_languages(docs, model).where(~F.col("has_letter")))
+    predicted = predict_languages(docs, model, keyed=True)
+    return without(docs, predicted.where(~F.col("has_letter")), row_key(docs))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -76,12 +76,18 @@ def by_group(key: str, work: Callable[[pa.Table], Iterator[pa.RecordBatch]]) ->
 FEW_ROWS = 500_000
 
 
-def without(docs: DataFrame, ids: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``docs`` without the rows whose ``key`` is in ``ids``; rows with a null in it stay.
+def without(docs: DataFrame, dropped: DataFrame, key: dict[str, F.Column]) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` names; rows with a null in the key stay.
 
-    The ids are stored and counted first: the documents' texts are only shuffled for many of them.
+    ``key`` gives, for each key column of ``dropped``, the value that a row of ``docs`` has for it.
+    The dropped keys are stored and counted first: texts are only shuffled for many of them.
     """
-    dropped = stored(ids.select(*key).distinct(), "dropped-ids")
+    dropped = stored(dropped.select(*key).distinct(), "dropped-rows")
     if dropped.count() <= FEW_ROWS:
         dropped = F.broadcast(dropped)
-    return docs.join(dropped, [*key], "left_anti").select(docs.columns)
+    return docs.join(dropped, [value == dropped[name] for name, value in key.items()], "left_anti")
+
+
+def row_key(docs: DataFrame) -> dict[str, F.Column]:
+    """Key that tells rows of ``docs(doc_id, text)`` apart even where different texts share a doc_id."""
+    return {"doc_id": docs["doc_id"].cast("long"), "text_key": F.xxhash64(docs["text"])}

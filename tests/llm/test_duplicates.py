@@ -61,19 +61,51 @@ def test_family_larger_than_a_block_stays_whole(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in got} == near_groups(rows, 4, 85)
 
 
-def test_long_shingle_lists_are_compared_in_bounded_blocks(spark, monkeypatch):
+def searched_in_blocks(spark, linked):
+    """Links and tasks of 100 nodes in one group, in blocks of 10, where ``linked(a, b)`` says what is a link."""
+    passes = []
+
+    def search(dealt):
+        tasks = defaultdict(set)
+        for r in dealt.collect():
+            for task in r.tasks:
+                tasks[task].add(r.node)
+        passes.append(tasks)
+        found = [(a, b) for own in tasks.values() for a in own for b in own if a < b and linked(a, b)]
+        return spark.createDataFrame(found, "a long, b long")
+
+    groups = connected_components(jaccard.linked_in_blocks(spark.range(100).selectExpr("id node", "7L group"), 10, search))
+    return passes, dict(tuple(r) for r in groups.collect())
+
+
+def test_near_copies_are_compared_with_one_block_only(spark):
+    passes, groups = searched_in_blocks(spark, lambda a, b: True)
+    assert groups == dict.fromkeys(range(100), 0)
+    assert len(passes) == 1 and sum(map(len, passes[0].values())) < 300
+
+
+def test_nodes_left_apart_are_compared_with_all_others_in_bounded_blocks(spark):
+    passes, groups = searched_in_blocks(spark, lambda a, b: b == a + 1)
+    assert groups == dict.fromkeys(range(100), 0)
+    assert len(passes) == 2 and max(len(own) for tasks in passes for own in tasks.values()) <= 50
+
+
+def test_long_shingle_lists_give_the_same_groups(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "LIST_DOCUMENTS", 3)
-    postings = spark.range(100).selectExpr("id doc_id", "7L shingle", "10 n_blocks", "5L n_shingles", "cast('' as binary) histogram")
-    tasks = defaultdict(set)
-    for r in jaccard._block_pairs(postings).collect():
-        tasks[r.task].add(r.doc_id)
-    assert max(map(len, tasks.values())) <= 40
-    assert len({(a, b) for own in tasks.values() for a in own for b in own}) == 100 * 100
     rows = variants()
     got = jaccard.near_duplicates(table(spark, rows), 4, 85).collect()
     assert {r[0]: (r[1], r[2]) for r in got} == near_groups(rows, 4, 85)
 
 
+def test_texts_that_share_an_id_are_judged_by_themselves(spark):
+    near = PLAIN.replace("fence", "wall")
+    rows = [(5, near), (5, "clean words of its own that nothing else has"), (3, PLAIN), (9, "clean words of its own that nothing else has now")]
+    got = sorted((r.doc_id, r.component_id) for r in jaccard.near_duplicates(table(spark, rows), 3, 80).collect())
+    assert got == [(3, 3), (5, 3), (5, 5), (9, 5)]
+    kept = jaccard.one_of_each_group(table(spark, rows), 3, 80).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(3, PLAIN), rows[1]]
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     assert jaccard.near_duplicates(table(spark, []), 4, 85).collect() == []
     got = jaccard.near_duplicates(table(spark, [(None, PLAIN), (5, PLAIN), (None, "a b")]), 4, 85).collect()
@@ -129,6 +161,12 @@ def test_a_distinct_text_stays_when_its_id_also_has_a_duplicate(spark):
     assert sorted((r.doc_id, lowered(r.text)) for r in kept) == [(5, "b"), (7, "c"), (7, "d"), (9, "a")]
 
 
+def test_a_column_named_like_the_digest_is_kept(spark):
+    docs = table(spark, [(1, "a"), (2, "A"), (3, "b")]).withColumnRenamed("shingle", "text_digest")
+    kept = exact_dedup.without_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text_digest) for r in kept) == [(2, "s"), (3, "s")]
+
+
 def test_spilled_parts_give_the_same_groups():
     chance = random.Random(1)
     texts = [bytes(chance.choices(b"abc", k=6)) for _ in range(3000)]
