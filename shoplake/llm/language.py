@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import wordhash
-from shoplake.llm.tables import row_key, text_session, without
+from shoplake.llm.tables import row_key, stored, text_session, without
 
 UNDETERMINED = "und"
 #: Labelled documents of each language that the filter is fitted on, about; a hash of doc_id picks them.
@@ -24,8 +24,11 @@ TRAINING_DOCUMENTS = 20_000
 SLOT_BITS, SLOTS_PER_GRAM = 20, 3
 #: An n-gram is typical of a language if it is at least this share as frequent there as in its best language.
 TYPICAL_SHARE = 0.5
-#: Rarer n-grams (in the training texts) are ignored.
-LEAST_COUNT = 5
+#: An n-gram of a language counts if it occurs this often in the training texts, or makes up this share of
+#: them, so that a language with little text is learned as well.
+LEAST_COUNT, LEAST_SHARE = 5, 1 / 20_000
+#: Slots of a plane that one Spark group fills.
+PART_BITS = 16
 
 #: Bytes as n-grams see them: ASCII letters in lower case, other bytes of ASCII as a blank.
 _FOLDED = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)], np.uint32)
@@ -91,27 +94,59 @@ def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
                     {"lang": pa.array([lang] * len(n), pa.string()), "gram": grams.astype(np.int64), "n": n}
                 )
 
-    counts = (
+    counts = stored(
         labelled.select("text", "lang")
         .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("gram", "lang")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= LEAST_COUNT)
+        .agg(F.sum("n").alias("n")),
+        "language-ngrams",
     )
-    # At most one row per language and n-gram of the bounded training texts.
-    rows = counts.toPandas()
-    totals = rows.groupby("lang")["n"].sum().sort_values(ascending=False)
-    languages = totals.index.tolist()
-    rows["share"] = rows["n"] / rows["lang"].map(totals)
-    rows = rows[rows["share"] >= TYPICAL_SHARE * rows.groupby("gram")["share"].transform("max")]
-    planes = [np.zeros(1 << SLOT_BITS, np.uint8) for _ in range(-(-len(languages) // 8))]
-    filled = []
-    for i, lang in enumerate(languages):
-        own = rows.loc[rows["lang"] == lang, "gram"].to_numpy().astype(np.uint32)
-        for k in range(SLOTS_PER_GRAM):
-            planes[i // 8][_slot(own, k)] |= np.uint8(1 << i % 8)
-        filled.append((planes[i // 8] >> (i % 8) & 1).mean())
-    return LanguageFilter(languages, planes, np.array(filled) ** SLOTS_PER_GRAM)
+    # One row per language.
+    totals = [tuple(r) for r in counts.groupBy("lang").agg(F.sum("n")).collect()]
+    totals.sort(key=lambda row: (-row[1], row[0]))
+    numbered = [(lang, total, number) for number, (lang, total) in enumerate(totals)]
+    languages = labelled.sparkSession.createDataFrame(numbered, "lang string, total long, number long")
+    share = F.col("n") / F.col("total")
+    typical = (
+        counts.join(F.broadcast(languages), "lang")
+        .where((F.col("n") >= LEAST_COUNT) | (share >= LEAST_SHARE))
+        .select("gram", "number", share.alias("share"), F.max(share).over(Window.partitionBy("gram")).alias("best"))
+        .where(F.col("share") >= TYPICAL_SHARE * F.col("best"))
+    )
+    planes = _planes(typical, len(totals))
+    filled = [(planes[i // 8] >> (i % 8) & 1).mean() for i in range(len(totals))]
+    return LanguageFilter([lang for lang, _ in totals], planes, np.array(filled) ** SLOTS_PER_GRAM)
+
+
+def _planes(typical: DataFrame, n_languages: int) -> list[np.ndarray]:
+    """The filter's bit planes for ``typical(gram, number)``; only the finished bits reach the driver."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, numbers = batch.column("gram").to_numpy().astype(np.uint32), batch.column("number").to_numpy()
+            for k in range(SLOTS_PER_GRAM):
+                slot = _slot(grams, k).astype(np.int64)
+                yield pa.record_batch([numbers // 8, slot, 1 << numbers % 8], names=["plane", "slot", "bits"])
+
+    def pack(group: pa.Table) -> pa.Table:
+        slot = group.column("slot").to_numpy()
+        bits = np.zeros(1 << PART_BITS, np.uint8)
+        bits[slot & (1 << PART_BITS) - 1] = group.column("bits").to_numpy()
+        first = slot[0] >> PART_BITS << PART_BITS
+        return pa.table({"plane": group.column("plane")[:1], "first": [first], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    parts = (
+        typical.select("gram", "number")
+        .mapInArrow(slots, "plane long, slot long, bits long")
+        .groupBy("plane", "slot")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("plane", F.shiftright("slot", PART_BITS))
+        .applyInArrow(pack, "plane long, first long, bits binary")
+    )
+    planes = [np.zeros(1 << SLOT_BITS, np.uint8) for _ in range(-(-n_languages // 8))]
+    for plane, first, bits in parts.collect():
+        planes[plane][first : first + len(bits)] = np.frombuffer(bits, np.uint8)
+    return planes
 
 
 def predict_languages(docs: DataFrame, model: LanguageFilter, keyed: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,6 +41,24 @@ def test_a_language_with_few_documents_is_learned_beside_a_large_one(spark):
     assert {r.doc_id: r.lang_pred for r in got} == {1: "fr", 2: "en"}
 
 
+def test_a_language_with_a_single_short_text_is_learned(spark):
+    english = table(spark, [(i, "the cat and the dog " * 3) for i in range(500)])
+    french = table(spark, [(5000, "le chat et le chien")]).withColumn("lang", F.lit("fr"))
+    model = language.fit_languages(english.union(french))
+    got = language.predict_languages(table(spark, [(1, "le chien"), (2, "the dog")]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "fr", 2: "en"}
+
+
+def test_filter_bits_are_those_of_the_typical_ngrams(spark):
+    grams = [(gram * 7919 % (1 << 32), number) for gram in range(500) for number in (gram % 3, 9)]
+    planes = language._planes(spark.createDataFrame(grams, "gram long, number long"), 10)
+    expected = [np.zeros(1 << language.SLOT_BITS, np.uint8) for _ in range(2)]
+    for gram, number in grams:
+        for k in range(language.SLOTS_PER_GRAM):
+            expected[number // 8][language._slot(np.array([gram], np.uint32), k)[0]] |= 1 << number % 8
+    assert all((a == b).all() for a, b in zip(planes, expected, strict=True))
+
+
 def test_documents_with_letters_stay_when_no_language_was_learned(spark):
     docs = table(spark, ODD_ROWS).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, docs, "")
