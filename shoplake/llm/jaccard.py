@@ -75,15 +75,19 @@ def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         ),
         "shingle-profiles",
     )
-    classes = profile.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    # Stored, so that a class keeps its number.
-    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    firsts = profile.join(
-        classes.withColumnRenamed("first_id", "doc_id"), ["doc_id", "set_key"]
-    ).dropDuplicates(["node"])
+    described = F.struct("text_key", "n_shingles", "histogram", "rarest")
+    classes = (
+        profile.where("n_shingles > 0")
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by(described, "doc_id").alias("first"))
+        .select("set_key", "doc_id", "first.*", F.monotonically_increasing_id().alias("node"))
+    )
+    # Stored, so that a class keeps its number and its first document.
+    classes = stored(classes, "shingle-sets")
+    firsts = classes.where("doc_id is not null")
     links = _links(docs, firsts, _families(firsts, percent), shingle, percent)
     labelled = classes.join(connected_components(links), "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("a"), F.col("first_id").alias("b")
+        "set_key", F.coalesce("component", "node").alias("a"), F.col("doc_id").alias("b")
     )
     smallest = with_lowest(labelled).select("set_key", F.col("low").alias("component_id"))
     return profile.join(smallest, "set_key", "left").select(
@@ -382,7 +386,8 @@ def _links(docs: DataFrame, firsts: DataFrame, families: DataFrame, shingle: int
             )
 
     def search(dealt: DataFrame) -> DataFrame:
-        rows = firsts.select("node", "doc_id", "text_key").join(dealt, "node")
+        # Stored, so that its size is known: few rows go to every task instead of shuffling all texts.
+        rows = stored(firsts.select("node", "doc_id", "text_key").join(dealt, "node"), "family-members")
         return (
             docs.join(rows, ["doc_id", "text_key"])
             .select("node", "tasks", "text")
