@@ -12,8 +12,9 @@ partition overwrite), so a replayed micro-batch - or a restart - lands each
 delivery once. A redelivered batch arrives under its own batch id and lands again.
 
 Latency and size are bounded. With ``every`` set, whatever was delivered is landed after so
-many seconds at most. Without it, all that waits is landed delivery by delivery, so no
-micro-batch holds more records than one delivery, which is 100 at most.
+many seconds at most; ``catch_up`` does so until nothing waits. ``run`` without ``every`` lands
+delivery by delivery, so no micro-batch holds more records than one delivery, which is 100 at
+most. Each delivery costs a micro-batch then, so that suits a few deliveries.
 """
 
 from __future__ import annotations
@@ -74,6 +75,14 @@ class RecordLanding:
         writer = deliveries.writeStream.foreachBatch(self.land_batch).option("checkpointLocation", self.checkpoint)
         return writer.trigger(processingTime=every).start() if every else sinks.run_available(writer)
 
+    def catch_up(self, spark: SparkSession, deliveries_dir: str, schema: StructType, every: str = "5 seconds") -> None:
+        """Land every delivery not yet landed, all that came within ``every`` together, and return."""
+        query = self.run(spark, deliveries_dir, schema, every)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
     def landed_lines(self, spark: SparkSession) -> DataFrame:
         """The landed files read back: ``batch_id, landing_date, line_no, line``."""
         files = (
