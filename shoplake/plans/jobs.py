@@ -130,7 +130,7 @@ def run_stream_ingest(spark: SparkSession, deliveries_dir: str, schema: StructTy
     stream-fed Bronze table kept apart from the batch one. Both steps are checkpointed
     streams; returns the stream-fed Bronze rows."""
     landing = RecordLanding(os.path.join(root, "records"))
-    landing.run(spark, deliveries_dir, schema)
+    landing.catch_up(spark, deliveries_dir, schema)
     bronze_dir = os.path.join(root, "stream_bronze")
     ingest.ingest_landing(spark, landing.landing_dir, bronze_dir, os.path.join(root, "_checkpoints", "stream_ingest"))
     return ingest.read_bronze(spark, bronze_dir)
