@@ -1,113 +1,126 @@
 """Cart reminders: once a user has been silent for a while, tell which cart additions are still open.
 
-The stream keeps a small state for every user: when something of theirs last landed, the
-latest time of an order, and the times of cart additions that no order covers. Landing times
-are the clock. A timer in the state ends the wait when no further event comes; an event that
-lands after the wait ends it too, so the split into batches does not matter. Timers tick in
-milliseconds.
+Landing times are the clock. Each micro-batch cuts the landings of its users into visits, which
+end when nothing more lands within the wait, and stores one row for every visit. A user's newest
+row is their state: when something of theirs last landed, the latest time of an order, and the
+cart additions that no order covers. The next batch goes on from there, and a visit that was
+still open ends when the clock has passed its wait, whether an event follows or not. So neither
+the split into batches nor a restart matters, and a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.timeparse import epoch_micros
 from shoplake.schema import BRONZE_SCHEMA
+from shoplake.sources import commits
 from shoplake.streaming import sinks
 from shoplake.streaming.silver import silver_schema
 
 HOUR = 3_600_000_000  # microseconds
-REMINDER_SCHEMA = "user_id string, reminded_at timestamp_ntz, cart_adds bigint, last_added_at timestamp_ntz"
-_OUTPUT = "user_id string, reminded long, cart_adds long, last_added long"
-_STATE = "landed long, ordered long, added array<long>"
+#: ``added`` are the open cart additions; they were reminded of if the visit is ``over``.
+_VISITS = "user_id string, landed long, ordered long, added array<long>, over boolean, newest boolean, batch long"
 _NEVER = -(1 << 62)
 
 
-def follow_carts(wait: int):
-    """The state function: events of one user in, due reminders out (all times in microseconds)."""
-
-    def step(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        landed, ordered, added = state.get if state.exists else (None, _NEVER, [])
-        added = list(added)
-        reminders = []
-
-        def remind() -> None:
-            if added:
-                reminders.append((key[0], landed + wait, len(added), max(added)))
-                added.clear()
-
-        if state.hasTimedOut:
-            remind()
-        else:
-            events = pd.concat(parts).sort_values("landed")
-            for at, own in events.groupby("landed"):
-                if landed is not None and at > landed + wait:
-                    remind()
-                landed = int(at)
-                ordered = max([ordered, *own.loc[own.event_type == "order_created", "happened"].tolist()])
-                added += own.loc[own.event_type == "add_to_cart", "happened"].tolist()
-                added[:] = [t for t in added if t > ordered]
-        state.update((landed, ordered, added))
-        if added:
-            state.setTimeoutTimestamp(max((landed + wait) // 1000, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(reminders, columns=["user_id", "reminded", "cart_adds", "last_added"])
-
-    return step
-
-
 class CartReminders:
     """A checkpointed stream of reminders under a root folder."""
 
-    def __init__(self, root: str, wait: int = HOUR):
+    def __init__(self, root: str, wait: int = HOUR, all_users_every: int = 20):
         self.wait = wait
-        self.given = os.path.join(root, "cart_reminders")
+        self.all_users_every = all_users_every
+        self.visits = os.path.join(root, "cart_visits")
+        self.clocks = os.path.join(root, "clocks")
         self.checkpoint = os.path.join(root, "_checkpoints", "cart_reminders")
 
-    def plan(self, silver: DataFrame, bronze: DataFrame) -> DataFrame:
-        """Reminders of a Silver stream. Bronze only moves the clock on: its rows may all be dropped by Silver."""
-        events = silver.select("user_id", "event_type", epoch_micros(F.col("event_ts")).alias("happened"), "landed_at")
-        ticks = bronze.select(
-            F.lit(None).cast("string").alias("user_id"),
-            F.lit(None).cast("string").alias("event_type"),
-            F.lit(None).cast("long").alias("happened"),
-            "landed_at",
+    def run(self, spark: SparkSession, silver_dir: str, bronze_dir: str):
+        """Give the reminders that have become due. Silver must have been brought up to date with Bronze.
+
+        Bronze only moves the clock on: its rows may all be dropped by Silver.
+        """
+        silver = sinks.stream_of(spark, silver_dir, silver_schema(with_arrival=True))
+        happened = epoch_micros(F.col("event_ts"))
+        landed = epoch_micros(F.col("landed_at")).alias("landed")
+        events = silver.select(
+            "user_id",
+            landed,
+            F.when(F.col("event_type") == "order_created", happened).alias("ordered"),
+            F.when(F.col("event_type") == "add_to_cart", happened).alias("added"),
         )
-        landed = epoch_micros(F.col("landed_at"))
-        timed = events.unionByName(ticks).select(
-            "user_id", "event_type", "happened", landed.alias("landed"), F.timestamp_micros(landed).alias("clock")
+        ticks = sinks.stream_of(spark, bronze_dir, BRONZE_SCHEMA).select(landed)
+        writer = events.unionByName(ticks, allowMissingColumns=True).writeStream.foreachBatch(self.remind)
+        return sinks.run_available(writer.option("checkpointLocation", self.checkpoint))
+
+    def remind(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the visits that the batch's events begin, prolong or end."""
+        spark = batch.sparkSession
+        last = [sinks.BATCH_DIR.format(batch_id - 1)] if batch_id else []
+        clock = commits.read(spark, self.clocks, spark.createDataFrame([], "landed long").schema, only=last)
+        clock = clock.unionByName(batch.select("landed")).agg(F.max("landed").alias("landed")).first().landed
+        events = batch.where(F.col("user_id").isNotNull()).withColumn(
+            "added", F.when(F.col("added").isNotNull(), F.array("added")).otherwise(F.array())
         )
-        # The clock is part of the condition, so that the ticks pass the watermark before they go.
-        of_users = timed.withWatermark("clock", "1 millisecond").where(
-            F.when(F.col("clock").isNotNull(), F.col("user_id")).isNotNull()
+        visits = self._visits(events.unionByName(self._states(events, batch_id)), clock)
+        sinks.write_batch(visits.withColumn("batch", F.lit(batch_id).cast("long")), self.visits, batch_id)
+        sinks.write_batch(spark.createDataFrame([(clock,)], "landed long"), self.clocks, batch_id)
+
+    def _visits(self, events: DataFrame, clock: int | None) -> DataFrame:
+        user = Window.partitionBy("user_id")
+        begins = F.col("landed") > F.lag("landed").over(user.orderBy("landed")) + self.wait
+        visits = (
+            events.withColumn("begins", F.coalesce(begins, F.lit(False)).cast("int"))
+            .withColumn("visit", F.sum("begins").over(user.orderBy("landed")))
+            .groupBy("user_id", "visit")
+            .agg(F.max("landed").alias("landed"), F.max("ordered").alias("ordered"), F.flatten(F.collect_list("added")).alias("added"))
         )
-        due = of_users.groupBy("user_id").applyInPandasWithState(
-            follow_carts(self.wait), _OUTPUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        by_visit = user.orderBy("visit")
+        visits = visits.withColumn("ordered", F.max("ordered").over(by_visit)).withColumn(
+            "newest", F.lead("visit").over(by_visit).isNull()
         )
-        return due.select(
-            "user_id", _time("reminded").alias("reminded_at"), "cart_adds", _time("last_added").alias("last_added_at")
+        return visits.select(
+            "user_id",
+            "landed",
+            "ordered",
+            F.filter("added", lambda t: t > F.coalesce("ordered", F.lit(_NEVER))).alias("added"),
+            (~F.col("newest") | (F.col("landed") + self.wait < F.lit(clock))).alias("over"),
+            "newest",
         )
 
-    def run(self, spark: SparkSession, silver_dir: str, bronze_dir: str):
-        """Give the reminders that have become due. Silver must have been brought up to date with Bronze."""
-        due = self.plan(
-            sinks.stream_of(spark, silver_dir, silver_schema(with_arrival=True)), sinks.stream_of(spark, bronze_dir, BRONZE_SCHEMA)
+    def _states(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches left of the users of ``events`` and of those with a visit that is not over.
+
+        Now and then all users are carried on, so that only the batches since then are read.
+        """
+        spark = events.sparkSession
+        first = max(0, (batch_id - 1) // self.all_users_every * self.all_users_every)
+        names = [sinks.BATCH_DIR.format(i) for i in range(first, batch_id)]
+        stored = commits.read(spark, self.visits, spark.createDataFrame([], _VISITS).schema, only=names)
+        left = F.when(F.col("over"), F.array().cast("array<long>")).otherwise(F.col("added")).alias("added")
+        states = (
+            stored.where("newest")
+            .groupBy("user_id")
+            .agg(F.max_by(F.struct("landed", "ordered", left), "batch").alias("state"))
+            .select("user_id", "state.*")
         )
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            sinks.write_batch(batch, self.given, batch_id)
-
-        return sinks.run_available(due.writeStream.foreachBatch(handle).option("checkpointLocation", self.checkpoint))
+        if batch_id % self.all_users_every == 0:
+            return states
+        active = events.select("user_id").distinct().withColumn("active", F.lit(True))
+        return states.join(active, "user_id", "left").where(F.col("active") | (F.size("added") > 0)).drop("active")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """All reminders given so far."""
-        return sinks.read_batches(spark, self.given, spark.createDataFrame([], REMINDER_SCHEMA).schema)
+        visits = sinks.read_batches(spark, self.visits, spark.createDataFrame([], _VISITS).schema)
+        return visits.where(F.col("over") & (F.size("added") > 0)).select(
+            "user_id",
+            _time(F.col("landed") + self.wait).alias("reminded_at"),
+            F.size("added").cast("long").alias("cart_adds"),
+            _time(F.array_max("added")).alias("last_added_at"),
+        )
 
 
-def _time(column: str) -> F.Column:
-    return F.timestamp_micros(F.col(column)).cast("timestamp_ntz")
+def _time(micros: F.Column) -> F.Column:
+    return F.timestamp_micros(micros).cast("timestamp_ntz")
