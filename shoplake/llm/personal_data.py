@@ -32,8 +32,6 @@ PROPOSALS = {
     "address": r"(?:\G|(?<![^\s@]))[^\s@]++@[^\s@]++",
     "number": r"[+(]?+[0-9](?:[\x20().-]{0,2}+[0-9])++",
 }
-#: Spans of each label that the trees are fitted on, at most; a hash of the place picks them.
-EXAMPLES = 5000
 #: Accepted proposals of the held-back quarter must be right in at least this share.
 LEAST_PRECISION = 0.95
 
@@ -143,38 +141,36 @@ def features(match: Column, before: Column) -> Column:
     return F.array(*(c.cast("double") for c in columns))
 
 
-def fit_trees(spans: DataFrame, examples: int = EXAMPLES) -> tuple[list, float]:
+def fit_trees(spans: DataFrame) -> tuple[list, float]:
     """Trees (see :func:`tree_margin`) and the least margin with which a proposal is accepted.
 
-    They learn to tell proposals that the patterns confirm from those they do not. The
-    threshold is the lowest that keeps LEAST_PRECISION on the held-back quarter; without
-    one, or without examples of both labels, nothing is accepted.
+    They learn from all proposals to tell those that the patterns confirm from the others. A
+    hash of the place holds a quarter back, and the threshold is the lowest that keeps
+    LEAST_PRECISION on it; without one, or without examples of both labels, nothing is accepted.
     """
-    proposals = spans.select("doc_id", F.explode("proposals").alias("p")).select("doc_id", "p.*")
-    place = F.xxhash64("doc_id", "start", "end")
-    chosen = [proposals.where(F.col("known") == known).orderBy(place).limit(examples) for known in (True, False)]
+    place = F.xxhash64("doc_id", "p.start", "p.end")
+    # Proposals with the same features and label are one row that weighs as much as all of them.
     rows = stored(
-        chosen[0].union(chosen[1]).select(
-            F.col("known").cast("double").alias("label"), "features", (F.pmod(place, F.lit(4)) == 0).alias("held_back")
-        ),
+        spans.select("doc_id", F.explode("proposals").alias("p"))
+        .groupBy(F.col("p.known").cast("double").alias("label"), "p.features", (F.pmod(place, F.lit(4)) == 0).alias("held_back"))
+        .agg(F.count(F.lit(1)).cast("double").alias("weight")),
         "span-examples",
     )
     labels = {r[0] for r in rows.where("not held_back").select("label").distinct().collect()}
     if len(labels) < 2:
         return [], float("inf")
-    training = rows.where("not held_back").select("label", array_to_vector("features").alias("features")).coalesce(1)
-    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=16, seed=5).fit(training)
+    training = rows.where("not held_back").select("label", "weight", array_to_vector("features").alias("features"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=16, seed=5, weightCol="weight").fit(training)
     weights = model.treeWeights
     trees = [(w, _nodes(t._call_java("rootNode"))) for w, t in zip(weights, model.trees, strict=True)]
-    scored = rows.where("held_back").select(tree_margin(trees, F.col("features")).alias("margin"), "label").collect()
+    scored = rows.where("held_back").groupBy(tree_margin(trees, F.col("features")).alias("margin"))
     right = total = 0
     threshold = float("inf")
-    by_margin = sorted(((r["margin"], r["label"]) for r in scored), reverse=True)
-    for i, (margin, label) in enumerate(by_margin):
-        right, total = right + label, total + 1
-        last_of_tie = i + 1 == len(by_margin) or by_margin[i + 1][0] < margin
-        if last_of_tie and margin > 0 and right >= LEAST_PRECISION * total:
-            threshold = margin
+    by_margin = scored.agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("total"))
+    for row in by_margin.where("margin > 0").orderBy(F.desc("margin")).collect():
+        right, total = right + row["right"], total + row["total"]
+        if right >= LEAST_PRECISION * total:
+            threshold = row["margin"]
     return trees, threshold
 
 

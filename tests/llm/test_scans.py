@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm import contamination, licenses, personal_data, queries, secret_scan
 from shoplake.llm.textspans import match_spans
@@ -149,6 +150,20 @@ def test_personal_data(spark):
     assert personal_data.personal_data(table(spark, [])).collect() == []
 
 
+def test_trees_and_threshold_follow_all_proposals(spark):
+    # 24 of 25 proposals are confirmed, which a fixed number of examples of each label would hide.
+    proposal = F.struct(
+        F.col("id").alias("start"),
+        (F.col("id") + 9).alias("end"),
+        (F.col("id") % 25 > 0).alias("known"),
+        F.array((F.col("id") % 2).cast("double"), F.lit(1.0)).alias("features"),
+    )
+    spans = spark.range(15_000).select(F.col("id").alias("doc_id"), F.array(proposal).alias("proposals"))
+    trees, threshold = personal_data.fit_trees(spans)
+    assert trees
+    assert 0 < threshold < float("inf")
+
+
 def test_secrets_are_found_and_the_network_learns_from_them(spark):
     # Invented keys and numbers.
     rows = [*ODD_ROWS, (20, 'PASSWORD = "hunter22" and token: abc'), (21, "AKIA" + "Z9" * 9), (22, "\U0001f600 " + "0af" * 9)]
