@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from shoplake.operators import clean, kpis
+from shoplake.schema import EVENT_FIELDS
 from shoplake.session import read_input
+from shoplake.sources.landing import parse_event_lines
 
 
 def plan(df) -> str:
@@ -31,3 +33,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,order_created)]" in text
     assert "landing_file" not in text
+
+
+def test_a_landed_line_is_parsed_once_for_all_fields(spark):
+    lines = spark.createDataFrame([('{"event_id": "e1"}',)], "line string")
+    text = parse_event_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(StructField(event_id,") == 1
+    assert text.count("try_variant_get(") == len(EVENT_FIELDS)
