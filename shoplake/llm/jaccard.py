@@ -22,7 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import wordhash
@@ -241,24 +241,25 @@ def linked_in_blocks(members: DataFrame, size: int, search: Callable[[DataFrame]
     searched together with the group's first block. Nodes that then lie outside the group's
     largest component are searched against each other and against that component.
     """
-    # Stored, so that the joins below see plain tables and can split a group that very many nodes are in.
-    groups = stored(
-        members.groupBy("group").count().where("count > 1").select("group", _blocks(F.col("count"), size).alias("n_blocks")),
-        "groups",
-    )
+    of_group = Window.partitionBy("group")
+    # Counted where they are dealt to, so that each member is sent once. Only groups with pairs are stored.
+    counted = members.select(
+        "node", "group", F.count("*").over(of_group).alias("count"), F.bit_xor(F.xxhash64("node")).over(of_group).alias("alike")
+    ).where("count > 1")
+    members = stored(counted.select("node", "group", "alike", _blocks(F.col("count"), size).alias("n_blocks")), "groups")
     block = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
+    # Groups with the same nodes are one task: near copies share many groups.
     tasks = (
-        F.when(F.col("n_blocks") == 1, F.array("group"))
+        F.when(F.col("n_blocks") == 1, F.array("alike"))
         .when(block > 0, F.array(F.xxhash64("group", block)))
         .otherwise(F.transform(_numbers(1, "n_blocks"), lambda other: F.xxhash64("group", other)))
     )
-    links = stored(search(members.join(groups, "group").select("node", tasks.alias("tasks"))), "links")
-    large = groups.where("n_blocks > 1")
+    links = stored(search(members.select("node", tasks.alias("tasks")).repartition("node").distinct()), "links")
+    large = members.where("n_blocks > 1").select("node", "group")
     if large.isEmpty():
         return links
     placed = stored(
-        members.join(large, "group")
-        .join(connected_components(links), "node", "left")
+        large.join(connected_components(links), "node", "left")
         .select("node", "group", F.coalesce("component", "node").alias("component")),
         "placed",
     )

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm import exact_dedup, jaccard
 from shoplake.llm.components import connected_components
@@ -176,3 +177,16 @@ def test_spilled_parts_give_the_same_groups():
         expected[text].append(i)
     got = {text: (keep, rows) for _, text, keep, rows in exact_dedup.grace_groups(records, table_bytes=5000)}
     assert got == {text: (max(ids), len(ids)) for text, ids in expected.items()}
+
+
+def test_groups_with_the_same_nodes_are_searched_once(spark):
+    members = spark.createDataFrame([(n, g) for g in range(40) for n in (1, 2, 3)] + [(1, 90), (4, 90), (5, 91)], "node long, group long")
+    dealt = []
+
+    def search(rows):
+        dealt.extend(rows.collect())
+        return rows.select(F.lit(1).cast("long").alias("a"), F.col("node").alias("b"))
+
+    links = jaccard.linked_in_blocks(members, 100, search)
+    assert sorted(r.node for r in dealt) == [1, 1, 2, 3, 4]
+    assert {r.b for r in links.collect()} == {1, 2, 3, 4}
