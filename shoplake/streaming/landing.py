@@ -7,9 +7,10 @@ UTC day the batch was handed to the consumer (ingestion date, not event date). A
 delivery with no good record writes nothing. Rejected records go to the quarantine
 table with their reason.
 
-Writes replace only the folders of the deliveries in the micro-batch (dynamic
-partition overwrite), so a replayed micro-batch - or a restart - lands each
-delivery once. A redelivered batch arrives under its own batch id and lands again.
+A delivery's file always has the same name and is put in place whole, so a replayed
+micro-batch - or a restart - lands each delivery once. The tasks write the files
+themselves: a Spark write of one partition for each file takes far longer than its data
+needs. A redelivered batch arrives under its own batch id and lands again.
 
 Latency and size are bounded. With ``every`` set, whatever was delivered is landed after so
 many seconds at most; ``catch_up`` does so until nothing waits. ``run`` without ``every`` lands
@@ -20,17 +21,42 @@ most. Each delivery costs a micro-batch then, so that suits a few deliveries.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from shoplake.session import make_dirs
 from shoplake.sources.records import classify_records, explode_batches
 from shoplake.streaming import sinks
 
 QUARANTINE_SCHEMA = "batch_id bigint, shard_id string, sequence_number string, reason string"
 
 
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write (file, line) rows as files under ``folder``; a file's rows must follow each other in one task."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        rows = (row for b in batches for row in zip(b.column("file").to_pylist(), b.column("line").to_pylist(), strict=True))
+        for file, own in groupby(rows, itemgetter(0)):
+            parent, name = f"{root}/{file}".rsplit("/", 1)
+            store.create_dir(parent)
+            draft = f"{parent}/.{name}.{uuid.uuid4().hex}"  # hidden from readers
+            with store.open_output_stream(draft) as out:
+                for _, line in own:
+                    out.write(line + b"\n")
+            store.move(draft, f"{parent}/{name}")
+            yield pa.record_batch({"file": [file]})
+
+    lines.mapInArrow(write, "file string").write.format("noop").mode("overwrite").save()
+
+
 class RecordLanding:
     """A checkpointed landing of delivered record batches into a landing folder."""
 
@@ -42,22 +68,15 @@ class RecordLanding:
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(explode_batches(batch)).persist()  # decoded once for both writes
         good = classified.filter(F.col("reason").isNull())
+        date, delivery = F.date_format(F.col("invoked_at"), "yyyy-MM-dd"), F.col("batch_id").cast("string")
+        date, delivery = (F.coalesce(key, F.lit("__HIVE_DEFAULT_PARTITION__")) for key in (date, delivery))
         lines = good.select(
-            F.date_format(F.col("invoked_at"), "yyyy-MM-dd").alias("date"),
-            F.col("batch_id").alias("batch"),
+            F.concat(F.lit("date="), date, F.lit("/batch="), delivery, F.lit("/lines.txt")).alias("file"),
             "position",
-            F.col("payload").alias("value"),
-        )
-        (
-            lines.repartition("date", "batch")
-            .sortWithinPartitions("date", "batch", "position")
-            .select("date", "batch", "value")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("lineSep", "\n")
-            .partitionBy("date", "batch")
-            .text(self.landing_dir)
+            F.col("payload").cast("binary").alias("line"),
         )
+        make_dirs(batch.sparkSession, self.landing_dir)
+        write_files(lines.repartition("file").sortWithinPartitions("file", "position").select("file", "line"), self.landing_dir)
         rejected = classified.filter(F.col("reason").isNotNull()).select(
             "batch_id", "shard_id", "sequence_number", "reason"
         )

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import json
 import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplake.functions.jsontext import object_fields, read_json
 from shoplake.plans.landing import schema_drift_report
 from shoplake.schema import EVENT_FIELDS
 from shoplake.session import read_input
 from shoplake.sources.landing import pending_landing_files, read_landing_lines
+from shoplake.streaming.landing import RecordLanding
 
 T = dt.datetime(2026, 3, 2, 8, 0, 0, 123456)
 PATH = "landing/events/date=2026-03-02/0123456789abcdef0123456789abcdef.json"
@@ -111,3 +115,32 @@ def test_schema_drift_counts_every_field_and_type(spark, data_root, dataset):
             optional = field in ("product_id", "order_id", "amount") and json_type in ("null", "missing")
             status = "expected" if optional else "violation"
         assert row.status == status
+
+
+def test_a_replayed_delivery_keeps_its_one_file(spark, tmp_path):
+    # Made-up payloads; the second record is no JSON and is not landed.
+    texts = ['{"event_id": "a"}', "{", '{"event_id": "é"}']
+    records = [(base64.b64encode(text.encode()).decode(), "k", str(n), None) for n, text in enumerate(texts)]
+    schema = (
+        "batch_id long, shard_id string, invoked_at timestamp_ntz, "
+        "records array<struct<data:string,partition_key:string,sequence_number:string,arrival_ts:timestamp_ntz>>"
+    )
+    batch = spark.createDataFrame([(7, "s", dt.datetime(2026, 3, 2), records), (8, "s", dt.datetime(2026, 3, 2), [])], schema)
+    landing = RecordLanding(str(tmp_path))
+    for _ in range(2):
+        landing.land_batch(batch, 0)
+        (file,) = (path for path in (tmp_path / "landing").rglob("*") if path.is_file())
+        assert str(file).endswith("/date=2026-03-02/batch=7/lines.txt")
+        assert file.read_bytes() == '{"event_id": "a"}\n{"event_id": "é"}\n'.encode()
+
+
+def test_field_types_and_number_texts_equal_the_strict_reader(spark):
+    # Made-up lines, many of them broken on purpose.
+    texts = [
+        '{"a": 1.50, "b": "x", "c": null, "d": [1], "e": {"f": 2}, "g": true}', '{"a": 1, "a": "2"}', '{"a": NaN, "b": -Infinity}',
+        '{"a": 01}', '{"a": 1} x', '{"a": 1,}', "[1]", "7", "", '\ufeff{"a": 1}', '{"a": "\t"}', '{"a": ' + "9" * 5000 + "}",
+        '{"a": 3, "b": ' + "[" * 50000 + "]" * 50000 + "}",
+    ]
+    expected = [found[1:] if (found := read_json(text)) and found[0] == "object" else (None, None) for text in texts]
+    rows = spark.createDataFrame(list(enumerate([*texts, None])), "n int, text string").select("n", object_fields(F.col("text")).alias("o"))
+    assert [(r.o.types, r.o.numbers) for r in rows.orderBy("n").collect()] == [*expected, (None, None)]
