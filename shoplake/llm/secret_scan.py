@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -36,11 +36,15 @@ AROUND, INSIDE = 24, 40
 VIEW = AROUND + INSIDE + AROUND
 #: Characters from one view of a token to the next.
 STEP = 20
-#: Training examples of each label, at most; a hash of the place picks them.
-EXAMPLES = 2000
+#: Tokens from which one task learns in a round, about; the tasks' networks are averaged after each.
+SHARE = 50_000
+ROUNDS = 3
 #: Share of the labelled secrets that the threshold must still find.
 LEAST_RECALL = 0.98
 
+#: What a network learns.
+LEARNED = ("embedding", "filters", "filter_bias", "output", "bias")
+
 _FINDING = "array<struct<kind:string,start:long,end:long>>"
 
 
@@ -150,15 +154,50 @@ class CharacterNetwork:
             np.maximum.at(best, [i for i, _ in block], self.probability([view for _, view in block]))
         return best
 
-    def train(self, views: list[str], labels: np.ndarray, steps: int = 400, rate: float = 0.01) -> None:
-        """Adam on the log loss, in an order that a fixed seed gives."""
-        random = np.random.default_rng(11)
-        codes = character_codes(views)
-        names = ("embedding", "filters", "filter_bias", "output", "bias")
-        first, second = ({k: np.zeros_like(getattr(self, k), dtype=float) for k in names} for _ in range(2))
+    def train(self, examples: DataFrame) -> None:
+        """Learn from all (place, known, view) rows, in as many tasks as their number asks for.
+
+        In every round each task goes on from the shared network with its own rows, and the mean
+        of what the tasks learned, weighted by their rows, is shared next.
+        """
+        parts = max(1, -(-examples.count() // SHARE))
+        dealt = examples.repartition(parts, "place").sortWithinPartitions("place")
+        for number in range(ROUNDS if parts > 1 else 1):
+            shared = examples.sparkSession.sparkContext.broadcast(self)
+
+            def learn(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
+                codes, labels = [], []
+                for batch in batches:
+                    codes.append(character_codes(batch.column("view").to_pylist()).astype(np.uint8))
+                    labels.append(batch.column("known").to_numpy(zero_copy_only=False))
+                if codes:
+                    network = replace(shared.value)
+                    network.learn(np.concatenate(codes), np.concatenate(labels).astype(float), seed=11 + number)
+                    weights = np.concatenate([np.ravel(getattr(network, name)) for name in LEARNED])
+                    yield pa.record_batch({"n": [sum(map(len, labels))], "weights": pa.array([weights.tolist()])})
+
+            learned = dealt.mapInArrow(learn, "n long, weights array<double>").collect()
+            mean = np.average([r.weights for r in learned], axis=0, weights=[r.n for r in learned])
+            for name in LEARNED:
+                old = np.asarray(getattr(self, name))
+                setattr(self, name, mean[: old.size].reshape(old.shape))
+                mean = mean[old.size :]
+            self.bias = float(self.bias)
+
+    def learn(self, codes: np.ndarray, labels: np.ndarray, least_steps: int = 400, rate: float = 0.01, seed: int = 11) -> None:
+        """Adam on the log loss, in an order that the seed gives.
+
+        Every step takes as many examples of either label, and there are enough steps to take each at least once.
+        """
+        random = np.random.default_rng(seed)
+        kinds = [random.permutation(np.flatnonzero(labels == label)) for label in (0, 1)]
+        kinds = [kind for kind in kinds if len(kind)]
+        half = 64 // len(kinds)
+        steps = max(least_steps, *(-(-len(kind) // half) for kind in kinds))
+        first, second = ({k: np.zeros_like(getattr(self, k), dtype=float) for k in LEARNED} for _ in range(2))
         rows = np.arange(self.filters.shape[1])
         for step in range(1, steps + 1):
-            pick = random.integers(0, len(codes), 64)
+            pick = np.concatenate([kind.take(range((step - 1) * half, step * half), mode="wrap") for kind in kinds])
             patches, best, pooled, p = self._forward(codes[pick])
             error = (p - labels[pick]) / len(pick)
             back = error[:, None] * self.output * (pooled > 0)
@@ -173,7 +212,7 @@ class CharacterNetwork:
             to_patch = np.einsum("nf,pf->nfp", back, self.filters).reshape(len(pick), len(rows), self.width, -1)
             for i in range(self.width):
                 np.add.at(gradient["embedding"], np.take_along_axis(codes[pick], best + i, 1), to_patch[:, :, i])
-            for k in names:
+            for k in LEARNED:
                 first[k] = 0.9 * first[k] + 0.1 * gradient[k]
                 second[k] = 0.999 * second[k] + 0.001 * gradient[k] ** 2
                 change = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
@@ -186,54 +225,49 @@ def character_codes(views: list[str]) -> np.ndarray:
     return np.minimum(points, 128).astype(np.int64).reshape(len(views), VIEW)
 
 
-def fit_network(candidates: DataFrame, examples: int = EXAMPLES) -> CharacterNetwork:
-    """Learn from one view of tokens inside and outside the patterns' findings, at most ``examples`` of each.
+def fit_network(candidates: DataFrame) -> CharacterNetwork:
+    """Learn from one view of every different token, inside and outside the patterns' findings.
 
     A quarter is held back and judged as :func:`find_secrets` judges tokens, by the most
     suspicious view of each. The threshold is the highest that still finds LEAST_RECALL of the
     held-back secrets; ``recall`` and ``false_alarms`` say what it does to both kinds. Without
     examples of both labels the network reports nothing.
     """
-    sample = _sample(candidates, examples)
+    examples = _examples(candidates)
     views = F.greatest(F.lit(1), F.ceil((F.length("view") - VIEW) / STEP) + 1)
     at = F.coalesce("shown", F.pmod("place", views)) * STEP + 1
     shown = F.rpad(F.substring("view", at.cast("int"), F.lit(VIEW)), VIEW, " ")
-    training = sample.where("not held").select("place", "known", shown.alias("view")).orderBy("place").collect()
+    training = examples.where("not held").select("place", "known", shown.alias("view"))
     network = CharacterNetwork.untrained()
-    labels = np.array([r["known"] for r in training], dtype=float)
-    if len(set(labels)) < 2:
+    if training.select("known").distinct().count() < 2:
         return network
-    network.train([r["view"] for r in training], labels)
-    shared = sample.sparkSession.sparkContext.broadcast(network)
+    network.train(training)
+    shared = examples.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = shared.value.strongest(batch.column("view").to_pylist())
             yield pa.record_batch({"known": batch.column("known"), "score": pa.array(scores, pa.float64())})
 
-    held = sample.where("held").select("known", "view").mapInArrow(score, "known boolean, score double").collect()
-    secrets, others = (np.sort([r["score"] for r in held if r["known"] == known]) for known in (True, False))
-    if len(secrets):
-        network.threshold = float(secrets[int((1 - LEAST_RECALL) * len(secrets))])
-        network.recall = float((secrets >= network.threshold).mean())
-        network.false_alarms = float((others >= network.threshold).mean()) if len(others) else 0.0
+    held = examples.where("held").select("known", "view").mapInArrow(score, "known boolean, score double")
+    held = stored(held, "secret-scores")
+    secrets = held.where("known")
+    if n_secrets := secrets.count():
+        missed = int((1 - LEAST_RECALL) * n_secrets)
+        network.threshold = secrets.orderBy("score").offset(missed).limit(1).first().score
+        reached = (F.col("score") >= network.threshold).cast("double")
+        shares = {r.known: r.share for r in held.groupBy("known").agg(F.avg(reached).alias("share")).collect()}
+        network.recall, network.false_alarms = shares[True], shares.get(False, 0.0)
     return network
 
 
-def _sample(candidates: DataFrame, examples: int) -> DataFrame:
-    """(place, known, shown, view, held): up to ``examples`` different tokens of each label, a quarter of them ``held``."""
+def _examples(candidates: DataFrame) -> DataFrame:
+    """(place, known, shown, view, held) of every different token, a quarter of them ``held``."""
     tokens = candidates.select("doc_id", F.explode("tokens").alias("token")).select(
         F.xxhash64("doc_id", "token.start", "token.view").alias("place"), "token.known", "token.shown", "token.view"
     )
-    chosen = F.lit(False)
-    for known in (True, False):
-        # Only hashes are sorted: the tokens, which may be very long, stay where they are.
-        own = tokens.where(F.col("known") == known).select("place").distinct().orderBy("place").limit(examples)
-        last = own.agg(F.max("place")).first()[0]
-        if last is not None:
-            chosen = chosen | ((F.col("known") == known) & (F.col("place") <= last))
     held = F.pmod(F.xxhash64("place"), F.lit(4)) == 3
-    return stored(tokens.where(chosen).dropDuplicates(["place"]).withColumn("held", held), "secret-examples")
+    return stored(tokens.dropDuplicates(["place"]).withColumn("held", held), "secret-examples")
 
 
 def find_secrets(candidates: DataFrame, network: CharacterNetwork) -> DataFrame:

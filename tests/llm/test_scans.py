@@ -208,6 +208,18 @@ def test_the_threshold_follows_the_least_recall(spark, monkeypatch):
     assert network.recall == network.false_alarms == 1
 
 
+def test_the_network_learns_from_every_token(spark, monkeypatch):
+    # Invented keys and numbers, more than any one task takes.
+    rows = [(i, f"value token = {i * 7919:08x}{i * 104729:016x}, number {10**17 + i * 7919}") for i in range(4000)]
+    monkeypatch.setattr(secret_scan, "SHARE", 2000)
+    seen, train = [], secret_scan.CharacterNetwork.train
+    monkeypatch.setattr(secret_scan.CharacterNetwork, "train", lambda self, rows: (seen.append(rows.count()), train(self, rows)))
+    network = secret_scan.fit_network(secret_scan.find_candidates(table(spark, rows)))
+    assert 5500 < seen[0] < 6500  # three quarters of 8,000
+    assert network.recall >= secret_scan.LEAST_RECALL
+    assert network.false_alarms <= 0.05
+
+
 def test_the_threshold_is_set_on_whole_tokens(spark):
     # Invented keys, and paths of several views each.
     rows = [(i, f"value token = {i * 7919:08x}{i * 104729:016x}") for i in range(200)]
