@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import wordhash
 from shoplake.llm.components import connected_components, with_lowest
-from shoplake.llm.tables import by_group, row_key, stored, text_session, without
+from shoplake.llm.tables import by_group, row_key, stored, text_session, with_key_in, without
 
 #: Shingles that are counted together before rare ones are forgotten (memory of a task).
 COUNTED_TOGETHER = 2_000_000
@@ -387,10 +387,10 @@ def _links(docs: DataFrame, firsts: DataFrame, families: DataFrame, shingle: int
             )
 
     def search(dealt: DataFrame) -> DataFrame:
-        # Stored, so that its size is known: few rows go to every task instead of shuffling all texts.
         rows = stored(firsts.select("node", "doc_id", "text_key").join(dealt, "node"), "family-members")
         return (
-            docs.join(rows, ["doc_id", "text_key"])
+            with_key_in(docs, rows, "text_key")
+            .join(rows, ["doc_id", "text_key"])
             .select("node", "tasks", "text")
             .mapInArrow(sets, "node long, tasks array<long>, grams array<long>")
             .select("node", "grams", F.explode("tasks").alias("task"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import exact_dedup, jaccard
 from shoplake.llm.components import connected_components
+from shoplake.llm.tables import with_key_in
 from tests.llm.rows import ODD_ROWS, PLAIN, lowered, table
 
 
@@ -179,6 +180,15 @@ def test_spilled_parts_give_the_same_groups():
     assert got == {text: (max(ids), len(ids)) for text, ids in expected.items()}
 
 
+def test_only_texts_of_wanted_rows_are_left_for_the_shuffle(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(jaccard, "with_key_in", lambda *a: joined.append(with_key_in(*a)) or joined[-1])
+    rows = [(1, PLAIN), (2, PLAIN.replace("fence", "wall")), (3, "words that no other text has"), (4, None)]
+    got = jaccard.near_duplicates(table(spark, rows), 3, 80).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 1), (3, 3), (4, 4)]
+    assert [sorted(r.doc_id for r in texts.collect()) for texts in joined] == [[1, 2]]
+
+
 def test_groups_with_the_same_nodes_are_searched_once(spark):
     members = spark.createDataFrame([(n, g) for g in range(40) for n in (1, 2, 3)] + [(1, 90), (4, 90), (5, 91)], "node long, group long")
     dealt = []
